@@ -1,0 +1,31 @@
+"""Join helpers that broadcast a side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped to every task. A sensor registry row
+# is well under 100 bytes, so this keeps a broadcast table in the tens of MB.
+BROADCAST_ROW_LIMIT = 500_000
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str],
+    how: str = "left",
+    small_rows: int | None = None,
+    row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when it is proven small.
+
+    ``small_rows`` is the caller's count of ``small`` when it already has one;
+    otherwise the rows are counted here, which is cheap for a table scan but runs
+    the plan of a derived side, so derive-and-count sides should be checkpointed
+    first. Beyond the limit the join shuffles both sides on the key and adaptive
+    execution splits skewed key partitions of ``big``.
+    """
+    rows = small.count() if small_rows is None else small_rows
+    side = F.broadcast(small) if rows <= row_limit else small
+    return big.join(side, on, how)
