@@ -19,9 +19,11 @@ def names() -> list[str]:
     return sorted(p.name[:-4] for p in _SQL.iterdir() if p.name.endswith(".sql") and p.name != f"{COMMON}.sql")
 
 
-def reference_sql(name: str) -> str:
-    """The complete DuckDB query for job ``name``."""
+def reference_sql(name: str, records: str = "sensor_messages") -> str:
+    """The complete DuckDB query for job ``name``; ``records`` names the relation
+    of topic records the shared definitions read (a view or a parenthesised query)."""
     body = (_SQL / f"{name}.sql").read_text().strip()
     common = (_SQL / f"{COMMON}.sql").read_text().strip()
+    common = common.replace("FROM sensor_messages", f"FROM {records}")
     return f"WITH\n{common}\n{body}"
 

@@ -15,7 +15,10 @@ class StreamGroupFailed(RuntimeError):
 
 def _failure(q: StreamingQuery) -> str | None:
     error = q.exception()
-    return None if error is None else f"query {q.name or q.id} failed: {error.desc}"
+    if error is None:
+        return None
+    first_line = str(error).strip().splitlines()[0] if str(error).strip() else type(error).__name__
+    return f"query {q.name or q.id} failed: {first_line}"
 
 
 def await_all(queries: Sequence[StreamingQuery], timeout_seconds: float | None = None, poll_seconds: float = 0.5):
