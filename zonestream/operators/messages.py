@@ -26,9 +26,20 @@ def decode(records: DataFrame) -> DataFrame:
     )
 
 
+def _computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column ``name`` evaluated exactly once per row.
+
+    A verdict filter above a plain projection is pushed below it with the projected
+    expressions inlined, which would split (or even build) each payload once per
+    reference. A one-row ``inline`` generator is a boundary the filter does not
+    cross, and it stays inside whole-stage code generation.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def _split(records: DataFrame) -> DataFrame:
-    payload = parsing.payload_text("value")
-    return records.withColumn(PAYLOAD, payload).withColumn(_PARTS, parsing.payload_fields(F.col(PAYLOAD)))
+    with_payload = _computed_once(records, PAYLOAD, parsing.payload_text("value"))
+    return _computed_once(with_payload, _PARTS, parsing.payload_fields(F.col(PAYLOAD)))
 
 
 def with_verdict(records: DataFrame, kinds: tuple[SensorKind, ...] = KINDS, by_topic: bool = True) -> DataFrame:

@@ -79,25 +79,35 @@ def reading_sessions(readings: DataFrame, key: str, ts: str, gap_seconds: float)
     ``gap_seconds`` after the previous one; equal times share a session.
 
     Returns ``key``, ``session_start`` (first reading), ``session_end`` (last reading
-    plus the gap) and ``readings``. Blocks are gap-wide time buckets, so a
-    reading's predecessor within the gap lies in its own block or the one before.
+    plus the gap) and ``readings``.
+
+    Readings are shuffled once, by key and gap-wide time block. A reading's
+    predecessor within the gap lies in its own block or the one before, so session
+    starts are found per block, with the previous block's last time joined in.
+    Each block then collapses into fragments, one per session start plus a leading
+    fragment that continues the previous block's session; only the fragments,
+    at most a few per block, meet per key to be chained into sessions.
     """
     gap_us = int(round(gap_seconds * MICROS_PER_SECOND))
-    times = readings.groupBy(key, ts).agg(F.count(F.lit(1)).alias("_n"))
     micros = F.unix_micros(F.col(ts))
-    times = times.withColumn(_BLOCK, F.floor(micros / F.lit(gap_us)))
+    rows = readings.select(key, ts).withColumn(_BLOCK, F.floor(micros / F.lit(gap_us)))
     in_block = Window.partitionBy(key, _BLOCK).orderBy(ts)
-    times = times.withColumn("_prev", F.lag(ts).over(in_block))
-    previous_block = times.groupBy(key, _BLOCK).agg(F.max(ts).alias("_prev_block_max"))
-    previous_block = previous_block.select(key, (F.col(_BLOCK) + 1).alias(_BLOCK), "_prev_block_max")
-    times = times.join(previous_block, [key, _BLOCK], "left")
+    rows = rows.withColumn("_prev", F.lag(ts).over(in_block))
+    last_of_block = rows.groupBy(key, _BLOCK).agg(F.max(ts).alias("_prev_block_max"))
+    last_of_block = last_of_block.select(key, (F.col(_BLOCK) + 1).alias(_BLOCK), "_prev_block_max")
+    rows = rows.join(last_of_block, [key, _BLOCK], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_prev_block_max"))
-    starts = F.when(prev.isNull() | (micros - F.unix_micros(prev) >= F.lit(gap_us)), F.col(ts))
-    times = times.select(key, ts, "_n", starts.alias("_start"))
-    assigned = running_max(
-        times, [key], ts, "_start", F.floor(micros / F.lit(gap_us)), "session_start", include_current=True
+    starts = prev.isNull() | (micros - F.unix_micros(prev) >= F.lit(gap_us))
+    rows = rows.withColumn("_starts", starts.cast("int"))
+    running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_fragment", F.sum("_starts").over(running))
+    fragments = rows.groupBy(key, _BLOCK, "_fragment").agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_n")
     )
-    return assigned.groupBy(key, "session_start").agg(
-        F.timestamp_micros(F.unix_micros(F.max(ts)) + F.lit(gap_us)).alias("session_end"),
+    opened = F.when(F.col("_fragment") > 0, F.col("_first"))
+    chain = Window.partitionBy(key).orderBy(_BLOCK, "_fragment").rowsBetween(Window.unboundedPreceding, 0)
+    fragments = fragments.withColumn("session_start", F.max(opened).over(chain))
+    return fragments.groupBy(key, "session_start").agg(
+        F.timestamp_micros(F.unix_micros(F.max("_last")) + F.lit(gap_us)).alias("session_end"),
         F.sum("_n").alias("readings"),
     )
