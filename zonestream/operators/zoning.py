@@ -93,5 +93,8 @@ def with_registry_zone(
 def nest(zoned: DataFrame, kind: SensorKind | str) -> DataFrame:
     """Wrap each reading into a ``reading`` struct next to its optional ``zoneId``."""
     kind = kind_of(kind)
-    zone = F.col(ZONE_ID) if ZONE_ID in zoned.columns else F.lit(None).cast("string")
+    if ZONE_ID in zoned.columns:
+        zone = F.when(F.col(ZONE_ID).isNotNull(), F.col(ZONE_ID))  # declared nullable: the zone is optional
+    else:
+        zone = F.lit(None).cast("string")
     return zoned.select(F.struct(*[F.col(c) for c in kind.columns]).alias("reading"), zone.alias(ZONE_ID))
