@@ -27,6 +27,7 @@ from zonestream.kinds import (
     kind_of,
 )
 from zonestream.operators import messages, records, zoning
+from zonestream.operators.merge import upsert
 from zonestream.operators.aggregates import is_finite, window_means, window_quantiles, zone_averages
 from zonestream.operators.ordering import late_records, reading_sessions
 from zonestream.sources import sinks
@@ -496,6 +497,24 @@ def zone_hour_of_day_history_compare(spark: SparkSession, folder: str) -> DataFr
     return compared.withColumn("delta", F.col("live_avg") - F.col("history_avg"))
 
 
+MERGE_TABLE = "temperature_humidity_zone_merge"
+
+
+def merge_temperature_humidity_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged temperature/humidity zone table: one row per sensor and event
+    time over the stored history and the live readings, zoned by the registry.
+
+    The history is loaded first, then the live week is upserted: a live reading
+    replaces a stored row with the same sensor and time, and anything else is
+    inserted. Only the days the live rows touch are rewritten.
+    """
+    table = sinks.table_location(run_folder(spark, "merge"), MERGE_TABLE)
+    key = [SENSOR_ID, TIMESTAMP]
+    upsert(spark, table, raw_history(spark, folder), key, TIMESTAMP)
+    upsert(spark, table, zone_table_join(spark, folder), key, TIMESTAMP)
+    return spark.read.parquet(table).select(SENSOR_ID, *TH_MEASURES, TIMESTAMP, ZONE_ID)
+
+
 def flagship(spark: SparkSession, folder: str) -> DataFrame:
     """Mean temperature and humidity per default zone and minute, from the live topic."""
     return zone_averages(zone_temperature_humidity(spark, folder), TH_MEASURES, "1 minute")

@@ -9,6 +9,8 @@ processing-time trigger, a Kafka source and the same code.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,6 +148,43 @@ def zone_update_mode_avg(spark: SparkSession, folder: str, lateness: str = "1 mi
     )
 
 
+def late_rows_run(
+    spark: SparkSession, landing: str, base: str, lateness_seconds: float = 60.0, files_per_batch: int = 1
+) -> jobs.JobHandles:
+    """The watermarked 1-minute zone means over the record files in ``landing``,
+    and beside them the rows they drop.
+
+    Files are taken in arrival order, ``files_per_batch`` per micro-batch. Both
+    queries read the same stream and run as one group; the side table holds each
+    diverted reading with its window, the watermark it missed and its batch.
+    """
+
+    def zoned():
+        records = stream_records(spark, landing, TH.topic, max_files_per_trigger=files_per_batch)
+        return zoning.with_zone(messages.ingest(records, TH))
+
+    lateness = f"{int(lateness_seconds)} seconds"
+    aggregate = jobs.watermarked_job(zoned(), TH.measures, base, "zone_minute_avg_final", lateness=lateness)
+    side = jobs.late_rows_job(zoned(), base, "late_rows", lateness_seconds=lateness_seconds)
+    await_all(aggregate.queries + side.queries)
+    return jobs.JobHandles(aggregate.queries + side.queries, {"aggregate": aggregate.tables["table"], **side.tables})
+
+
+LATE_ROWS_SCHEMA = (
+    "sensorId string, temperature double, humidity double, timestamp timestamp, zoneId string, "
+    "window_start timestamp, window_end timestamp, watermark timestamp, batch_id int"
+)
+
+
+def read_late_rows(spark: SparkSession, handles: jobs.JobHandles) -> DataFrame:
+    """The side table of a :func:`late_rows_run`; empty when no row was late."""
+    path = handles.tables["table"]
+    local = path.removeprefix("file:")
+    if "://" not in path and not os.path.isdir(local):
+        return spark.createDataFrame([], LATE_ROWS_SCHEMA)
+    return spark.read.schema(LATE_ROWS_SCHEMA).parquet(path)
+
+
 def raw_table_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table streamed into a new table under its checkpoint; returns it."""
     base = run_folder(spark, "raw_table_sink")

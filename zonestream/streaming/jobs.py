@@ -175,3 +175,56 @@ def dedupe_job(records: DataFrame, base: str, name: str, table_format: str = "pa
     spread over the shuffle partitions.
     """
     return append_job(records.dropDuplicates(RECORD_ID), base, name, table_format, trigger)
+
+
+def late_rows_job(
+    zoned: DataFrame,
+    base: str,
+    name: str,
+    window: str = "1 minute",
+    lateness_seconds: float = 60.0,
+    table_format: str = "parquet",
+    trigger: dict | None = None,
+) -> JobHandles:
+    """Divert rows that arrive behind the watermark into their own table.
+
+    Spark drops such rows inside a watermarked aggregate without exposing them, so
+    this query applies the rule itself: the watermark in force for a micro-batch is
+    the greatest event time of all earlier micro-batches minus the lateness, and a
+    row whose window ends at or before it is diverted with that watermark. Each
+    batch's greatest event time is kept in a small ``<name>_event_time`` table,
+    one file per batch, so a replayed batch gives the same answer.
+    """
+    from pyspark.sql.types import TimestampType
+
+    side = sinks.table_location(base, name)
+    marks = sinks.table_location(base, f"{name}_event_time")
+    lateness_us = int(round(lateness_seconds * 1_000_000))
+
+    def divert(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        try:
+            earlier = session.read.parquet(marks).filter(F.col("batch_id") < batch_id)
+            high = earlier.agg(F.max("max_event_time")).first()[0]
+        except Exception as missing:  # no earlier batch has written its mark yet
+            if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
+                raise
+            high = None
+        batch.agg(F.max("timestamp").alias("max_event_time")).write.format(table_format).mode("overwrite").save(
+            f"{marks}/batch_id={batch_id}"
+        )
+        if high is None:
+            return
+        watermark = F.timestamp_micros(F.lit(int(high.timestamp() * 1_000_000) - lateness_us))
+        windowed = batch.withColumn("_w", F.window("timestamp", window))
+        late = windowed.filter(F.col("_w.end") <= watermark).select(
+            *[c for c in batch.columns],
+            F.col("_w.start").alias("window_start"),
+            F.col("_w.end").alias("window_end"),
+            watermark.cast(TimestampType()).alias("watermark"),
+        )
+        late.write.format(table_format).mode("overwrite").save(f"{side}/batch_id={batch_id}")
+
+    writer = zoned.writeStream.option("checkpointLocation", sinks.checkpoint_location(base, name)).queryName(name)
+    query = sinks._trigger(writer.foreachBatch(divert), trigger).start()
+    return JobHandles([query], {"table": side, "event_time": marks})
