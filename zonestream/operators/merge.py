@@ -1,10 +1,10 @@
 """Keyed upsert into a day-partitioned Parquet table, without a table format.
 
-A merge touches only the day partitions its new rows fall in: those days of the
-table are read (the join on the partition column lets Spark prune the rest at
-run time), combined with the new rows so that the new row wins on a key, staged in
-a checkpoint to cut the lineage back to the table, and written back with dynamic
-partition overwrite. Other days are never rewritten, and merging the same rows
+A merge touches only the day partitions its new rows fall in: the new rows are
+staged in a checkpoint, their distinct days (a handful, bounded by the time span
+of the rows) become a partition filter so only those days of the table are read,
+the two are combined so that the new row wins on a key, staged again to cut the
+lineage back to the table, and written back with dynamic partition overwrite. Other days are never rewritten, and merging the same rows
 again writes the same contents.
 """
 
@@ -41,9 +41,9 @@ def upsert(spark: SparkSession, table: str, rows: DataFrame, key: list[str], ts:
     if not _exists(table):
         fresh.write.partitionBy(DAY).parquet(table)
         return
-    stored = spark.read.parquet(table)
-    days = fresh.select(DAY).distinct()
-    touched = stored.join(days, DAY, "left_semi")
+    fresh = fresh.checkpoint()
+    days = [r[DAY] for r in fresh.select(DAY).distinct().collect()]
+    touched = spark.read.parquet(table).filter(F.col(DAY).isin(days))
     kept = touched.join(fresh.select(*key), key, "left_anti")
     merged = kept.select(*key, *values, DAY).unionByName(fresh.select(*key, *values, DAY)).checkpoint()
     (

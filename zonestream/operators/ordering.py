@@ -35,7 +35,9 @@ def running_max(
     """
     keys = list(keys)
     blocked = rows.withColumn(_BLOCK, block)
-    summaries = blocked.groupBy(*keys, _BLOCK).agg(F.max(value).alias("_block_max"))
+    # The order column is aggregated too, so that this branch reads the same columns
+    # as the row branch and Spark reuses the rows' shuffle instead of repeating it.
+    summaries = blocked.groupBy(*keys, _BLOCK).agg(F.max(value).alias("_block_max"), F.max(order).alias("_last"))
     earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = summaries.select(*keys, _BLOCK, F.max("_block_max").over(earlier).alias("_carry"))
     upper = Window.currentRow if include_current else -1
@@ -81,33 +83,28 @@ def reading_sessions(readings: DataFrame, key: str, ts: str, gap_seconds: float)
     Returns ``key``, ``session_start`` (first reading), ``session_end`` (last reading
     plus the gap) and ``readings``.
 
-    Readings are shuffled once, by key and gap-wide time block. A reading's
-    predecessor within the gap lies in its own block or the one before, so session
-    starts are found per block, with the previous block's last time joined in.
-    Each block then collapses into fragments, one per session start plus a leading
-    fragment that continues the previous block's session; only the fragments,
-    at most a few per block, meet per key to be chained into sessions.
+    Time is cut into blocks exactly one gap wide. Two readings of one block are
+    less than a gap apart, so a block never holds a session break, and each block
+    reduces to its first time, last time and count, computed partially before the
+    shuffle. Sessions are then chained over consecutive blocks of a key: a block
+    opens a session when its first reading comes a gap or more after the last
+    reading of the key's previous block. A key's chain is as long as its number of
+    busy blocks, bounded by the time span, not by its number of readings.
     """
     gap_us = int(round(gap_seconds * MICROS_PER_SECOND))
-    micros = F.unix_micros(F.col(ts))
-    rows = readings.select(key, ts).withColumn(_BLOCK, F.floor(micros / F.lit(gap_us)))
-    in_block = Window.partitionBy(key, _BLOCK).orderBy(ts)
-    rows = rows.withColumn("_prev", F.lag(ts).over(in_block))
-    last_of_block = rows.groupBy(key, _BLOCK).agg(F.max(ts).alias("_prev_block_max"))
-    last_of_block = last_of_block.select(key, (F.col(_BLOCK) + 1).alias(_BLOCK), "_prev_block_max")
-    rows = rows.join(last_of_block, [key, _BLOCK], "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_block_max"))
-    starts = prev.isNull() | (micros - F.unix_micros(prev) >= F.lit(gap_us))
-    rows = rows.withColumn("_starts", starts.cast("int"))
-    running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_fragment", F.sum("_starts").over(running))
-    fragments = rows.groupBy(key, _BLOCK, "_fragment").agg(
+    block = F.floor(F.unix_micros(F.col(ts)) / F.lit(gap_us))
+    blocks = readings.groupBy(key, block.alias(_BLOCK)).agg(
         F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_n")
     )
-    opened = F.when(F.col("_fragment") > 0, F.col("_first"))
-    chain = Window.partitionBy(key).orderBy(_BLOCK, "_fragment").rowsBetween(Window.unboundedPreceding, 0)
-    fragments = fragments.withColumn("session_start", F.max(opened).over(chain))
-    return fragments.groupBy(key, "session_start").agg(
+    chain = Window.partitionBy(key).orderBy(_BLOCK)
+    previous_last = F.lag("_last").over(chain)
+    opens = previous_last.isNull() | (
+        F.unix_micros(F.col("_first")) - F.unix_micros(previous_last) >= F.lit(gap_us)
+    )
+    blocks = blocks.withColumn("_opens", opens)
+    so_far = chain.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks = blocks.withColumn("session_start", F.max(F.when(F.col("_opens"), F.col("_first"))).over(so_far))
+    return blocks.groupBy(key, "session_start").agg(
         F.timestamp_micros(F.unix_micros(F.max("_last")) + F.lit(gap_us)).alias("session_end"),
         F.sum("_n").alias("readings"),
     )
