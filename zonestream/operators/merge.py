@@ -4,8 +4,9 @@ A merge touches only the day partitions its new rows fall in: the new rows are
 staged in a checkpoint, their distinct days (a handful, bounded by the time span
 of the rows) become a partition filter so only those days of the table are read,
 the two are combined so that the new row wins on a key, staged again to cut the
-lineage back to the table, and written back with dynamic partition overwrite. Other days are never rewritten, and merging the same rows
-again writes the same contents.
+lineage back to the table, and written back with dynamic partition overwrite.
+Other days are never rewritten, and merging the same rows again writes the same
+contents.
 """
 
 from __future__ import annotations
