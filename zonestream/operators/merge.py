@@ -11,12 +11,11 @@ contents.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonestream.functions.timecols import utc_day
+from zonestream.sources import paths
 
 DAY = "day"
 
@@ -28,18 +27,13 @@ def one_per_key(rows: DataFrame, key: list[str], values: list[str]) -> DataFrame
     return picked.select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def _exists(path: str) -> bool:
-    local = path.removeprefix("file:")
-    return "://" in path and not path.startswith("file:") or os.path.exists(os.path.join(local, "_SUCCESS"))
-
-
 def upsert(spark: SparkSession, table: str, rows: DataFrame, key: list[str], ts: str) -> None:
     """Merge ``rows`` into the table at ``table``: a row whose key is already there
     replaces it, any other row is inserted. The table is partitioned by the UTC day
     of ``ts``, which must be part of ``key``."""
     values = [c for c in rows.columns if c not in key]
     fresh = one_per_key(rows, key, values).withColumn(DAY, utc_day(ts))
-    if not _exists(table):
+    if not paths.exists(spark, f"{table.rstrip('/')}/_SUCCESS"):
         fresh.write.partitionBy(DAY).parquet(table)
         return
     fresh = fresh.checkpoint()

@@ -9,14 +9,13 @@ processing-time trigger, a Kafka source and the same code.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonestream.kinds import CO2, KINDS, RECORD_COLUMNS, SOIL_MOISTURE, TEMPERATURE_HUMIDITY, kind_of
 from zonestream.kinds import ZONE_ID
 from zonestream.operators import messages, zoning
+from zonestream.sources import paths
 from zonestream.sources.tables import MESSAGES, RAW, ZONES, read_table, run_folder, table_path
 from zonestream.sources.topics import stream_records, stream_table
 from zonestream.streaming import jobs
@@ -179,8 +178,7 @@ LATE_ROWS_SCHEMA = (
 def read_late_rows(spark: SparkSession, handles: jobs.JobHandles) -> DataFrame:
     """The side table of a :func:`late_rows_run`; empty when no row was late."""
     path = handles.tables["table"]
-    local = path.removeprefix("file:")
-    if "://" not in path and not os.path.isdir(local):
+    if not paths.exists(spark, path):
         return spark.createDataFrame([], LATE_ROWS_SCHEMA)
     return spark.read.schema(LATE_ROWS_SCHEMA).parquet(path)
 

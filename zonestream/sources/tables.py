@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonestream.kinds import RAW_TABLE
+from zonestream.sources import paths
 
 MESSAGES = "sensor_messages"
 REDELIVERED = "redelivered_messages"
@@ -17,11 +17,9 @@ RAW = RAW_TABLE
 
 
 def table_path(folder: str, name: str) -> str:
-    """Path of table ``name`` in ``folder``: ``name.parquet`` if present, else ``name``."""
-    file_path = os.path.join(folder, f"{name}.parquet")
-    if "://" in folder or os.path.exists(file_path):
-        return file_path
-    return os.path.join(folder, name)
+    """Path of table ``name`` in ``folder``, stored as ``name.parquet`` (a file or a
+    folder of that name)."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,6 +53,5 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` inside the shared folder."""
     base = shared_folder(spark)
     folder = f"{base.rstrip('/')}/zonestream-runs/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in folder or folder.startswith("file:"):
-        os.makedirs(folder.removeprefix("file:"), exist_ok=True)
+    paths.make_folder(spark, folder)
     return folder

@@ -7,12 +7,11 @@ rate limit unless the caller passes one.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonestream.kinds import RECORD_COLUMNS, RECORD_SCHEMA
+from zonestream.sources import paths
 
 
 def kafka_options(bootstrap_servers: str, topic: str, **extra: str) -> dict[str, str]:
@@ -22,11 +21,10 @@ def kafka_options(bootstrap_servers: str, topic: str, **extra: str) -> dict[str,
     return options
 
 
-def _file_source(path: str) -> tuple[str, dict[str, str]]:
+def _file_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
     """A streaming file source needs a folder; a single file is read through its
     parent folder with a glob filter on its name."""
-    local = path.removeprefix("file:")
-    if path.endswith(".parquet") and ("://" in path and not path.startswith("file:") or os.path.isfile(local)):
+    if paths.is_file(spark, path):
         folder, name = path.rsplit("/", 1)
         return folder, {"pathGlobFilter": name}
     return path, {}
@@ -55,7 +53,7 @@ def stream_records(
     if source_format == "kafka":
         reader = spark.readStream.format("kafka").options(**(options or {}))
         return reader.load().select(*RECORD_COLUMNS)
-    folder, file_options = _file_source(path)
+    folder, file_options = _file_source(spark, path)
     reader = spark.readStream.format(source_format).schema(RECORD_SCHEMA).options(**file_options)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -69,7 +67,7 @@ def stream_table(
     spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None, source_format: str = "parquet"
 ) -> DataFrame:
     """Streaming read of a stored table (such as the raw table) with a declared schema."""
-    folder, file_options = _file_source(path)
+    folder, file_options = _file_source(spark, path)
     reader = spark.readStream.format(source_format).schema(schema).options(**file_options)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

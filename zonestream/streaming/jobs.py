@@ -19,7 +19,7 @@ from zonestream.functions import parsing
 from zonestream.kinds import DEFAULT_ZONES, RAW_TABLE, RECORD_ID, TEMPERATURE_HUMIDITY, SensorKind, kind_of
 from zonestream.operators import messages, zoning
 from zonestream.operators.aggregates import window_means, zone_averages
-from zonestream.sources import sinks
+from zonestream.sources import paths, sinks
 
 
 @dataclass
@@ -203,13 +203,10 @@ def late_rows_job(
 
     def divert(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        try:
+        high = None
+        if paths.exists(session, marks):
             earlier = session.read.parquet(marks).filter(F.col("batch_id") < batch_id)
             high = earlier.agg(F.max("max_event_time")).first()[0]
-        except Exception as missing:  # no earlier batch has written its mark yet
-            if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-                raise
-            high = None
         batch.agg(F.max("timestamp").alias("max_event_time")).write.format(table_format).mode("overwrite").save(
             f"{marks}/batch_id={batch_id}"
         )
