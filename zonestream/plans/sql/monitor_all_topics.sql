@@ -1,6 +1,6 @@
 , per_topic AS (
-  SELECT topic, sum(CASE WHEN verdict = 'ok' THEN 1 ELSE 0 END) AS raw_rows,
-         sum(CASE WHEN verdict <> 'ok' THEN 1 ELSE 0 END) AS quarantined_rows
+  SELECT topic, CAST(sum(CASE WHEN verdict = 'ok' THEN 1 ELSE 0 END) AS BIGINT) AS raw_rows,
+         CAST(sum(CASE WHEN verdict <> 'ok' THEN 1 ELSE 0 END) AS BIGINT) AS quarantined_rows
   FROM verdicts GROUP BY topic
 ),
 snapshots AS (

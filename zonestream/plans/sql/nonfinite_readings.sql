@@ -6,7 +6,7 @@
            OR coalesce(isinf(co2Level), false) OR coalesce(isinf(soilMoisture), false) AS has_inf
   FROM readings
 )
-SELECT topic, sensorId, sum(CASE WHEN has_nan THEN 1 ELSE 0 END) AS nan_readings,
-       sum(CASE WHEN has_inf THEN 1 ELSE 0 END) AS infinite_readings
+SELECT topic, sensorId, CAST(sum(CASE WHEN has_nan THEN 1 ELSE 0 END) AS BIGINT) AS nan_readings,
+       CAST(sum(CASE WHEN has_inf THEN 1 ELSE 0 END) AS BIGINT) AS infinite_readings
 FROM flagged GROUP BY topic, sensorId
-HAVING sum(CASE WHEN has_nan THEN 1 ELSE 0 END) > 0 OR sum(CASE WHEN has_inf THEN 1 ELSE 0 END) > 0
+HAVING CAST(sum(CASE WHEN has_nan THEN 1 ELSE 0 END) AS BIGINT) > 0 OR CAST(sum(CASE WHEN has_inf THEN 1 ELSE 0 END) AS BIGINT) > 0

@@ -11,5 +11,5 @@ numbered AS (
   FROM marked
 )
 SELECT sensorId, min("timestamp") AS session_start,
-       to_timestamp((epoch_us(max("timestamp")) + 600000000) / 1e6) AS session_end, sum(n) AS readings
+       to_timestamp((epoch_us(max("timestamp")) + 600000000) / 1e6) AS session_end, CAST(sum(n) AS BIGINT) AS readings
 FROM numbered GROUP BY sensorId, session
