@@ -147,6 +147,41 @@ def zone_update_mode_avg(spark: SparkSession, folder: str, lateness: str = "1 mi
     )
 
 
+def watermarked_run(
+    spark: SparkSession,
+    landing: str,
+    base: str,
+    output_mode: str = "append",
+    lateness: str = "1 minute",
+    files_per_batch: int = 1,
+) -> DataFrame:
+    """Watermarked 1-minute zone means over the record files in ``landing``, taken
+    in arrival order, ``files_per_batch`` per micro-batch.
+
+    ``append`` returns each window once, after the watermark passed its end;
+    ``update`` returns every re-emission with the ``batch_id`` that made it.
+    """
+    records = stream_records(spark, landing, TH.topic, max_files_per_trigger=files_per_batch)
+    zoned = zoning.with_zone(messages.ingest(records, TH))
+    name = "zone_minute_avg_final" if output_mode == "append" else "zone_minute_avg_updates"
+    handles = jobs.watermarked_job(zoned, TH.measures, base, name, output_mode, lateness=lateness)
+    await_all(handles.queries)
+    path = handles.tables["table"]
+    if output_mode == "append":
+        return spark.read.parquet(path)
+    if not paths.exists(spark, path):
+        return spark.createDataFrame([], UPDATES_SCHEMA)
+    return spark.read.parquet(path).select(
+        "window_start", "window_end", ZONE_ID, "avg_temperature", "avg_humidity", F.col("batch").alias("batch_id")
+    )
+
+
+UPDATES_SCHEMA = (
+    "window_start timestamp, window_end timestamp, zoneId string, avg_temperature double, avg_humidity double, "
+    "batch_id int"
+)
+
+
 def late_rows_run(
     spark: SparkSession, landing: str, base: str, lateness_seconds: float = 60.0, files_per_batch: int = 1
 ) -> jobs.JobHandles:
