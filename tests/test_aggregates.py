@@ -1,4 +1,4 @@
-"""Window means, with the reference's aggregate example corrected."""
+"""Window means over a two-reading example, one minute apart."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ def example(spark):
         ("2 minutes", [("12:00", "zona1", 25.5, 60.5)]),
     ],
 )
-def test_reference_example_per_window(spark, duration, expected):
+def test_two_readings_per_window(spark, duration, expected):
     got = zone_averages(example(spark), ["temperature", "humidity"], duration).orderBy("window_start").collect()
     assert [(r["window_start"].strftime("%H:%M"), r["zoneId"], r["avg_temperature"], r["avg_humidity"]) for r in got] == expected
 

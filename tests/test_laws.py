@@ -84,7 +84,7 @@ def test_quantiles_rank_within_one_percent(spark, folder):
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
 
 
-def test_original_monitor_stops_on_the_first_invalid_message(spark, folder):
+def test_strict_monitor_stops_on_the_first_invalid_message(spark, folder):
     with pytest.raises(StreamGroupFailed, match="missing_field|bad_number|null_payload"):
         streams.monitor_temperature_humidity(spark, folder)
 

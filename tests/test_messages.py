@@ -51,7 +51,7 @@ def test_verdicts_follow_the_parse_rules(spark):
     assert [r["verdict"] for r in got] == [v for _, v in EDGE_CASES]
 
 
-def test_ingest_reads_the_reference_example(spark):
+def test_ingest_reads_a_plain_payload(spark):
     row = messages.ingest(records(spark, ["sensor1,25.5,60.0"]), TEMPERATURE_HUMIDITY).first()
     assert (row["sensorId"], row["temperature"], row["humidity"]) == ("sensor1", 25.5, 60.0)
     assert row["timestamp"].replace(tzinfo=None) == at("2023-07-05 12:00:00").replace(tzinfo=None)

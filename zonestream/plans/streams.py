@@ -54,7 +54,7 @@ def _monitor(spark: SparkSession, folder: str, kind, on_invalid: str, job: str,
 
 
 def monitor_temperature_humidity(spark: SparkSession, folder: str) -> DataFrame:
-    """The original monitoring job: raw table and 1-minute snapshot, no quarantine.
+    """The strict monitoring job: raw table and 1-minute snapshot, no quarantine.
 
     The first invalid record fails the job, and both outputs are stopped; the error
     names the record's verdict. Without invalid records it returns the snapshot.
