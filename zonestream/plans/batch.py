@@ -168,6 +168,20 @@ def rezone_raw_history(spark: SparkSession, folder: str) -> DataFrame:
     return _written(spark, rezoned, "rezone", RAW)
 
 
+def sensor_zone_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors whose readings in the raw history are stored under a zone other than
+    the registry's current one (``unknown`` when unregistered): one row per sensor
+    and stored zone, with readings and time range. The history is reduced to one
+    row per sensor and zone before it meets the registry."""
+    stored = raw_history(spark, folder).groupBy(SENSOR_ID, F.col(ZONE_ID).alias("stored_zoneId")).agg(
+        F.count(F.lit(1)).alias("readings"), F.min(TIMESTAMP).alias("first_seen"), F.max(TIMESTAMP).alias("last_seen")
+    )
+    zoned = registry(spark, folder).join_to(stored).withColumnRenamed(ZONE_ID, "registry_zoneId")
+    return zoned.filter(F.col("stored_zoneId") != F.col("registry_zoneId")).select(
+        SENSOR_ID, "stored_zoneId", "registry_zoneId", "readings", "first_seen", "last_seen"
+    )
+
+
 def zone_active_sensors(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct reporting sensors and readings per registry zone and UTC day."""
     zoned = registry(spark, folder).join_to(all_readings(spark, folder))
