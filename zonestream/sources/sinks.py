@@ -23,7 +23,7 @@ def checkpoint_location(base: str, name: str, suffix: str = CHECKPOINT_SUFFIX) -
     return f"{table_location(base, name)}{suffix}"
 
 
-def _trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
+def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
     return writer.trigger(**(trigger if trigger is not None else {"availableNow": True}))
 
 
@@ -50,7 +50,7 @@ def append_stream(
         writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
-    return _trigger(writer, trigger).start(table_location(base, name))
+    return with_trigger(writer, trigger).start(table_location(base, name))
 
 
 def snapshot_stream(
@@ -74,13 +74,13 @@ def snapshot_stream(
     writer = aggregate.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    return _trigger(writer.foreachBatch(replace), trigger).start()
+    return with_trigger(writer.foreachBatch(replace), trigger).start()
 
 
 def console_stream(aggregate: DataFrame, output_mode: str = "complete", trigger: dict | None = None) -> StreamingQuery:
     """Print the aggregate after every micro-batch, as an operator's console does."""
     writer = aggregate.writeStream.outputMode(output_mode).format("console").option("truncate", "false")
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def append_batches(
@@ -104,7 +104,7 @@ def append_batches(
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    return _trigger(writer.foreachBatch(land), trigger).start()
+    return with_trigger(writer.foreachBatch(land), trigger).start()
 
 
 def publish(

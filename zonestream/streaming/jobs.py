@@ -160,7 +160,7 @@ def watermarked_job(
             .option("checkpointLocation", checkpoint)
             .queryName(name)
         )
-        query = sinks._trigger(query, trigger).start(path)
+        query = sinks.with_trigger(query, trigger).start(path)
     elif output_mode == "update":
         query = sinks.append_batches(aggregate, path, checkpoint, table_format, trigger, "update", name)
     else:
@@ -223,5 +223,5 @@ def late_rows_job(
         late.write.format(table_format).mode("overwrite").save(f"{side}/batch_id={batch_id}")
 
     writer = zoned.writeStream.option("checkpointLocation", sinks.checkpoint_location(base, name)).queryName(name)
-    query = sinks._trigger(writer.foreachBatch(divert), trigger).start()
+    query = sinks.with_trigger(writer.foreachBatch(divert), trigger).start()
     return JobHandles([query], {"table": side, "event_time": marks})
