@@ -61,6 +61,7 @@ def monitor(
     trigger: dict | None = None,
     snapshot: bool = True,
     dedupe: bool = False,
+    dedupe_horizon: str | None = None,
 ) -> JobHandles:
     """The monitoring job for one topic.
 
@@ -69,13 +70,14 @@ def monitor(
     and, with ``on_invalid="quarantine"``, invalid records with their verdicts. With
     ``on_invalid="fail"`` the first invalid record fails the job instead. The
     declared lateness has no effect in complete mode: no late row is dropped.
-    ``dedupe`` keeps state on record ids so a redelivered record counts once.
+    ``dedupe`` keeps state on record ids so a redelivered record counts once;
+    ``dedupe_horizon`` bounds that state (see :func:`unique_records`).
     """
     kind = kind_of(kind)
     if on_invalid not in ("quarantine", "fail"):
         raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
     if dedupe:
-        records = records.dropDuplicates(RECORD_ID)
+        records = unique_records(records, dedupe_horizon)
     judged = messages.with_verdict(records, (kind,), by_topic=False)
     if on_invalid == "fail":
         ok = messages.fail_on_invalid(judged)
@@ -168,13 +170,30 @@ def watermarked_job(
     return JobHandles([query], {"table": path})
 
 
-def dedupe_job(records: DataFrame, base: str, name: str, table_format: str = "parquet", trigger: dict | None = None):
-    """Emit each record the first time its id is seen, across restarts.
+def unique_records(records: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Each record the first time its id is seen.
 
-    The seen ids live in the query's checkpointed state with no expiry, keyed and
-    spread over the shuffle partitions.
+    Without ``horizon`` the seen ids are kept with no expiry, keyed and spread
+    over the shuffle partitions, which is exact for any redelivery. With a
+    horizon such as ``"24 hours"`` an id is forgotten once the event-time
+    watermark has passed its record's time by that much, which bounds the state
+    for feeds whose redeliveries never reach further back.
     """
-    return append_job(records.dropDuplicates(RECORD_ID), base, name, table_format, trigger)
+    if horizon is None:
+        return records.dropDuplicates(RECORD_ID)
+    return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(RECORD_ID)
+
+
+def dedupe_job(
+    records: DataFrame,
+    base: str,
+    name: str,
+    table_format: str = "parquet",
+    trigger: dict | None = None,
+    horizon: str | None = None,
+):
+    """Emit each record the first time its id is seen, across restarts."""
+    return append_job(unique_records(records, horizon), base, name, table_format, trigger)
 
 
 def late_rows_job(
@@ -191,9 +210,10 @@ def late_rows_job(
     Spark drops such rows inside a watermarked aggregate without exposing them, so
     this query applies the rule itself: the watermark in force for a micro-batch is
     the greatest event time of all earlier micro-batches minus the lateness, and a
-    row whose window ends at or before it is diverted with that watermark. Each
-    batch's greatest event time is kept in a small ``<name>_event_time`` table,
-    one file per batch, so a replayed batch gives the same answer.
+    row whose window ends at or before it is diverted with that watermark. The
+    running greatest event time is carried from batch to batch in a one-row file
+    per batch (``<name>_event_time/batch_id=<n>``), so each batch reads a single
+    earlier file and a replayed batch gives the same answer.
     """
     from pyspark.sql.types import TimestampType
 
@@ -201,26 +221,39 @@ def late_rows_job(
     marks = sinks.table_location(base, f"{name}_event_time")
     lateness_us = int(round(lateness_seconds * 1_000_000))
 
-    def divert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        high = None
+    def high_before(session, batch_id: int) -> int | None:
+        previous = f"{marks}/batch_id={batch_id - 1}"
+        if batch_id > 0 and paths.exists(session, previous):
+            return session.read.parquet(previous).first()["high_us"]
         if paths.exists(session, marks):
             earlier = session.read.parquet(marks).filter(F.col("batch_id") < batch_id)
-            high = earlier.agg(F.max("max_event_time")).first()[0]
-        batch.agg(F.max("timestamp").alias("max_event_time")).write.format(table_format).mode("overwrite").save(
-            f"{marks}/batch_id={batch_id}"
-        )
-        if high is None:
-            return
-        watermark = F.timestamp_micros(F.lit(int(high.timestamp() * 1_000_000) - lateness_us))
-        windowed = batch.withColumn("_w", F.window("timestamp", window))
-        late = windowed.filter(F.col("_w.end") <= watermark).select(
-            *[c for c in batch.columns],
-            F.col("_w.start").alias("window_start"),
-            F.col("_w.end").alias("window_end"),
-            watermark.cast(TimestampType()).alias("watermark"),
-        )
-        late.write.format(table_format).mode("overwrite").save(f"{side}/batch_id={batch_id}")
+            return earlier.agg(F.max("high_us")).first()[0]
+        return None
+
+    def divert(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        high = high_before(session, batch_id)
+        batch.persist()
+        try:
+            batch_high = batch.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+            known = [v for v in (high, batch_high) if v is not None]
+            running = max(known) if known else None
+            session.createDataFrame([(running,)], "high_us bigint").write.format(table_format).mode("overwrite").save(
+                f"{marks}/batch_id={batch_id}"
+            )
+            if high is None:
+                return
+            watermark = F.timestamp_micros(F.lit(high - lateness_us))
+            windowed = batch.withColumn("_w", F.window("timestamp", window))
+            late = windowed.filter(F.col("_w.end") <= watermark).select(
+                *batch.columns,
+                F.col("_w.start").alias("window_start"),
+                F.col("_w.end").alias("window_end"),
+                watermark.cast(TimestampType()).alias("watermark"),
+            )
+            late.write.format(table_format).mode("overwrite").save(f"{side}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = zoned.writeStream.option("checkpointLocation", sinks.checkpoint_location(base, name)).queryName(name)
     query = sinks.with_trigger(writer.foreachBatch(divert), trigger).start()
