@@ -84,7 +84,14 @@ def monitor_all_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The three monitoring jobs as one group of concurrent queries; a failure of
     any stops all. Returns what each topic's outputs hold."""
     base = run_folder(spark, "monitor_all")
-    all_handles = [jobs.monitor(topic_stream(spark, folder, k.topic), k, base) for k in KINDS]
+    all_handles: list[jobs.JobHandles] = []
+    try:
+        for kind in KINDS:
+            all_handles.append(jobs.monitor(topic_stream(spark, folder, kind.topic), kind, base))
+    except BaseException:
+        for q in [q for h in all_handles for q in h.queries]:
+            q.stop()
+        raise
     await_all([q for h in all_handles for q in h.queries])
     parts = None
     for kind, handles in zip(KINDS, all_handles):
@@ -199,7 +206,12 @@ def late_rows_run(
 
     lateness = f"{int(lateness_seconds)} seconds"
     aggregate = jobs.watermarked_job(zoned(), TH.measures, base, "zone_minute_avg_final", lateness=lateness)
-    side = jobs.late_rows_job(zoned(), base, "late_rows", lateness_seconds=lateness_seconds)
+    try:
+        side = jobs.late_rows_job(zoned(), base, "late_rows", lateness_seconds=lateness_seconds)
+    except BaseException:
+        for q in aggregate.queries:
+            q.stop()
+        raise
     await_all(aggregate.queries + side.queries)
     return jobs.JobHandles(aggregate.queries + side.queries, {"aggregate": aggregate.tables["table"], **side.tables})
 

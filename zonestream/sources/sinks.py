@@ -8,6 +8,8 @@ twice; ``delta`` can be chosen when its connector is on the classpath.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -23,6 +25,12 @@ def checkpoint_location(base: str, name: str, suffix: str = CHECKPOINT_SUFFIX) -
     return f"{table_location(base, name)}{suffix}"
 
 
+def named(writer: DataStreamWriter, name: str | None) -> DataStreamWriter:
+    """Name a query, with a short unique suffix: two runs of one job may be active
+    in a session at once, and Spark refuses duplicate names among active queries."""
+    return writer if not name else writer.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
+
+
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
     return writer.trigger(**(trigger if trigger is not None else {"availableNow": True}))
 
@@ -48,8 +56,7 @@ def append_stream(
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if query_name:
-        writer = writer.queryName(query_name)
+    writer = named(writer, query_name)
     return with_trigger(writer, trigger).start(table_location(base, name))
 
 
@@ -72,8 +79,7 @@ def snapshot_stream(
         batch.write.format(table_format).mode("overwrite").save(path)
 
     writer = aggregate.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
+    writer = named(writer, query_name)
     return with_trigger(writer.foreachBatch(replace), trigger).start()
 
 
@@ -102,8 +108,7 @@ def append_batches(
         batch.write.format(table_format).mode("overwrite").save(f"{path.rstrip('/')}/batch={batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
+    writer = named(writer, query_name)
     return with_trigger(writer.foreachBatch(land), trigger).start()
 
 

@@ -85,27 +85,32 @@ def monitor(
         ok = judged.filter(F.col(messages.VERDICT) == parsing.OK)
     zoned = _zoned(messages.readings_of(ok, kind), mapping, registry)
     handles = JobHandles()
-    raw = raw_table_name(kind)
-    handles.tables["raw"] = sinks.table_location(base, raw)
-    handles.queries.append(
-        sinks.append_stream(zoned, base, raw, table_format, trigger, query_name=f"{kind.name}_raw")
-    )
-    if on_invalid == "quarantine":
-        name = quarantine_name(kind)
-        handles.tables["quarantine"] = sinks.table_location(base, name)
+    try:
+        raw = raw_table_name(kind)
+        handles.tables["raw"] = sinks.table_location(base, raw)
         handles.queries.append(
-            sinks.append_stream(messages.quarantine(judged), base, name, table_format, trigger, f"{kind.name}_quarantine")
+            sinks.append_stream(zoned, base, raw, table_format, trigger, query_name=f"{kind.name}_raw")
         )
-    if snapshot:
-        name = snapshot_name(kind)
-        path = sinks.table_location(base, name)
-        handles.tables["snapshot"] = path
-        aggregate = zone_averages(zoned, kind.measures, window, lateness=lateness)
-        handles.queries.append(
-            sinks.snapshot_stream(
-                aggregate, path, sinks.checkpoint_location(base, name), table_format, trigger, f"{kind.name}_snapshot"
+        if on_invalid == "quarantine":
+            name = quarantine_name(kind)
+            handles.tables["quarantine"] = sinks.table_location(base, name)
+            handles.queries.append(
+                sinks.append_stream(messages.quarantine(judged), base, name, table_format, trigger, f"{kind.name}_quarantine")
             )
-        )
+        if snapshot:
+            name = snapshot_name(kind)
+            path = sinks.table_location(base, name)
+            handles.tables["snapshot"] = path
+            aggregate = zone_averages(zoned, kind.measures, window, lateness=lateness)
+            handles.queries.append(
+                sinks.snapshot_stream(
+                    aggregate, path, sinks.checkpoint_location(base, name), table_format, trigger, f"{kind.name}_snapshot"
+                )
+            )
+    except BaseException:
+        for q in handles.queries:
+            q.stop()
+        raise
     return handles
 
 
@@ -160,8 +165,8 @@ def watermarked_job(
             aggregate.writeStream.format(table_format)
             .outputMode("append")
             .option("checkpointLocation", checkpoint)
-            .queryName(name)
         )
+        query = sinks.named(query, name)
         query = sinks.with_trigger(query, trigger).start(path)
     elif output_mode == "update":
         query = sinks.append_batches(aggregate, path, checkpoint, table_format, trigger, "update", name)
@@ -255,6 +260,6 @@ def late_rows_job(
         finally:
             batch.unpersist()
 
-    writer = zoned.writeStream.option("checkpointLocation", sinks.checkpoint_location(base, name)).queryName(name)
+    writer = sinks.named(zoned.writeStream.option("checkpointLocation", sinks.checkpoint_location(base, name)), name)
     query = sinks.with_trigger(writer.foreachBatch(divert), trigger).start()
     return JobHandles([query], {"table": side, "event_time": marks})
