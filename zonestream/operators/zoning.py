@@ -79,7 +79,9 @@ def check_registry(registry: DataFrame) -> CheckedRegistry:
     if stats["conflicts"]:
         sample = [r[SENSOR_ID] for r in per_sensor.filter(F.col("zones") > 1).select(SENSOR_ID).limit(5).collect()]
         raise RegistryConflict(f"{stats['conflicts']} sensor ids have more than one zone, e.g. {sample}")
-    zones = registry.select(SENSOR_ID, ZONE_ID).dropDuplicates([SENSOR_ID])
+    # With conflicts refused, each sensor has one zone value, so distinct pairs are
+    # one row per sensor.
+    zones = registry.select(SENSOR_ID, ZONE_ID).distinct()
     return CheckedRegistry(zones, int(stats["sensors"]))
 
 
