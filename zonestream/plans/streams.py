@@ -183,6 +183,41 @@ def watermarked_run(
     )
 
 
+def revisions_run(spark: SparkSession, landing: str, base: str, files_per_batch: int = 1) -> DataFrame:
+    """How often each 1-minute zone mean was revised after it was first published.
+
+    The record files in ``landing`` are streamed in arrival order into per-zone
+    means in update mode with no watermark, so every micro-batch re-emits exactly
+    the windows its rows changed, late rows included. Per window: ``revisions`` is
+    the number of emissions after the first, ``first_batch`` and ``last_batch``
+    the micro-batches of the first and last emission, and the means as first
+    published and as they finally stand, which equal the complete-mode means.
+    Windows never revised are left out.
+    """
+    records = stream_records(spark, landing, TH.topic, max_files_per_trigger=files_per_batch)
+    zoned = zoning.with_zone(messages.ingest(records, TH))
+    handles = jobs.watermarked_job(zoned, ("temperature",), base, "zone_minute_avg_emissions", "update", lateness=None)
+    await_all(handles.queries)
+    if not paths.exists(spark, handles.tables["table"]):
+        return spark.createDataFrame([], REVISIONS_SCHEMA)
+    emitted = spark.read.parquet(handles.tables["table"])
+    ordered = F.struct("batch", "avg_temperature")
+    summary = emitted.groupBy("window_start", "window_end", ZONE_ID).agg(
+        (F.count(F.lit(1)) - 1).alias("revisions"),
+        F.min("batch").cast("int").alias("first_batch"),
+        F.max("batch").cast("int").alias("last_batch"),
+        F.min(ordered)["avg_temperature"].alias("first_avg_temperature"),
+        F.max(ordered)["avg_temperature"].alias("final_avg_temperature"),
+    )
+    return summary.filter(F.col("revisions") > 0)
+
+
+REVISIONS_SCHEMA = (
+    "window_start timestamp, window_end timestamp, zoneId string, revisions bigint, first_batch int, "
+    "last_batch int, first_avg_temperature double, final_avg_temperature double"
+)
+
+
 UPDATES_SCHEMA = (
     "window_start timestamp, window_end timestamp, zoneId string, avg_temperature double, avg_humidity double, "
     "batch_id int"

@@ -145,7 +145,7 @@ def watermarked_job(
     name: str,
     output_mode: str = "append",
     window: str = "1 minute",
-    lateness: str = "1 minute",
+    lateness: str | None = "1 minute",
     table_format: str = "parquet",
     trigger: dict | None = None,
 ) -> JobHandles:
@@ -155,7 +155,8 @@ def watermarked_job(
     drops rows that arrive behind the watermark; the state of closed windows is
     evicted, so state stays bounded however long the stream runs. ``update``
     re-emits every window a batch changes; each batch's rows land in their own
-    ``batch_id=<n>`` partition.
+    ``batch=<n>`` partition. ``lateness=None`` in update mode keeps every window
+    open, so each batch re-emits the complete-mode means it revised.
     """
     aggregate = window_means(zoned, measures, window, lateness=lateness)
     path = sinks.table_location(base, name)
