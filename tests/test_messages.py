@@ -132,3 +132,14 @@ def test_records_are_keyed_by_sensor(spark):
     rec = messages.to_records(readings, CO2).first()
     assert bytes(rec["key"]) == "sensör-7".encode() and rec["topic"] == "co2"
     assert bytes(rec["value"]).decode() == "sensör-7,400.0,2023-07-05 12:00:00.0"
+
+
+def test_payload_time_is_utc_whatever_the_session_zone(spark):
+    readings = spark.createDataFrame([("s", 1.0, 2.0, at("2024-03-10 09:30:00.5"))], TEMPERATURE_HUMIDITY.reading_schema)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        text = messages.encode(readings, TEMPERATURE_HUMIDITY).first()["value"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert text == "s,1.0,2.0,2024-03-10 09:30:00.5"
