@@ -26,5 +26,6 @@ def payload(sensor_id: Column, measures: list[Column], ts: Column) -> Column:
 
 
 def utf8(text: str | Column) -> Column:
+    """Text as UTF-8 bytes."""
     col = F.col(text) if isinstance(text, str) else text
     return F.encode(col, "UTF-8")

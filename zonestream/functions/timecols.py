@@ -20,6 +20,7 @@ def _col(c: str | Column) -> Column:
 
 
 def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds since the epoch of an instant."""
     return F.unix_micros(_col(ts))
 
 

@@ -83,6 +83,7 @@ def kind_named(name: str) -> SensorKind:
 
 
 def kind_of(kind: SensorKind | str) -> SensorKind:
+    """A kind given as itself or by name."""
     return kind if isinstance(kind, SensorKind) else kind_named(kind)
 
 

@@ -25,6 +25,7 @@ def _measures(measures: Sequence[str]) -> list[str]:
 
 
 def is_finite(c: str | Column) -> Column:
+    """True for a number that is neither NaN nor infinite."""
     col = F.col(c) if isinstance(c, str) else c
     return ~F.isnan(col) & (col != float("inf")) & (col != float("-inf"))
 

@@ -105,6 +105,7 @@ def ingest(records: DataFrame, kind: SensorKind | str, on_invalid: str = "drop")
 
 
 def measure_columns(kinds: tuple[SensorKind, ...] = KINDS) -> list[str]:
+    """Measure column names of the kinds, each once, in kind order."""
     names: list[str] = []
     for kind in kinds:
         names += [m for m in kind.measures if m not in names]

@@ -42,6 +42,7 @@ TH_MEASURES = list(TH.measures)
 
 
 def topic_messages(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
+    """Topic records of the stored feed, optionally of one topic."""
     return read_records(spark, table_path(folder, MESSAGES), topic)
 
 
@@ -57,10 +58,12 @@ def all_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registry(spark: SparkSession, folder: str) -> zoning.CheckedRegistry:
+    """The sensor registry, checked for conflicting zones, one row per sensor."""
     return zoning.check_registry(read_table(spark, folder, ZONES))
 
 
 def raw_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored raw table of zoned temperature/humidity readings."""
     return read_table(spark, folder, RAW).select(SENSOR_ID, *TH_MEASURES, TIMESTAMP, ZONE_ID)
 
 
@@ -96,14 +99,17 @@ def quarantine_invalid_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_temperature_humidity(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperature/humidity readings of the ok records of their topic."""
     return kind_readings(spark, folder, TH)
 
 
 def ingest_co2(spark: SparkSession, folder: str) -> DataFrame:
+    """CO2 readings of the ok records of their topic."""
     return kind_readings(spark, folder, CO2)
 
 
 def ingest_soil_moisture(spark: SparkSession, folder: str) -> DataFrame:
+    """Soil-moisture readings of the ok records of their topic."""
     return kind_readings(spark, folder, SOIL_MOISTURE)
 
 
@@ -111,14 +117,17 @@ def ingest_soil_moisture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_temperature_humidity(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperature/humidity readings with their default zone; the row count is kept."""
     return zoning.with_zone(kind_readings(spark, folder, TH))
 
 
 def zone_co2(spark: SparkSession, folder: str) -> DataFrame:
+    """CO2 readings with their default zone; the row count is kept."""
     return zoning.with_zone(kind_readings(spark, folder, CO2))
 
 
 def zone_soil_moisture(spark: SparkSession, folder: str) -> DataFrame:
+    """Soil-moisture readings with their default zone; the row count is kept."""
     return zoning.with_zone(kind_readings(spark, folder, SOIL_MOISTURE))
 
 
@@ -258,6 +267,7 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per topic record id; producer resends, which have new offsets, stay."""
     return records.dedupe(topic_messages(spark, folder))
 
 
@@ -425,18 +435,22 @@ def zone_window_avg(spark: SparkSession, folder: str, duration: str = "1 minute"
 
 
 def zone_hourly_temperature_humidity(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly temperature and humidity means per default zone from the live topic."""
     return zone_averages(zone_temperature_humidity(spark, folder), TH_MEASURES, "1 hour")
 
 
 def zone_co2_window_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """1-minute CO2 means per default zone."""
     return zone_averages(zone_co2(spark, folder), list(CO2.measures), "1 minute")
 
 
 def zone_soil_moisture_window_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """1-minute soil-moisture means per default zone."""
     return zone_averages(zone_soil_moisture(spark, folder), list(SOIL_MOISTURE.measures), "1 minute")
 
 
 def zone_minute_avg_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """1-minute temperature and humidity means per registry zone, unknown included."""
     return zone_averages(zone_table_join(spark, folder), TH_MEASURES, "1 minute")
 
 

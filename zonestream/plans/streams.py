@@ -26,10 +26,12 @@ RAW_SCHEMA = TH.zoned_schema
 
 
 def topic_stream(spark: SparkSession, folder: str, topic: str | None = None, max_files: int | None = None):
+    """The stored feed as a stream, optionally of one topic."""
     return stream_records(spark, table_path(folder, MESSAGES), topic, max_files_per_trigger=max_files)
 
 
 def raw_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """The stored raw table as a stream."""
     return stream_table(spark, table_path(folder, RAW), RAW_SCHEMA, max_files)
 
 
@@ -71,11 +73,13 @@ def monitor_temperature_humidity_quarantine(spark: SparkSession, folder: str) ->
 
 
 def monitor_co2(spark: SparkSession, folder: str) -> DataFrame:
+    """The monitoring job for CO2; returns the final 1-minute zone-mean snapshot."""
     handles = _monitor(spark, folder, CO2, "quarantine", "monitor_co2")
     return spark.read.parquet(handles.tables["snapshot"])
 
 
 def monitor_soil_moisture(spark: SparkSession, folder: str) -> DataFrame:
+    """The monitoring job for soil moisture; returns the final 1-minute zone-mean snapshot."""
     handles = _monitor(spark, folder, SOIL_MOISTURE, "quarantine", "monitor_soil_moisture")
     return spark.read.parquet(handles.tables["snapshot"])
 

@@ -13,15 +13,18 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists."""
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file."""
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder and its parents."""
     fs, hpath = _fs_path(spark, path)
     fs.mkdirs(hpath)

@@ -22,6 +22,7 @@ def table_location(base: str, name: str) -> str:
 
 
 def checkpoint_location(base: str, name: str, suffix: str = CHECKPOINT_SUFFIX) -> str:
+    """The stream checkpoint of table ``base + name``."""
     return f"{table_location(base, name)}{suffix}"
 
 
@@ -32,6 +33,7 @@ def named(writer: DataStreamWriter, name: str | None) -> DataStreamWriter:
 
 
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
+    """Apply a trigger; by default process everything available and stop."""
     return writer.trigger(**(trigger if trigger is not None else {"availableNow": True}))
 
 
@@ -128,4 +130,5 @@ def publish(
 
 
 def write_table(df: DataFrame, path: str, table_format: str = "parquet", mode: str = "overwrite") -> None:
+    """Batch write of a table, replacing it by default."""
     df.write.format(table_format).mode(mode).save(path)

@@ -23,6 +23,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Batch read of a stored table."""
     return spark.read.parquet(table_path(folder, name))
 
 

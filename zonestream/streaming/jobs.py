@@ -31,14 +31,17 @@ class JobHandles:
 
 
 def raw_table_name(kind: SensorKind) -> str:
+    """Name of the raw table a kind's monitoring job appends to."""
     return RAW_TABLE if kind == TEMPERATURE_HUMIDITY else f"raw_{kind.name}_zone"
 
 
 def quarantine_name(kind: SensorKind) -> str:
+    """Name of a kind's quarantine table."""
     return f"quarantine_{kind.name}"
 
 
 def snapshot_name(kind: SensorKind) -> str:
+    """Name of a kind's 1-minute zone-mean snapshot."""
     return f"zone_minute_avg_{kind.name}"
 
 
