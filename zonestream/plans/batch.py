@@ -415,10 +415,14 @@ def top_sensors_by_topic(spark: SparkSession, folder: str, k: int = 10) -> DataF
 
 def silent_sensors(spark: SparkSession, folder: str, silence_hours: float = 24.0) -> DataFrame:
     """Registered sensors with a zone but no ok reading in the feed's last hours."""
-    readings = all_readings(spark, folder)
-    last = readings.groupBy(SENSOR_ID).agg(F.max(TIMESTAMP).alias("last_seen"))
-    latest = readings.select(F.max(TIMESTAMP)).scalar()
-    cutoff = F.timestamp_micros(F.unix_micros(latest) - F.lit(int(silence_hours * 3_600_000_000)))
+    # One row per sensor, staged once: the feed's latest time is the latest of the
+    # per-sensor times, so the feed is read a single time.
+    last = all_readings(spark, folder).groupBy(SENSOR_ID).agg(F.max(TIMESTAMP).alias("last_seen")).checkpoint()
+    latest_us = last.agg(F.max(F.unix_micros("last_seen"))).first()[0]
+    if latest_us is None:
+        cutoff = F.lit(None).cast("timestamp")
+    else:
+        cutoff = F.timestamp_micros(F.lit(latest_us - int(silence_hours * 3_600_000_000)))
     zoned = registry(spark, folder).zones.filter(F.col(ZONE_ID).isNotNull())
     joined = zoned.join(last, SENSOR_ID, "left")
     return joined.filter(F.col("last_seen").isNull() | (F.col("last_seen") < cutoff)).select(
