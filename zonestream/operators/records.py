@@ -14,10 +14,16 @@ from zonestream.operators.joins import join_small
 
 
 def dedupe(records: DataFrame) -> DataFrame:
-    """One row per record id. Copies are identical, so whichever survives is the
-    record; the aggregation runs partially before the shuffle, so many copies of one
-    record cost one row per task."""
-    return records.select(*RECORD_COLUMNS).dropDuplicates(RECORD_ID)
+    """One row per record id.
+
+    Copies of a record, including a redelivered one, are identical in every
+    column, so a distinct over the record columns keeps exactly one row per id.
+    It is a hash aggregation, run partially before the shuffle, so many copies of
+    one record cost one row per task and nothing is sorted. (Keeping one row per
+    id with ``dropDuplicates`` would need ``first`` of the binary columns, which
+    Spark can only aggregate by sorting every record.)
+    """
+    return records.select(*RECORD_COLUMNS).distinct()
 
 
 def new_records(target: DataFrame, arrivals: DataFrame) -> DataFrame:
