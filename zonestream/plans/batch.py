@@ -433,7 +433,9 @@ def silent_sensors(spark: SparkSession, folder: str, silence_hours: float = 24.0
 # Window aggregates.
 
 
-def zone_window_avg(spark: SparkSession, folder: str, duration: str = "1 minute", measures=tuple(TH_MEASURES)):
+def zone_window_avg(
+    spark: SparkSession, folder: str, duration: str = "1 minute", measures=tuple(TH_MEASURES)
+) -> DataFrame:
     """Per stored zone and window, the means of the measures over the raw table."""
     return zone_averages(raw_history(spark, folder), list(measures), duration)
 

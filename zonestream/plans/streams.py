@@ -30,7 +30,7 @@ def topic_stream(spark: SparkSession, folder: str, topic: str | None = None, max
     return stream_records(spark, table_path(folder, MESSAGES), topic, max_files_per_trigger=max_files)
 
 
-def raw_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def _raw_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The stored raw table as a stream."""
     return stream_table(spark, table_path(folder, RAW), RAW_SCHEMA, max_files)
 
@@ -272,14 +272,14 @@ def read_late_rows(spark: SparkSession, handles: jobs.JobHandles) -> DataFrame:
 def raw_table_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table streamed into a new table under its checkpoint; returns it."""
     base = run_folder(spark, "raw_table_sink")
-    handles = jobs.append_job(raw_stream(spark, folder), base, RAW)
+    handles = jobs.append_job(_raw_stream(spark, folder), base, RAW)
     return _finish(spark, handles, "table").select(*RAW_SCHEMA.fieldNames())
 
 
 def snapshot_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table streamed into a complete 1-minute zone-mean snapshot."""
     base = run_folder(spark, "snapshot_sink")
-    handles = jobs.snapshot_job(raw_stream(spark, folder), TH.measures, base, "zone_minute_avg")
+    handles = jobs.snapshot_job(_raw_stream(spark, folder), TH.measures, base, "zone_minute_avg")
     return _finish(spark, handles, "snapshot")
 
 
@@ -287,7 +287,7 @@ def stream_raw_table_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table streamed into complete hourly zone means with row counts."""
     base = run_folder(spark, "raw_table_hourly")
     handles = jobs.snapshot_job(
-        raw_stream(spark, folder), TH.measures, base, "zone_hourly_avg", window="1 hour", lateness=None, counts=True
+        _raw_stream(spark, folder), TH.measures, base, "zone_hourly_avg", window="1 hour", lateness=None, counts=True
     )
     return _finish(spark, handles, "snapshot")
 
