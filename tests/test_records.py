@@ -53,3 +53,24 @@ def test_resent_readings_need_two_offsets(spark):
     got = records.resent_readings(spark.createDataFrame(rows, RECORD_SCHEMA)).collect()
     found = sorted(((r["payload"], r["copies"], r["first_offset"], r["last_offset"]) for r in got), key=str)
     assert found == sorted([("a,1", 2, 1, 7), (None, 2, 8, 9)], key=str)
+
+
+def test_upsert_replaces_by_key_and_leaves_other_days_alone(spark, scratch):
+    import os
+
+    from zonestream.kinds import TEMPERATURE_HUMIDITY
+    from zonestream.operators.merge import upsert
+
+    schema = TEMPERATURE_HUMIDITY.zoned_schema
+    table = f"{scratch}/merged"
+    key = ["sensorId", "timestamp"]
+    first = [("a", 1.0, 1.0, at("2025-03-01 10:00:00"), "z1"), ("b", 2.0, 2.0, at("2025-03-02 10:00:00"), "z1")]
+    upsert(spark, table, spark.createDataFrame(first, schema), key, "timestamp")
+    untouched = f"{table}/day=2025-03-01"
+    stamps = {f: os.path.getmtime(os.path.join(untouched, f)) for f in os.listdir(untouched)}
+    later = [("b", 9.0, 9.0, at("2025-03-02 10:00:00"), "z2"), ("c", 3.0, 3.0, at("2025-03-02 11:00:00"), "z1")]
+    for _ in range(2):
+        upsert(spark, table, spark.createDataFrame(later, schema), key, "timestamp")
+        rows = sorted((r["sensorId"], r["temperature"], r["zoneId"]) for r in spark.read.parquet(table).collect())
+        assert rows == [("a", 1.0, "z1"), ("b", 9.0, "z2"), ("c", 3.0, "z1")]
+    assert {f: os.path.getmtime(os.path.join(untouched, f)) for f in os.listdir(untouched)} == stamps
