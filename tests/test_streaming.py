@@ -145,3 +145,14 @@ def test_redelivered_records_are_emitted_once(spark, scratch, horizon):
     await_all(handles.queries)
     offsets = sorted(r["offset"] for r in spark.read.parquet(handles.tables["table"]).collect())
     assert offsets == [0, 1, 2, 3]
+
+
+@pytest.mark.parametrize("sink", ["console", "memory"])
+def test_snapshot_can_go_to_console_or_memory(spark, scratch, data_root, sink):
+    folder = os.path.join(data_root, "sf0.001")
+    handles = jobs.monitor(stream_records(spark, f"{folder}/sensor_messages.parquet", "co2"), "co2",
+                           f"{scratch}/tables", snapshot_sink=sink)
+    await_all(handles.queries)
+    if sink == "memory":
+        assert_same_rows(spark_rows(spark.table(handles.tables["snapshot_view"])),
+                         spark_rows(batch.zone_co2_window_avg(spark, folder)))

@@ -91,6 +91,14 @@ def console_stream(aggregate: DataFrame, output_mode: str = "complete", trigger:
     return with_trigger(writer, trigger).start()
 
 
+def memory_stream(aggregate: DataFrame, name: str, output_mode: str = "complete", trigger: dict | None = None):
+    """Keep the aggregate in Spark's in-memory table ``name`` (read it with
+    ``spark.table(name)``); for interactive sessions on small aggregates, since the
+    table lives on the driver."""
+    writer = aggregate.writeStream.outputMode(output_mode).format("memory").queryName(name)
+    return with_trigger(writer, trigger).start()
+
+
 def append_batches(
     stream: DataFrame,
     path: str,

@@ -65,6 +65,7 @@ def monitor(
     snapshot: bool = True,
     dedupe: bool = False,
     dedupe_horizon: str | None = None,
+    snapshot_sink: str = "table",
 ) -> JobHandles:
     """The monitoring job for one topic.
 
@@ -75,7 +76,12 @@ def monitor(
     declared lateness has no effect in complete mode: no late row is dropped.
     ``dedupe`` keeps state on record ids so a redelivered record counts once;
     ``dedupe_horizon`` bounds that state (see :func:`unique_records`).
+    ``snapshot_sink`` sends the snapshot to a table (``"table"``, replaced after
+    every batch and checkpointed), to the console (``"console"``) or to Spark's
+    in-memory table named after the snapshot (``"memory"``).
     """
+    if snapshot_sink not in ("table", "console", "memory"):
+        raise ValueError(f"snapshot_sink must be 'table', 'console' or 'memory', not {snapshot_sink!r}")
     kind = kind_of(kind)
     if on_invalid not in ("quarantine", "fail"):
         raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
@@ -102,14 +108,21 @@ def monitor(
             )
         if snapshot:
             name = snapshot_name(kind)
-            path = sinks.table_location(base, name)
-            handles.tables["snapshot"] = path
             aggregate = zone_averages(zoned, kind.measures, window, lateness=lateness)
-            handles.queries.append(
-                sinks.snapshot_stream(
-                    aggregate, path, sinks.checkpoint_location(base, name), table_format, trigger, f"{kind.name}_snapshot"
+            if snapshot_sink == "console":
+                handles.queries.append(sinks.console_stream(aggregate, trigger=trigger))
+            elif snapshot_sink == "memory":
+                handles.tables["snapshot_view"] = name
+                handles.queries.append(sinks.memory_stream(aggregate, name, trigger=trigger))
+            else:
+                path = sinks.table_location(base, name)
+                handles.tables["snapshot"] = path
+                handles.queries.append(
+                    sinks.snapshot_stream(
+                        aggregate, path, sinks.checkpoint_location(base, name), table_format, trigger,
+                        f"{kind.name}_snapshot",
+                    )
                 )
-            )
     except BaseException:
         for q in handles.queries:
             q.stop()
