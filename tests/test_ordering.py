@@ -68,3 +68,28 @@ def test_sessions_match_brute_force(spark):
         for r in reading_sessions(readings, "sensorId", "timestamp", 600).collect()
     }
     assert got == brute_sessions(times, 600)
+
+
+def test_gaps_match_brute_force(spark):
+    from zonestream.operators.ordering import reading_gaps
+
+    rnd = random.Random(5)
+    t0 = at("2025-03-03 00:00:00")
+    times = []
+    for sensor in ("sensor4", "a"):
+        t = t0
+        for _ in range(150):
+            t += dt.timedelta(seconds=rnd.choice([0, 5, 599, 600, 601, 3600, 7200]))
+            times.append((sensor, t))
+    expected = set()
+    for sensor in {s for s, _ in times}:
+        ts = sorted({t for s, t in times if s == sensor})
+        for before, after in zip(ts, ts[1:]):
+            if (after - before).total_seconds() >= 600:
+                expected.add((sensor, before, after, int((after - before).total_seconds() * 1000)))
+    readings = spark.createDataFrame([(s, 1.0, 1.0, t) for s, t in times], TEMPERATURE_HUMIDITY.reading_schema)
+    got = {
+        (r["sensorId"], r["silence_start"].replace(tzinfo=UTC), r["silence_end"].replace(tzinfo=UTC), r["silence_ms"])
+        for r in reading_gaps(readings, "sensorId", "timestamp", 600).collect()
+    }
+    assert got == expected and expected

@@ -108,3 +108,25 @@ def reading_sessions(readings: DataFrame, key: str, ts: str, gap_seconds: float)
         F.timestamp_micros(F.unix_micros(F.max("_last")) + F.lit(gap_us)).alias("session_end"),
         F.sum("_n").alias("readings"),
     )
+
+
+def reading_gaps(readings: DataFrame, key: str, ts: str, gap_seconds: float) -> DataFrame:
+    """Silences of at least ``gap_seconds`` between consecutive readings of a key.
+
+    Returns ``key``, ``silence_start`` (the last reading before the silence),
+    ``silence_end`` (the next reading) and ``silence_ms``. Every such silence
+    separates two reading sessions, so the gaps are read off the session chain of
+    :func:`reading_sessions`, whose length per key is bounded by the time span.
+    """
+    gap_us = int(round(gap_seconds * MICROS_PER_SECOND))
+    sessions = reading_sessions(readings, key, ts, gap_seconds)
+    last_reading = F.timestamp_micros(F.unix_micros("session_end") - F.lit(gap_us))
+    chain = Window.partitionBy(key).orderBy("session_start")
+    gaps = sessions.select(
+        key,
+        F.lag(last_reading).over(chain).alias("silence_start"),
+        F.col("session_start").alias("silence_end"),
+    ).filter(F.col("silence_start").isNotNull())
+    return gaps.withColumn(
+        "silence_ms", F.floor((F.unix_micros("silence_end") - F.unix_micros("silence_start")) / F.lit(1000)).cast("bigint")
+    )

@@ -29,7 +29,7 @@ from zonestream.kinds import (
 from zonestream.operators import messages, records, zoning
 from zonestream.operators.merge import upsert
 from zonestream.operators.aggregates import is_finite, window_means, window_quantiles, zone_averages
-from zonestream.operators.ordering import late_records, reading_sessions
+from zonestream.operators.ordering import late_records, reading_gaps, reading_sessions
 from zonestream.sources import sinks
 from zonestream.sources.tables import MESSAGES, RAW, REDELIVERED, ZONES, read_table, run_folder, table_path
 from zonestream.sources.topics import read_records
@@ -389,6 +389,12 @@ def sensor_report_sessions(spark: SparkSession, folder: str, gap_seconds: float
     return sessions.select(SENSOR_ID, "session_start", "session_end", "readings")
 
 
+def sensor_reading_gaps(spark: SparkSession, folder: str, gap_seconds: float = 600.0) -> DataFrame:
+    """Silences of at least the gap between consecutive temperature/humidity
+    readings of each sensor, to find sensors that drop out."""
+    return reading_gaps(kind_readings(spark, folder, TH), SENSOR_ID, TIMESTAMP, gap_seconds)
+
+
 def top_sensors_by_topic(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` sensors with most ok readings per topic and their share.
 
