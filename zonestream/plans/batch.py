@@ -153,15 +153,16 @@ def zone_table_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def unknown_sensor_report(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor ids the registry does not zone, per topic, with volume and time range."""
-    zoned = registry(spark, folder).join_to(all_readings(spark, folder))
-    return (
-        zoned.filter(F.col(ZONE_ID) == UNKNOWN_ZONE)
-        .groupBy("topic", SENSOR_ID)
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.min(TIMESTAMP).alias("first_seen"),
-            F.max(TIMESTAMP).alias("last_seen"),
-        )
+    # A sensor has one zone, so readings are summarised per topic and sensor first
+    # and only the summaries meet the registry.
+    per_sensor = all_readings(spark, folder).groupBy("topic", SENSOR_ID).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min(TIMESTAMP).alias("first_seen"),
+        F.max(TIMESTAMP).alias("last_seen"),
+    )
+    zoned = registry(spark, folder).join_to(per_sensor)
+    return zoned.filter(F.col(ZONE_ID) == UNKNOWN_ZONE).select(
+        "topic", SENSOR_ID, "readings", "first_seen", "last_seen"
     )
 
 
@@ -191,20 +192,28 @@ def sensor_zone_moves(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _sensor_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Ok readings per sensor and UTC day, zoned by the registry. A sensor has one
+    zone, so the readings are counted per sensor and day before the join, and only
+    those counts meet the registry."""
+    per_day = all_readings(spark, folder).groupBy(SENSOR_ID, utc_day(TIMESTAMP).alias("day")).agg(
+        F.count(F.lit(1)).alias("_readings")
+    )
+    return registry(spark, folder).join_to(per_day)
+
+
 def zone_active_sensors(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct reporting sensors and readings per registry zone and UTC day."""
-    zoned = registry(spark, folder).join_to(all_readings(spark, folder))
-    return zoned.groupBy(ZONE_ID, utc_day(TIMESTAMP).alias("day")).agg(
-        F.count_distinct(SENSOR_ID).alias("sensors"), F.count(F.lit(1)).alias("readings")
+    return _sensor_days(spark, folder).groupBy(ZONE_ID, "day").agg(
+        F.count(F.lit(1)).alias("sensors"), F.sum("_readings").alias("readings")
     )
 
 
 def zone_distinct_sensors_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Like :func:`zone_active_sensors` with a HyperLogLog++ estimate of the sensors;
     its sketch is fixed-size per group, so it merges cheaply at any volume."""
-    zoned = registry(spark, folder).join_to(all_readings(spark, folder))
-    return zoned.groupBy(ZONE_ID, utc_day(TIMESTAMP).alias("day")).agg(
-        F.count(F.lit(1)).alias("readings"), F.approx_count_distinct(SENSOR_ID, rsd).alias("approx_sensors")
+    return _sensor_days(spark, folder).groupBy(ZONE_ID, "day").agg(
+        F.sum("_readings").alias("readings"), F.approx_count_distinct(SENSOR_ID, rsd).alias("approx_sensors")
     )
 
 
