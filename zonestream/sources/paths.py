@@ -28,3 +28,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents."""
     fs, hpath = _fs_path(spark, path)
     fs.mkdirs(hpath)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a table that the calling job wrote itself in this run and needs no more."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
