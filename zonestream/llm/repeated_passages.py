@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonestream.llm.texts import prefix_hash, span_hash
+from zonestream.sources.paths import remove_own
 from zonestream.sources.tables import run_folder
 
 LENGTH = 400
@@ -110,6 +111,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     runs = spark.read.parquet(f"{folder}/runs")
     again = runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     runs.join(again, "anchor").write.parquet(f"{folder}/anchored")
+    remove_own(spark, f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/anchored")
 
     content = ["anchor", "covered", "size"]
@@ -125,9 +127,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     windows = spark.read.parquet(f"{folder}/windows")
     twice = windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
     single = windows.join(twice, "window", "left_semi")
-    return single.select("doc_id", "start", (F.col("start") + length).alias("end")).union(
+    spans = single.select("doc_id", "start", (F.col("start") + length).alias("end")).union(
         whole.select("doc_id", "start", F.col("start") + F.col("size") - 1 + length)
     )
+    spans.write.parquet(f"{folder}/spans")
+    for table in ("anchored", "contents", "windows"):
+        remove_own(spark, f"{folder}/{table}")
+    return spark.read.parquet(f"{folder}/spans")
 
 
 def _removed(docs: DataFrame, length: int, as_text: bool) -> DataFrame:
