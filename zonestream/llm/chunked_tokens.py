@@ -31,6 +31,7 @@ class ChunkedTokenizer:
         self.tokenizer.no_padding()
         self.drops_spaces = not self._ids([" \n "])[0]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # what was known before; chunks still in use move back
 
     def _ids(self, chunks: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
@@ -45,11 +46,12 @@ class ChunkedTokenizer:
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         chunks = self.chunks(text)
-        new = list(set(chunks) - self.known.keys())
+        if len(self.known) > CHUNKS_KEPT:
+            self.older, self.known = self.known, {}
+        missing = [chunk for chunk in set(chunks) if chunk not in self.known]
+        self.known.update((chunk, self.older[chunk]) for chunk in missing if chunk in self.older)
+        new = [chunk for chunk in missing if chunk not in self.older]
         if new:
-            if len(self.known) + len(new) > CHUNKS_KEPT:
-                self.known = {}
-                new = list(set(chunks))
             self.known.update(zip(new, self._ids(new), strict=True))
         return b"".join(map(self.known.__getitem__, chunks))
 

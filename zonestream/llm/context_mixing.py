@@ -3,7 +3,7 @@
 A text is predicted bit by bit. Each predictor looks at another context (the last two
 bytes, the last four, the word so far) and keeps, in a hashed table, how often a one
 followed. The predictions are combined in the logistic domain with weights chosen by how
-far into a byte the bit lies, and the weights are refined after every bit of the text
+often the word so far was seen, and the weights are refined after every bit of the text
 being scored. Bytes are written in a prefix code, so frequent ones take few bits.
 
 The tables are counted over all training texts in Spark; their size is fixed. A unigram
@@ -30,18 +30,24 @@ CODE_DOCS = 500
 FREQUENT_WORDS = 1 << 16
 _BLOCKS = 32
 _LANE_BITS = 1024
-_GATES = 4
+_SEEN = (1, 4, 16, 64, 256)
+_GATES = len(_SEEN) + 1
+#: Weights of the contexts at the start of a text, for each gate.
+START_WEIGHTS = [(0.4, 0.4, 0.4)] * _GATES
 _RATE = 0.02
+_SLICE_BYTES = 1 << 19
 _TABLE_BLOCKS = "block int, counts binary"
 _END_WORD = 0
 
 
 class PrefixCode(NamedTuple):
-    """Per byte: the length of its code word, and for each bit the tree node and the bit."""
+    """All bytes' code words end to end: where each byte's begins and its length, and for each
+    bit its value and its tree node by hash."""
 
+    start: np.ndarray
     length: np.ndarray
-    node: np.ndarray
     bit: np.ndarray
+    node: np.ndarray
 
 
 def prefix_code(counts: np.ndarray) -> PrefixCode:
@@ -54,18 +60,18 @@ def prefix_code(counts: np.ndarray) -> PrefixCode:
         parent[left], parent[right] = (inner, 0), (inner, 1)
         heapq.heappush(heap, (x + y, inner, inner))
         inner += 1
-    words = []
+    flat, length = [], []
     for byte in range(256):
         word, at = [], byte
         while at in parent:
             at, bit = parent[at]
-            word.append((at, bit))
-        words.append(word[::-1])
-    length = np.array([len(w) for w in words])
-    node, bit = np.zeros((256, length.max()), np.uint32), np.zeros((256, length.max()), np.uint8)
-    for byte, word in enumerate(words):
-        node[byte, : len(word)], bit[byte, : len(word)] = zip(*word, strict=True)
-    return PrefixCode(length, node, bit)
+            word.append((bit, at))
+        flat += word[::-1]
+        length.append(len(word))
+    bit, node = np.array(flat).T
+    length = np.array(length, np.int32)
+    hashed = node.astype(np.uint32) * np.uint32(0x9E3779B1)
+    return PrefixCode(np.cumsum(length, dtype=np.int32) - length, length, bit.astype(np.uint8), hashed)
 
 
 def code_for(docs: DataFrame, n: int = CODE_DOCS) -> PrefixCode:
@@ -83,9 +89,9 @@ def _closed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(LOWER[data], offsets[1:], 0), offsets + np.arange(len(offsets))
 
 
-def _bits(data: np.ndarray, code: PrefixCode) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every bit of every byte's code word: position of the byte, depth, bit, and the slot in
-    each context's table."""
+def _bits(data: np.ndarray, code: PrefixCode) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Number of bits of every byte; for every bit its place in the code, and its slot in each
+    context's table."""
     n = len(data)
     padded = np.concatenate([np.zeros(4, np.uint8), data]).astype(np.uint32)
     before = [padded[4 - j : 4 - j + n] for j in range(1, 5)]
@@ -96,24 +102,27 @@ def _bits(data: np.ndarray, code: PrefixCode) -> tuple[np.ndarray, np.ndarray, n
     starts[1:] = np.maximum.accumulate(np.where(gap, np.arange(1, n + 1), 0))[:-1]
     word = span_hash(prefix_hash(data), starts, np.arange(n)).astype(np.uint32)
     length = code.length[data]
-    byte = np.repeat(np.arange(n), length)
-    depth = np.arange(len(byte)) - np.repeat(np.cumsum(length) - length, length)
-    coded = data[byte]
-    node, bit = code.node[coded, depth] * np.uint32(0x9E3779B1), code.bit[coded, depth]
-    slots = np.empty((CONTEXTS, len(byte)), np.uint32)
+    ends = np.cumsum(length, dtype=np.int32)
+    place = np.arange(ends[-1] if n else 0, dtype=np.int32)
+    place += np.repeat(code.start[data] - ends + length, length)
+    node, slots = code.node[place], []
     for k, context in enumerate((two, four, word)):
         hashed = (context + np.uint32(k + 1)) * np.uint32(0x85EBCA6B)
         hashed ^= hashed >> np.uint32(15)
-        mixed = (hashed[byte] + node) * np.uint32(0xC2B2AE35)
-        slots[k] = mixed >> np.uint32(12)
-    return byte, depth, bit, slots
+        mixed = np.repeat(hashed, length)
+        mixed += node
+        mixed *= np.uint32(0xC2B2AE35)
+        mixed >>= np.uint32(12)
+        slots.append(mixed)
+    return length, place, slots
 
 
 def _counter(code: PrefixCode):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((CONTEXTS, 2 * SLOTS), np.uint32)
-        for batch in slices(batches):
-            _, _, bit, slots = _bits(_closed(batch.column("text"))[0], code)
+        for batch in slices(batches, _SLICE_BYTES):
+            _, place, slots = _bits(_closed(batch.column("text"))[0], code)
+            bit = code.bit[place]
             for k in range(CONTEXTS):
                 total[k] += np.bincount(slots[k] * np.uint32(2) + bit, minlength=2 * SLOTS).astype(np.uint32)
         if total.any():
@@ -124,60 +133,63 @@ def _counter(code: PrefixCode):
 
 
 def _to_logits(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum one block of the tables over all tasks and turn counts into log odds of a one, in sixteenths."""
+    """Sum one block of the tables over all tasks. Gives the log odds of a one, in sixteenths, then
+    for each slot the gate that its number of observations opens."""
     total = np.zeros(CONTEXTS * 2 * SLOTS // _BLOCKS, np.float64)
     for batch in batches:
         for counts in batch.column("counts"):
             total += np.frombuffer(counts.as_buffer(), np.uint32)
     zeros, ones = total[0::2] + 0.1, total[1::2] + 0.1
     logits = np.clip(np.rint(16 * np.log(ones / zeros)), -127, 127).astype(np.int8)
-    yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([logits.tobytes()], pa.binary())], ["block", "counts"])
+    gates = np.searchsorted(_SEEN, zeros + ones).astype(np.int8)
+    yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([logits.tobytes() + gates.tobytes()], pa.binary())], ["block", "counts"])
 
 
 def learn_tables(training: DataFrame, code: PrefixCode) -> np.ndarray:
-    """Log odds for each context and slot, from every text of ``training``."""
+    """For each context and slot the log odds, and the gates, from every text of ``training``."""
     parts = training.select("text").mapInArrow(_counter(code), _TABLE_BLOCKS)
     blocks = sorted(parts.groupBy("block").applyInArrow(_to_logits, _TABLE_BLOCKS).collect())
     if not blocks:
-        return np.zeros((CONTEXTS, SLOTS), np.int8)
-    return np.concatenate([np.frombuffer(b.counts, np.int8) for b in blocks]).reshape(CONTEXTS, SLOTS)
+        return np.zeros((2, CONTEXTS, SLOTS), np.int8)
+    parts = [np.frombuffer(b.counts, np.int8).reshape(2, -1) for b in blocks]
+    return np.concatenate(parts, axis=1).reshape(2, CONTEXTS, SLOTS)
 
 
 def log10_probability(texts: pa.Array, tables: np.ndarray, code: PrefixCode) -> np.ndarray:
     """log10 probability of each text with its end, weights starting afresh every ``_LANE_BITS`` bits."""
     data, offsets = _closed(texts)
-    byte, depth, bit, slots = _bits(data, code)
-    bounds = np.searchsorted(byte, offsets)
+    length, place, slots = _bits(data, code)
+    bounds = np.concatenate([[0], np.cumsum(length)])[offsets]
     sizes = np.diff(bounds)
     lanes = -(-sizes // _LANE_BITS)
     firsts = np.cumsum(lanes) - lanes
-    place = np.arange(len(byte)) + np.repeat(firsts * _LANE_BITS - bounds[:-1], sizes)
     n = int(lanes.sum())
 
-    def lay(values: np.ndarray, kind) -> np.ndarray:
-        flat = np.zeros(n * _LANE_BITS, kind)
-        flat[place] = values
+    def lay(values: np.ndarray) -> np.ndarray:
+        """One small number per bit, by step and lane; zero beyond a text's end."""
+        flat = np.zeros(n * _LANE_BITS, np.int8)
+        for at, a, b in zip((firsts * _LANE_BITS).tolist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            flat[at : at + b - a] = values[a:b]
         return np.ascontiguousarray(flat.reshape(n, _LANE_BITS).T)
 
-    sign = lay(bit.astype(np.int8) * 2 - 1, np.int8)
-    gate = lay(np.minimum(depth, _GATES - 1), np.int8)
-    inputs = [lay(tables[k][slots[k]], np.int8) for k in range(CONTEXTS)]
-    weights = np.full((CONTEXTS, n * _GATES), 0.4, np.float32)
+    sign = code.bit[place].astype(np.int8) * 2 - 1
+    inputs = [lay(tables[0, k].take(slots[k]) * sign) for k in range(CONTEXTS)]  # log odds of the bit that came, in sixteenths
+    gate = lay(tables[1, CONTEXTS - 1].take(slots[-1]))
+    weights = [np.tile(np.array(start, np.float32) / 16, n) for start in zip(*START_WEIGHTS, strict=True)]
     own = np.arange(n) * _GATES
-    right = np.ones((_LANE_BITS, n), np.float32)
+    logs = np.zeros(n)
     for t in range(_LANE_BITS):
         at = own + gate[t]
-        x = [inputs[k][t] * np.float32(1 / 16) for k in range(CONTEXTS)]
-        w = [weights[k][at] for k in range(CONTEXTS)]
-        total = x[0] * w[0]
-        for k in range(1, CONTEXTS):
-            total += x[k] * w[k]
-        p = 1 / (1 + np.exp(-np.clip(total * sign[t], -12, 12)))
-        right[t] = np.where(sign[t] == 0, 1, p)
-        step = (1 - p) * sign[t] * np.float32(_RATE)
+        x = [inputs[k][t].astype(np.float32) for k in range(CONTEXTS)]
+        w = [weights[k].take(at) for k in range(CONTEXTS)]
+        total = sum(a * b for a, b in zip(x, w, strict=True))
+        right = 1 / (1 + np.exp(-np.maximum(total, -12)))
+        logs += np.log(right)
+        step = (1 - right) * np.float32(_RATE / 256)
         for k in range(CONTEXTS):
             weights[k][at] = w[k] + step * x[k]
-    return np.add.reduceat(np.log10(right).sum(axis=0, dtype=np.float64), firsts)
+    beyond = lanes * _LANE_BITS - sizes  # each counted as an even chance
+    return (np.add.reduceat(logs, firsts) + beyond * np.log(2)) / np.log(10)
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -203,7 +215,7 @@ def word_counts(training: DataFrame) -> DataFrame:
 def _scorer(model: Broadcast):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, code, frequent, frequent_logs = model.value
-        for batch in slices(batches):
+        for batch in slices(batches, _SLICE_BYTES):
             words, first = _words(batch.column("text"))
             place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
             known = frequent[place] == words

@@ -7,7 +7,7 @@ overlap by counting bits, and only pairs within the bound have their sorted n-gr
 arrays intersected.
 
 Large groups of near copies do not form all pairs: members are first linked with one head
-per n-gram, and afterwards only sets from different groups are compared with each other.
+each, and afterwards only sets from different groups are compared with each other.
 """
 
 from __future__ import annotations
@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 
 from zonestream.llm.components import connected
 from zonestream.llm.texts import LOWER, WHITESPACE, joined_bytes, mix, prefix_hash, slices, span_hash, word_counts_by_text, word_spans
+from zonestream.sources.paths import remove_own
 from zonestream.sources.tables import run_folder
 
 PERCENT = 80
 WIDTH = 5
 _BITMAP_LONGS = 8
+_WANTED_BITS = 1 << 24
+_NO_BITS = bytes(4096)
 _COUNTERS, _BLOCKS = 1 << 20, 16
 _BITS = [f"bits{i}" for i in range(_BITMAP_LONGS)]
 _PROFILE = "doc_id long, n_shingles long, set_id long, " + ", ".join(f"{b} long" for b in _BITS) + ", block int, counts binary"
@@ -106,7 +109,7 @@ def _poster(width: int, percent: int, frequency):
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, seen = frequency.value.astype(np.uint64), set()
         for batch in slices(batches):
-            keys, ids, sizes = [], [], []
+            keys, ids, sizes, places = [], [], [], []
             for grams in shingle_sets(batch.column("text"), width):
                 if not len(grams) or (set_id := _set_id(grams)) in seen:
                     continue
@@ -116,8 +119,9 @@ def _poster(width: int, percent: int, frequency):
                 keys.append(rare.view(np.int64))
                 ids.append(np.full(len(rare), set_id))
                 sizes.append(np.full(len(rare), len(grams), np.int32))
+                places.append(np.arange(len(rare), dtype=np.int32))
             if keys:
-                yield pa.record_batch([pa.array(np.concatenate(x)) for x in (keys, ids, sizes)], ["gram", "set_id", "n"])
+                yield pa.record_batch([pa.array(np.concatenate(x)) for x in (keys, ids, sizes, places)], ["gram", "set_id", "n", "place"])
 
     return post
 
@@ -130,21 +134,46 @@ def _overlap_possible(percent: int) -> Column:
     return (100 * F.least(nx, ny) >= percent * F.greatest(nx, ny)) & ((100 + percent) * most >= 2 * percent * (nx + ny))
 
 
-def _arrays(width: int):
+def _first_common_possible(percent: int) -> Column:
+    """Whether this may be the rarest n-gram that ``x`` and ``y`` share: enough others must follow it in both."""
+    least = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent) - 1e-9)
+    return (F.col("x.place") <= F.col("x.n") - least) & (F.col("y.place") <= F.col("y.n") - least)
+
+
+def _arrays(width: int, wanted: dict[int, bytes]):
+    """The n-grams of those documents whose id may be in ``wanted``, bitmaps by bucket."""
+
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            grams = [s.tobytes() for s in shingle_sets(batch.column("text"), width)]
-            yield pa.record_batch([batch.column("set_id"), pa.array(grams, pa.binary())], ["set_id", "grams"])
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            places = mix(ids.view(np.uint64)) % np.uint64(_WANTED_BITS)
+            keep = [wanted.get(int(p) >> 15, _NO_BITS)[(int(p) & 32767) >> 3] >> (int(p) & 7) & 1 for p in places]
+            batch = batch.filter(pa.array(keep, pa.int8()).cast(pa.bool_()))
+            if batch.num_rows:
+                sets = shingle_sets(batch.column("text"), width)
+                columns = [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([_short(s) for s in sets], pa.binary())]
+                yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "set_id", "grams"])
 
     return arrays
 
 
+def _short(grams: np.ndarray) -> bytes:
+    """The lower 48 bits of each hash: enough to tell the n-grams of two texts apart."""
+    return grams.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _long(data: pa.Buffer) -> np.ndarray:
+    grams = np.zeros((len(data) // 6, 8), np.uint8)
+    grams[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return grams.view(np.uint64).ravel()
+
+
 def _intersect(percent: int):
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
+                x, y = _long(left.as_buffer()), _long(right.as_buffer())
                 both = len(x) + len(y) - len(np.union1d(x, y))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -152,15 +181,31 @@ def _intersect(percent: int):
     return intersect
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` that sizes and bit counts do not rule out."""
+    x, y = sets.alias("x"), sets.alias("y")
+    joined = pairs.join(x, F.col("a") == F.col("x.set_id")).join(y, F.col("b") == F.col("y.set_id"))
+    return joined.filter(_overlap_possible(percent)).select("a", "b")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sets are similar enough, by exact intersection."""
-    possible = pairs.join(sets.alias("x"), F.col("a") == F.col("x.set_id")).join(sets.alias("y"), F.col("b") == F.col("y.set_id"))
-    possible = possible.filter(_overlap_possible(percent)).select("a", "b").checkpoint()
-    wanted = possible.select(F.col("a").alias("set_id")).union(possible.select("b")).distinct()
-    texts = docs.select("doc_id", "text").join(sets.join(wanted, "set_id").select("doc_id", "set_id"), "doc_id")
-    grams = texts.select("set_id", "text").mapInArrow(_arrays(width), "set_id long, grams binary")
-    left, right = grams.toDF("a", "left"), grams.toDF("b", "right")
-    return possible.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_intersect(percent), "a long, b long")
+    """Those of the stored pairs ``a, b`` whose sets are similar enough, by exact intersection.
+
+    A bitmap of the documents concerned, of fixed size, spares the others' texts the shuffle.
+    """
+    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct().join(sets, "set_id").select("doc_id")
+    bits = wanted.mapInArrow(_places, "place long").selectExpr("place div 32768 bucket", "place % 32768 place")
+    maps = {r.bucket: bytes(r.bits) for r in bits.groupBy("bucket").agg(F.bitmap_construct_agg("place").alias("bits")).collect()}
+    grams = docs.select("doc_id", "text").mapInArrow(_arrays(width, maps), "doc_id long, set_id long, grams binary")
+    grams = grams.join(wanted, "doc_id", "left_semi")
+    left, right = grams.select(F.col("set_id").alias("a"), F.col("grams").alias("left")), grams.select(F.col("set_id").alias("b"), F.col("grams").alias("right"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_intersect(percent), "a long, b long")
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        yield pa.record_batch([pa.array((mix(ids.view(np.uint64)) % np.uint64(_WANTED_BITS)).view(np.int64))], ["place"])
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -185,26 +230,28 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     same.write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    posted = docs.select("doc_id", "text").mapInArrow(_poster(width, percent, frequency), "gram long, set_id long, n int")
+    posted = docs.select("doc_id", "text").mapInArrow(_poster(width, percent, frequency), "gram long, set_id long, n int, place int")
     posted.write.parquet(f"{folder}/posted")
     posted = spark.read.parquet(f"{folder}/posted")
     heads = posted.groupBy("gram").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last")).filter("head <> last")
     posted.join(heads.drop("last"), "gram").write.parquet(f"{folder}/shared")
+    remove_own(spark, f"{folder}/posted")
     shared = spark.read.parquet(f"{folder}/shared")
 
     to_heads = shared.filter("set_id <> head").select(F.col("set_id").alias("a"), F.col("head").alias("b")).distinct()
+    to_heads = _possible(to_heads, sets, percent).groupBy("a").agg(F.min("b").alias("b")).checkpoint()
     links = _similar(to_heads, sets, docs, width, percent).checkpoint()
     groups = connected(links)
-    members = shared.join(groups, shared["set_id"] == groups["node"], "left")
-    members = members.select("gram", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
+    members = shared.join(groups, shared["set_id"] == groups["node"], "left").withColumn("root", F.coalesce("root", "set_id"))
     mixed = members.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
-    tiled = members.join(mixed.select("gram"), "gram").join(sets.drop("doc_id"), "set_id")
-    tiled = tiled.withColumn("band", F.floor(F.log("n") / -math.log(percent / 100)).cast("int")).checkpoint()
-    guests = tiled.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
-    on_tile = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.band") == F.col("y.band")) & (F.col("x.root") != F.col("y.root"))
-    across = guests.alias("x").join(tiled.alias("y"), on_tile & _overlap_possible(percent))
+    tiled = members.select("gram", "set_id", "n", "place", "root").join(mixed.select("gram"), "gram").join(sets.drop("doc_id"), "set_id")
+    tiled = tiled.withColumn("own", F.floor(F.log("n") / -math.log(percent / 100)).cast("int")).checkpoint()
+    guests = tiled.withColumn("band", F.explode(F.array("own", F.col("own") + 1)))
+    on_tile = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.band") == F.col("y.own")) & (F.col("x.root") != F.col("y.root"))
+    in_order = (F.col("x.own") < F.col("y.own")) | (F.col("x.set_id") < F.col("y.set_id"))
+    across = guests.alias("x").join(tiled.alias("y"), on_tile & in_order & _first_common_possible(percent) & _overlap_possible(percent))
     across = across.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
-    links = links.union(_similar(across, sets, docs, width, percent))
+    links = links.union(_similar(across.checkpoint(), sets, docs, width, percent))
 
     groups = connected(links).join(sets.select(F.col("set_id").alias("node"), "doc_id"), "node")
     smallest = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(20240601).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -38,21 +38,21 @@ def mix(values: np.ndarray) -> np.ndarray:
 def _power_table(base: np.uint64, length: int) -> np.ndarray:
     table = _powers.get(int(base))
     if table is None or len(table) < length:
-        steps = np.full(max(length, 2 * SLICE_BYTES), base, dtype=np.uint64)
+        steps = np.full(max(length, SLICE_BYTES + (SLICE_BYTES >> 2)), base, dtype=np.uint64)
         steps[0] = 1
         table = _powers[int(base)] = np.multiply.accumulate(steps)
     return table
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of the batches in pieces of about ``SLICE_BYTES`` of text, whole rows each."""
+def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in pieces of about ``size`` bytes of text, whole rows each."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
 
