@@ -129,22 +129,21 @@ def test_complete_snapshot_equals_batch_however_split(spark, scratch, data_root)
     assert raw.count() + quarantined == total
 
 
-@pytest.mark.parametrize("horizon", [None, "1 hour"])
-def test_redelivered_records_are_emitted_once(spark, scratch, horizon):
+def test_redelivered_records_are_emitted_once_and_late_new_ones_kept(spark, scratch):
     landing = f"{scratch}/in"
     first = land_batches(spark, landing, [[("12:00:00", 1.0), ("12:00:01", 2.0), ("12:00:02", 3.0)]])
-    # The second file repeats offset 1 with the same content, then brings offset 3.
+    # The second file repeats offset 1 with the same content, then brings offset 3 and one that is hours late.
     recs = [(b"sensor1", b"sensor1,2.0,50", "temperature_humidity", 0, 1, at("2023-07-05 12:00:01"), 0),
-            (b"sensor1", b"sensor1,4.0,50", "temperature_humidity", 0, first, at("2023-07-05 12:00:03"), 0)]
+            (b"sensor1", b"sensor1,4.0,50", "temperature_humidity", 0, first, at("2023-07-05 12:00:03"), 0),
+            (b"sensor1", b"sensor1,5.0,50", "temperature_humidity", 0, first + 1, at("2023-07-05 02:00:00"), 0)]
     spark.createDataFrame(recs, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/second")
     part = [f for f in os.listdir(f"{scratch}/second") if f.endswith(".parquet")][0]
     shutil.move(f"{scratch}/second/{part}", f"{landing}/later.parquet")
     os.utime(f"{landing}/later.parquet", (1_800_000_000, 1_800_000_000))
-    handles = jobs.dedupe_job(stream_records(spark, landing, max_files_per_trigger=1), f"{scratch}/out", "records",
-                              horizon=horizon)
+    handles = jobs.dedupe_job(stream_records(spark, landing, max_files_per_trigger=1), f"{scratch}/out", "records")
     await_all(handles.queries)
     offsets = sorted(r["offset"] for r in spark.read.parquet(handles.tables["table"]).collect())
-    assert offsets == [0, 1, 2, 3]
+    assert offsets == [0, 1, 2, 3, 4]
 
 
 @pytest.mark.parametrize("sink", ["console", "memory"])

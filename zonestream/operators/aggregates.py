@@ -70,15 +70,6 @@ def zone_averages(
     return window_means(zoned, measures, duration, (ZONE_ID,), lateness=lateness, counts=counts)
 
 
-def window_counts(readings: DataFrame, duration: str, keys: Sequence[str], value: str | None = None) -> DataFrame:
-    """Rows per tumbling window and key, with the mean of ``value`` as ``mean_value``."""
-    aggs = [F.count(F.lit(1)).alias("readings")]
-    if value is not None:
-        aggs.append(F.avg(value).alias("mean_value"))
-    grouped = readings.groupBy(F.window(TIMESTAMP, duration).alias("window"), *keys).agg(*aggs)
-    return grouped.select(*keys, *flat_window("window"), *[c for c in ("readings", "mean_value") if c in grouped.columns])
-
-
 def window_quantiles(
     readings: DataFrame,
     measure: str,

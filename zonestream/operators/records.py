@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonestream.kinds import RECORD_COLUMNS, RECORD_ID
-from zonestream.operators.joins import join_small
+from zonestream.sources.tables import shared_folder
 
 
 def dedupe(records: DataFrame) -> DataFrame:
@@ -30,13 +30,13 @@ def new_records(target: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Records of ``arrivals`` whose id ``target`` lacks, once each.
 
     Only the target's offsets that can collide are compared: per topic partition,
-    those from the smallest arriving offset on. The bounds table has one row per
-    partition and is broadcast after its size is checked.
+    those from the smallest arriving offset on.
     """
     arrivals = dedupe(arrivals)
     bounds = arrivals.groupBy("topic", "partition").agg(F.min("offset").alias("_from"))
+    shared_folder(arrivals.sparkSession)
     bounds = bounds.checkpoint()
-    candidates = join_small(target.select(*RECORD_ID), bounds, ["topic", "partition"], "inner")
+    candidates = target.select(*RECORD_ID).join(bounds, ["topic", "partition"])
     candidates = candidates.filter(F.col("offset") >= F.col("_from")).select(*RECORD_ID)
     return arrivals.join(candidates, RECORD_ID, "left_anti")
 

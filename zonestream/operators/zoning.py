@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from zonestream.functions.zones import zone_of
 from zonestream.kinds import DEFAULT_ZONES, SENSOR_ID, UNKNOWN_ZONE, ZONE_ID, SensorKind, kind_of
-from zonestream.operators.joins import BROADCAST_ROW_LIMIT, join_small
 
 
 class RegistryConflict(ValueError):
@@ -55,11 +54,11 @@ class CheckedRegistry:
     zones: DataFrame
     sensors: int
 
-    def join_to(self, readings: DataFrame, default: str = UNKNOWN_ZONE, row_limit: int = BROADCAST_ROW_LIMIT):
+    def join_to(self, readings: DataFrame, default: str = UNKNOWN_ZONE):
         """Readings plus the registry zone of their sensor; ``default`` when the
         sensor is unregistered or its zone is null."""
         zones = self.zones.withColumnRenamed(ZONE_ID, "_registry_zone")
-        joined = join_small(readings, zones, SENSOR_ID, "left", small_rows=self.sensors, row_limit=row_limit)
+        joined = readings.join(zones, SENSOR_ID, "left")
         return joined.withColumn(ZONE_ID, F.coalesce(F.col("_registry_zone"), F.lit(default))).drop("_registry_zone")
 
 
@@ -67,7 +66,7 @@ def check_registry(registry: DataFrame) -> CheckedRegistry:
     """Refuse a registry that gives a sensor two zones; drop repeated rows.
 
     One aggregation over the registry yields both the conflict count and the number
-    of sensors, which then decides whether the registry is broadcast.
+    of sensors. How readings are joined to it is left to Spark, which knows its size.
     """
     per_sensor = registry.groupBy(SENSOR_ID).agg(
         (F.count_distinct(ZONE_ID) + F.max(F.when(F.col(ZONE_ID).isNull(), 1).otherwise(0))).alias("zones")
@@ -86,10 +85,10 @@ def check_registry(registry: DataFrame) -> CheckedRegistry:
 
 
 def with_registry_zone(
-    readings: DataFrame, registry: DataFrame, default: str = UNKNOWN_ZONE, row_limit: int = BROADCAST_ROW_LIMIT
+    readings: DataFrame, registry: DataFrame, default: str = UNKNOWN_ZONE
 ) -> DataFrame:
     """Readings plus ``zoneId`` from the registry, matched on the exact sensor id."""
-    return check_registry(registry).join_to(readings, default, row_limit)
+    return check_registry(registry).join_to(readings, default)
 
 
 def nest(zoned: DataFrame, kind: SensorKind | str) -> DataFrame:

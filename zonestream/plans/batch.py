@@ -31,7 +31,7 @@ from zonestream.operators.merge import upsert
 from zonestream.operators.aggregates import is_finite, window_means, window_quantiles, zone_averages
 from zonestream.operators.ordering import late_records, reading_gaps, reading_sessions
 from zonestream.sources import sinks
-from zonestream.sources.tables import MESSAGES, RAW, REDELIVERED, ZONES, read_table, run_folder, table_path
+from zonestream.sources.tables import MESSAGES, RAW, REDELIVERED, ZONES, read_table, run_folder, shared_folder, table_path
 from zonestream.sources.topics import read_records
 
 TH = TEMPERATURE_HUMIDITY
@@ -430,6 +430,7 @@ def top_sensors_by_topic(spark: SparkSession, folder: str, k: int = 10) -> DataF
 
 def silent_sensors(spark: SparkSession, folder: str, silence_hours: float = 24.0) -> DataFrame:
     """Registered sensors with a zone but no ok reading in the feed's last hours."""
+    shared_folder(spark)
     # One row per sensor, staged once: the feed's latest time is the latest of the
     # per-sensor times, so the feed is read a single time.
     last = all_readings(spark, folder).groupBy(SENSOR_ID).agg(F.max(TIMESTAMP).alias("last_seen")).checkpoint()

@@ -64,7 +64,6 @@ def monitor(
     trigger: dict | None = None,
     snapshot: bool = True,
     dedupe: bool = False,
-    dedupe_horizon: str | None = None,
     snapshot_sink: str = "table",
 ) -> JobHandles:
     """The monitoring job for one topic.
@@ -74,8 +73,7 @@ def monitor(
     and, with ``on_invalid="quarantine"``, invalid records with their verdicts. With
     ``on_invalid="fail"`` the first invalid record fails the job instead. The
     declared lateness has no effect in complete mode: no late row is dropped.
-    ``dedupe`` keeps state on record ids so a redelivered record counts once;
-    ``dedupe_horizon`` bounds that state (see :func:`unique_records`).
+    ``dedupe`` keeps state on record ids so a redelivered record counts once.
     ``snapshot_sink`` sends the snapshot to a table (``"table"``, replaced after
     every batch and checkpointed), to the console (``"console"``) or to Spark's
     in-memory table named after the snapshot (``"memory"``).
@@ -86,7 +84,7 @@ def monitor(
     if on_invalid not in ("quarantine", "fail"):
         raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
     if dedupe:
-        records = unique_records(records, dedupe_horizon)
+        records = unique_records(records)
     judged = messages.with_verdict(records, (kind,), by_topic=False)
     if on_invalid == "fail":
         ok = messages.fail_on_invalid(judged)
@@ -192,30 +190,19 @@ def watermarked_job(
     return JobHandles([query], {"table": path})
 
 
-def unique_records(records: DataFrame, horizon: str | None = None) -> DataFrame:
+def unique_records(records: DataFrame) -> DataFrame:
     """Each record the first time its id is seen.
 
-    Without ``horizon`` the seen ids are kept with no expiry, keyed and spread
-    over the shuffle partitions, which is exact for any redelivery. With a
-    horizon such as ``"24 hours"`` an id is forgotten once the event-time
-    watermark has passed its record's time by that much, which bounds the state
-    for feeds whose redeliveries never reach further back.
+    The seen ids are kept with no expiry, keyed and spread over the shuffle
+    partitions. So a redelivery of any age is recognised, and a new record is kept
+    however late it arrives.
     """
-    if horizon is None:
-        return records.dropDuplicates(RECORD_ID)
-    return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(RECORD_ID)
+    return records.dropDuplicates(RECORD_ID)
 
 
-def dedupe_job(
-    records: DataFrame,
-    base: str,
-    name: str,
-    table_format: str = "parquet",
-    trigger: dict | None = None,
-    horizon: str | None = None,
-):
+def dedupe_job(records: DataFrame, base: str, name: str, table_format: str = "parquet", trigger: dict | None = None):
     """Emit each record the first time its id is seen, across restarts."""
-    return append_job(unique_records(records, horizon), base, name, table_format, trigger)
+    return append_job(unique_records(records), base, name, table_format, trigger)
 
 
 def late_rows_job(
@@ -230,9 +217,9 @@ def late_rows_job(
     """Divert rows that arrive behind the watermark into their own table.
 
     Spark drops such rows inside a watermarked aggregate without exposing them, so
-    this query applies the rule itself: the watermark in force for a micro-batch is
-    the greatest event time of all earlier micro-batches minus the lateness, and a
-    row whose window ends at or before it is diverted with that watermark. The
+    this query applies the rule itself. The aggregate judges a micro-batch by the
+    watermark of the batch before it: the greatest event time up to two batches ago
+    minus the lateness. A row whose window ends at or before that is diverted. The
     running greatest event time is carried from batch to batch in a one-row file
     per batch (``<name>_event_time/batch_id=<n>``), so each batch reads a single
     earlier file and a replayed batch gives the same answer.
@@ -265,7 +252,10 @@ def late_rows_job(
             )
             if high is None:
                 return
-            watermark = F.timestamp_micros(F.lit(high - lateness_us))
+            dropping = high_before(session, batch_id - 1)
+            if dropping is None:
+                return
+            watermark = F.timestamp_micros(F.lit(dropping - lateness_us))
             windowed = batch.withColumn("_w", F.window("timestamp", window))
             late = windowed.filter(F.col("_w.end") <= watermark).select(
                 *batch.columns,
