@@ -45,11 +45,16 @@ def test_registry_join_keeps_rows_and_ignores_repeats(spark):
     assert got == [("sensor1", "zona1"), ("sensor1", "zona1"), ("sensor2", "unknown"), ("sensor3", "unknown"), ("x", "unknown")]
 
 
-@pytest.mark.parametrize("limit", [0, 1000])
+@pytest.mark.parametrize("limit", ["-1", "10m"])
 def test_registry_join_is_the_same_broadcast_or_shuffled(spark, limit):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     registry = spark.createDataFrame([("sensor1", "a"), ("sensor2", "b")], ZONES_SCHEMA)
-    zoned = zoning.check_registry(registry).join_to(readings(spark, ["sensor1", "sensor2", "sensor5"]), row_limit=limit)
-    assert sorted(r["zoneId"] for r in zoned.collect()) == ["a", "b", "unknown"]
+    zoned = zoning.check_registry(registry).join_to(readings(spark, ["sensor1", "sensor2", "sensor5"]))
+    try:
+        assert sorted(r["zoneId"] for r in zoned.collect()) == ["a", "b", "unknown"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_registry_with_two_zones_for_a_sensor_is_refused(spark):
