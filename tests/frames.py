@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("sensor_messages", "redelivered_messages", "sensor_zones", "raw_temperature_humidity_zone")
+TABLES = ("sensor_messages", "redelivered_messages", "sensor_zones", "raw_temperature_humidity_zone", "ingest_batches")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

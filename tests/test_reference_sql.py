@@ -7,10 +7,10 @@ import os
 import pytest
 
 from tests.frames import assert_same_rows, duck, duck_rows, spark_rows
-from zonestream.plans import batch
+from zonestream.plans import batch, reports
 from zonestream.plans.reference_sql import names, reference_sql
 
-BATCH_JOBS = [n for n in names() if hasattr(batch, n)]
+BATCH_JOBS = {n: getattr(batch, n, None) or getattr(reports, n, None) for n in names()}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -21,8 +21,8 @@ def folder(request, data_root):
     return path
 
 
-@pytest.mark.parametrize("job", BATCH_JOBS)
+@pytest.mark.parametrize("job", [n for n, run in BATCH_JOBS.items() if run])
 def test_job_matches_reference_sql(spark, folder, job):
     expected = duck_rows(duck(folder), reference_sql(job))
-    got = spark_rows(getattr(batch, job)(spark, folder))
+    got = spark_rows(BATCH_JOBS[job](spark, folder))
     assert_same_rows(got, expected)

@@ -172,6 +172,17 @@ def encode(readings: DataFrame, kind: SensorKind | str) -> DataFrame:
     return readings.select(_encoded_payload(kind).alias("value"), F.col(TIMESTAMP))
 
 
+def to_records_by_topic(readings: DataFrame, kinds: tuple[SensorKind, ...] = KINDS) -> DataFrame:
+    """Keyed records of readings of several kinds, each in the layout of its ``topic``,
+    as :func:`ingest_all` gives them. The key is the sensor id."""
+    payload = F.lit(None).cast("string")
+    for kind in kinds:
+        payload = F.when(F.col("topic") == kind.topic, _encoded_payload(kind)).otherwise(payload)
+    return readings.select(
+        encoding.utf8(F.col(SENSOR_ID)).alias("key"), encoding.utf8(payload).alias("value"), "topic", F.col(TIMESTAMP)
+    )
+
+
 def to_records(readings: DataFrame, kind: SensorKind | str, key: str | None = SENSOR_ID) -> DataFrame:
     """Keyed topic records (``key``, ``value``, ``topic``, ``timestamp``) of readings.
 

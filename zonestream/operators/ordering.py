@@ -54,11 +54,11 @@ def late_records(records: DataFrame, lateness_seconds: float = 60.0, block_offse
     same topic partition by more than ``lateness_seconds``.
 
     Copies of a record share its offset and time, so the running maximum is taken
-    over one row per record; the copies are joined back afterwards. ``lag_ms`` is
-    that maximum minus the record's time.
+    over one row per record with its number of copies, and late rows are repeated at
+    the end. ``lag_ms`` is that maximum minus the record's time.
     """
     ids = ["topic", "partition", "offset"]
-    distinct = records.groupBy(*ids).agg(F.max("timestamp").alias("timestamp"))
+    distinct = records.groupBy(*ids).agg(F.max("timestamp").alias("timestamp"), F.count(F.lit(1)).cast("int").alias("_copies"))
     prior = running_max(
         distinct,
         ["topic", "partition"],
@@ -70,10 +70,8 @@ def late_records(records: DataFrame, lateness_seconds: float = 60.0, block_offse
     )
     lateness_us = int(round(lateness_seconds * MICROS_PER_SECOND))
     lag_us = F.unix_micros(F.col("_prior_max")) - F.unix_micros(F.col("timestamp"))
-    late = prior.filter(lag_us > F.lit(lateness_us)).select(
-        *ids, "timestamp", F.floor(lag_us / F.lit(1000)).cast("bigint").alias("lag_ms")
-    )
-    return records.select(*ids).join(late, ids, "inner").select(*ids, "timestamp", "lag_ms")
+    late = prior.filter(lag_us > F.lit(lateness_us)).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return late.select(*ids, "timestamp", F.floor(lag_us / F.lit(1000)).cast("bigint").alias("lag_ms"))
 
 
 def reading_sessions(readings: DataFrame, key: str, ts: str, gap_seconds: float) -> DataFrame:

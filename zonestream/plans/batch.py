@@ -9,6 +9,8 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ from zonestream.operators import messages, records, zoning
 from zonestream.operators.merge import upsert
 from zonestream.operators.aggregates import is_finite, window_means, window_quantiles, zone_averages
 from zonestream.operators.ordering import late_records, reading_gaps, reading_sessions
-from zonestream.sources import sinks
+from zonestream.sources import paths, sinks
 from zonestream.sources.tables import MESSAGES, RAW, REDELIVERED, ZONES, read_table, run_folder, shared_folder, table_path
 from zonestream.sources.topics import read_records
 
@@ -166,16 +168,19 @@ def unknown_sensor_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def rezone_raw_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw table with zones re-read from the registry, previous zone kept.
+def rezone_table(spark: SparkSession, table: str, zones: zoning.CheckedRegistry) -> DataFrame:
+    """Replace the raw table at ``table`` by its rows zoned anew, previous zone kept beside.
 
-    The rezoned rows are written as a new table version: overwriting the table
-    being read is not safe in Spark, so the caller swaps to the new path.
+    The new rows are written next to the table and put in its place when complete; the
+    old version stays beside it under a name ending in ``_before_`` and a run id. A job
+    that fails before the swap leaves the table as it was.
     """
-    raw = raw_history(spark, folder).withColumnRenamed(ZONE_ID, "previous_zoneId")
-    rezoned = registry(spark, folder).join_to(raw)
-    rezoned = rezoned.select(SENSOR_ID, *TH_MEASURES, TIMESTAMP, ZONE_ID, "previous_zoneId")
-    return _written(spark, rezoned, "rezone", RAW)
+    raw = spark.read.parquet(table).select(SENSOR_ID, *TH_MEASURES, TIMESTAMP, F.col(ZONE_ID).alias("previous_zoneId"))
+    rezoned = zones.join_to(raw).select(SENSOR_ID, *TH_MEASURES, TIMESTAMP, ZONE_ID, "previous_zoneId")
+    staged = f"{table.rstrip('/')}_rezoned_{uuid.uuid4().hex[:12]}"
+    sinks.write_table(rezoned, staged)
+    paths.put_in_place(spark, staged, table)
+    return spark.read.parquet(table)
 
 
 def sensor_zone_moves(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,10 +215,13 @@ def zone_active_sensors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_distinct_sensors_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Like :func:`zone_active_sensors` with a HyperLogLog++ estimate of the sensors;
-    its sketch is fixed-size per group, so it merges cheaply at any volume."""
-    return _sensor_days(spark, folder).groupBy(ZONE_ID, "day").agg(
-        F.sum("_readings").alias("readings"), F.approx_count_distinct(SENSOR_ID, rsd).alias("approx_sensors")
+    """Like :func:`zone_active_sensors` with a HyperLogLog++ estimate of the sensors.
+
+    Readings go straight into one sketch of fixed size per zone and day, so only the
+    sketches are shuffled, not a row per sensor and day."""
+    readings = all_readings(spark, folder).select(SENSOR_ID, utc_day(TIMESTAMP).alias("day"))
+    return registry(spark, folder).join_to(readings).groupBy(ZONE_ID, "day").agg(
+        F.count(F.lit(1)).alias("readings"), F.approx_count_distinct(SENSOR_ID, rsd).alias("approx_sensors")
     )
 
 
@@ -263,10 +271,7 @@ def publish_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Valid readings of all three topics re-published as keyed records."""
-    published = None
-    for kind in KINDS:
-        part = messages.to_records(kind_readings(spark, folder, kind), kind)
-        published = part if published is None else published.unionByName(part)
+    published = messages.to_records_by_topic(all_readings(spark, folder))
     out = sinks.table_location(run_folder(spark, "topic_publish"), "records")
     sinks.publish(published, out)
     return spark.read.parquet(out).select("key", "value", "topic", TIMESTAMP)

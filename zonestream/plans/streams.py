@@ -47,10 +47,13 @@ def topic_source(spark: SparkSession, folder: str, topic: str = TH.topic) -> Dat
     return _finish(spark, handles, "table").select(*RECORD_COLUMNS)
 
 
-def _monitor(spark: SparkSession, folder: str, kind, on_invalid: str, job: str, **options) -> jobs.JobHandles:
+def _monitor(
+    spark: SparkSession, folder: str, kind, on_invalid: str, job: str, max_files: int | None = None, **options
+) -> jobs.JobHandles:
     kind = kind_of(kind)
     base = run_folder(spark, job)
-    handles = jobs.monitor(topic_stream(spark, folder, kind.topic), kind, base, on_invalid=on_invalid, **options)
+    records = topic_stream(spark, folder, kind.topic, max_files)
+    handles = jobs.monitor(records, kind, base, on_invalid=on_invalid, **options)
     await_all(handles.queries)
     return handles
 
@@ -65,10 +68,11 @@ def monitor_temperature_humidity(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(handles.tables["snapshot"])
 
 
-def monitor_temperature_humidity_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def monitor_temperature_humidity_quarantine(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The monitoring job at scale: invalid records quarantined, the rest zoned,
-    appended and averaged; returns the final 1-minute zone-mean snapshot."""
-    handles = _monitor(spark, folder, TH, "quarantine", "monitor_th")
+    appended and averaged; returns the final 1-minute zone-mean snapshot.
+    ``max_files`` bounds a micro-batch, for a long backlog."""
+    handles = _monitor(spark, folder, TH, "quarantine", "monitor_th", max_files)
     return spark.read.parquet(handles.tables["snapshot"])
 
 
@@ -294,17 +298,22 @@ def stream_raw_table_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resumable_monitor(
-    spark: SparkSession, landing: str, base: str, kind=TH, snapshot: bool = False
+    spark: SparkSession, landing: str, base: str, kind=TH, snapshot: bool = False, max_files: int | None = None
 ) -> jobs.JobHandles:
     """One run of restartable ingestion over the record files in ``landing``.
 
     Records already seen in this or an earlier run with the same ``base`` are
     skipped by record id, so a redelivery after a restart appends nothing twice;
-    invalid records are quarantined. Returns once every file present is processed.
+    invalid records are quarantined. One query keeps the ids seen and stores each new
+    record; all outputs stream from that store. ``max_files`` bounds a micro-batch.
+    Returns once every file present is processed.
     """
     kind = kind_of(kind)
-    records = stream_records(spark, landing, kind.topic)
-    handles = jobs.monitor(records, kind, base, snapshot=snapshot, dedupe=True)
+    records = stream_records(spark, landing, kind.topic, max_files_per_trigger=max_files)
+    unique = jobs.dedupe_job(records, base, f"records_{kind.name}")
+    await_all(unique.queries)
+    records = stream_records(spark, unique.tables["table"], kind.topic, max_files_per_trigger=max_files)
+    handles = jobs.monitor(records, kind, base, snapshot=snapshot)
     await_all(handles.queries)
     return handles
 
@@ -315,3 +324,10 @@ def dedupe_records_run(spark: SparkSession, landing: str, base: str, name: str =
     handles = jobs.dedupe_job(stream_records(spark, landing), base, name)
     await_all(handles.queries)
     return handles
+
+
+def publish_run(spark: SparkSession, landing: str, base: str, max_files: int | None = None) -> jobs.JobHandles:
+    """Publish the readings of all record files in ``landing`` that no earlier run with the same ``base`` has read."""
+    handles = jobs.publish_job(stream_records(spark, landing, max_files_per_trigger=max_files), base)
+    await_all(handles.queries)
+    return handles

@@ -3,6 +3,8 @@ HDFS and object stores alike."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -34,3 +36,17 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a table that the calling job wrote itself in this run and needs no more."""
     fs, hpath = _fs_path(spark, path)
     fs.delete(hpath, True)
+
+
+def put_in_place(spark: SparkSession, staged: str, target: str) -> str:
+    """Move the table at ``staged`` to ``target``; returns where the table that was there now lies."""
+    fs, new = _fs_path(spark, staged)
+    _, place = _fs_path(spark, target)
+    kept = f"{target.rstrip('/')}_before_{uuid.uuid4().hex[:12]}"
+    _, old = _fs_path(spark, kept)
+    if not fs.rename(place, old):
+        raise OSError(f"cannot move {target} aside")
+    if not fs.rename(new, place):
+        fs.rename(old, place)
+        raise OSError(f"cannot move {staged} to {target}")
+    return kept

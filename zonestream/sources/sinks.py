@@ -137,6 +137,26 @@ def publish(
     records.write.format(sink_format).mode(mode).partitionBy("topic").save(path)
 
 
+def publish_stream(
+    records: DataFrame,
+    base: str,
+    name: str,
+    sink_format: str = "parquet",
+    options: dict[str, str] | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Publish a stream of keyed records under the checkpoint ``base + name + _chk``.
+
+    A folder partitioned by topic gets every record once, across restarts. Kafka may get
+    the records of an interrupted micro-batch again.
+    """
+    if sink_format != "kafka":
+        return append_stream(records, base, name, sink_format, trigger, name, partition_by=["topic"])
+    writer = records.select("topic", "key", "value").writeStream.format("kafka").options(**(options or {}))
+    writer = named(writer.option("checkpointLocation", checkpoint_location(base, name)), name)
+    return with_trigger(writer, trigger).start()
+
+
 def write_table(df: DataFrame, path: str, table_format: str = "parquet", mode: str = "overwrite") -> None:
     """Batch write of a table, replacing it by default."""
     df.write.format(table_format).mode(mode).save(path)

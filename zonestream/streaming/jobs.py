@@ -63,7 +63,6 @@ def monitor(
     table_format: str = "parquet",
     trigger: dict | None = None,
     snapshot: bool = True,
-    dedupe: bool = False,
     snapshot_sink: str = "table",
 ) -> JobHandles:
     """The monitoring job for one topic.
@@ -73,7 +72,6 @@ def monitor(
     and, with ``on_invalid="quarantine"``, invalid records with their verdicts. With
     ``on_invalid="fail"`` the first invalid record fails the job instead. The
     declared lateness has no effect in complete mode: no late row is dropped.
-    ``dedupe`` keeps state on record ids so a redelivered record counts once.
     ``snapshot_sink`` sends the snapshot to a table (``"table"``, replaced after
     every batch and checkpointed), to the console (``"console"``) or to Spark's
     in-memory table named after the snapshot (``"memory"``).
@@ -83,8 +81,6 @@ def monitor(
     kind = kind_of(kind)
     if on_invalid not in ("quarantine", "fail"):
         raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
-    if dedupe:
-        records = unique_records(records)
     judged = messages.with_verdict(records, (kind,), by_topic=False)
     if on_invalid == "fail":
         ok = messages.fail_on_invalid(judged)
@@ -205,6 +201,16 @@ def dedupe_job(records: DataFrame, base: str, name: str, table_format: str = "pa
     return append_job(unique_records(records), base, name, table_format, trigger)
 
 
+def publish_job(records: DataFrame, base: str, name: str = "published", trigger: dict | None = None, **sink) -> JobHandles:
+    """Publish the ok readings of every topic as keyed records while they stream in.
+
+    ``sink`` takes the format and options of :func:`zonestream.sources.sinks.publish_stream`.
+    """
+    keyed = messages.to_records_by_topic(messages.ingest_all(records))
+    query = sinks.publish_stream(keyed, base, name, trigger=trigger, **sink)
+    return JobHandles([query], {"records": sinks.table_location(base, name)})
+
+
 def late_rows_job(
     zoned: DataFrame,
     base: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import time
 from collections.abc import Sequence
 
@@ -51,3 +52,21 @@ def await_all(queries: Sequence[StreamingQuery], timeout_seconds: float | None =
             if q.isActive:
                 q.stop()
         raise
+
+
+def follow_until(queries: Sequence[StreamingQuery], stop: threading.Event, poll_seconds: float = 0.5) -> None:
+    """Let a group of live queries run until ``stop`` is set, then stop each between two micro-batches.
+
+    A query that ends by itself stops the others, and its error is raised as
+    :class:`StreamGroupFailed`.
+    """
+    while not stop.wait(poll_seconds):
+        ended = [q for q in queries if not q.isActive]
+        if ended:
+            for q in queries:
+                q.stop()
+            raise StreamGroupFailed(_failure(ended[0]) or f"query {ended[0].name or ended[0].id} was stopped")
+    for q in queries:
+        while q.isActive and q.status["isTriggerActive"]:
+            time.sleep(poll_seconds / 10)
+        q.stop()
