@@ -13,6 +13,7 @@ from tests.frames import assert_same_rows, spark_rows
 from zonestream.kinds import TEMPERATURE_HUMIDITY
 from zonestream.operators import messages, zoning
 from zonestream.plans import batch, streams
+from zonestream.sources.tables import MESSAGES, table_path
 from zonestream.streaming.runner import StreamGroupFailed
 
 
@@ -81,7 +82,7 @@ def test_quantiles_rank_within_one_percent(spark, folder):
         for p, col in ((0.5, "p50_temperature"), (0.95, "p95_temperature")):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == r[col]]
-            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
 
 
 def test_strict_monitor_stops_on_the_first_invalid_message(spark, folder):
@@ -97,9 +98,10 @@ def test_quarantined_and_raw_rows_cover_the_topic(spark, folder):
     assert report["co2"]["snapshot_rows"] == batch.zone_co2_window_avg(spark, folder).count()
 
 
-def test_watermarked_outputs_are_subsets_of_the_complete_means(spark, folder):
+def test_watermarked_outputs_are_subsets_of_the_complete_means(spark, folder, scratch):
     complete = {(r["window_start"], r["zoneId"]) for r in batch.flagship(spark, folder).collect()}
-    final = streams.watermarked_avg(spark, folder).collect()
+    feed = table_path(folder, MESSAGES)
+    final = streams.watermarked_run(spark, feed, f"{scratch}/final").collect()
     assert final and all((r["window_start"], r["zoneId"]) in complete for r in final)
-    updates = streams.zone_update_mode_avg(spark, folder)
+    updates = streams.watermarked_run(spark, feed, f"{scratch}/updates", "update")
     assert {(r["window_start"], r["zoneId"]) for r in updates.collect()} == complete

@@ -140,28 +140,6 @@ def running_zone_avg(spark: SparkSession, folder: str) -> DataFrame:
     return _finish(spark, handles, "snapshot")
 
 
-def watermarked_avg(spark: SparkSession, folder: str, lateness: str = "1 minute") -> DataFrame:
-    """1-minute zone means emitted once per window after the watermark passes;
-    rows behind the watermark are dropped and closed windows leave the state."""
-    base = run_folder(spark, "watermarked_avg")
-    handles = jobs.watermarked_job(
-        _zoned_readings_stream(spark, folder), TH.measures, base, "zone_minute_avg_final", "append", lateness=lateness
-    )
-    return _finish(spark, handles, "table")
-
-
-def zone_update_mode_avg(spark: SparkSession, folder: str, lateness: str = "1 minute") -> DataFrame:
-    """1-minute zone means in update mode under a watermark: every window a batch
-    changes is emitted again; rows carry the ``batch_id`` that emitted them."""
-    base = run_folder(spark, "update_mode_avg")
-    handles = jobs.watermarked_job(
-        _zoned_readings_stream(spark, folder), TH.measures, base, "zone_minute_avg_updates", "update", lateness=lateness
-    )
-    return _finish(spark, handles, "table").select(
-        "window_start", "window_end", ZONE_ID, "avg_temperature", "avg_humidity", F.col("batch").alias("batch_id")
-    )
-
-
 def watermarked_run(
     spark: SparkSession,
     landing: str,
@@ -296,7 +274,6 @@ def stream_raw_table_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return _finish(spark, handles, "snapshot")
 
 
-
 def resumable_monitor(
     spark: SparkSession, landing: str, base: str, kind=TH, snapshot: bool = False, max_files: int | None = None
 ) -> jobs.JobHandles:
