@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from zonestream.operators import messages
 from zonestream.plans import batch
 
 
@@ -48,3 +49,8 @@ def test_registry_join_is_broadcast_when_small(spark, folder):
 def test_top_sensors_limits_rows_before_the_shuffle(spark, folder):
     text = plan_text(batch.top_sensors_by_topic(spark, folder))
     assert "WindowGroupLimit" in text
+
+
+def test_publishing_scans_the_feed_once(spark, folder):
+    published = messages.to_records_by_topic(batch.all_readings(spark, folder))
+    assert plan_text(published).count("FileScan parquet") == 1

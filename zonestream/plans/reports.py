@@ -18,7 +18,7 @@ from zonestream.operators.aggregates import is_finite
 from zonestream.operators.ordering import running_max
 from zonestream.plans.batch import TH, all_readings, raw_history, registry, topic_messages, zone_table_join
 from zonestream.sources.sinks import table_location
-from zonestream.sources.tables import REDELIVERED, read_table, run_folder, table_path
+from zonestream.sources.tables import REDELIVERED, read_table, run_folder, shared_folder, table_path
 from zonestream.sources.topics import read_records
 
 BATCH_LOG = "ingest_batches"
@@ -88,6 +88,8 @@ def sensor_readings_aligned(spark: SparkSession, folder: str) -> DataFrame:
         F.max("soil").alias("soil"),
     )
     day = F.floor(F.unix_micros(TIMESTAMP) / F.lit(MICROS_PER_DAY))
+    shared_folder(spark)
+    moments = moments.checkpoint()
     for column in ("climate", "soil"):
         moments = running_max(moments, [SENSOR_ID], TIMESTAMP, column, day, f"last_{column}", include_current=True)
     levels = moments.select(SENSOR_ID, TIMESTAMP, "last_climate", "last_soil", F.inline("co2"))
@@ -132,6 +134,7 @@ def load_by_day(spark: SparkSession, feed: DataFrame, zones, base: str) -> DataF
     Days in ``feed`` replace the same days in the tables below ``base``, so loading again
     changes nothing. Returns what the tables hold, per topic and day.
     """
+    shared_folder(spark)
     judged = messages.with_verdict(records.dedupe(feed)).withColumn("day", utc_day(TIMESTAMP)).checkpoint()
     ok = F.col(messages.VERDICT) == parsing.OK
 
