@@ -6,8 +6,11 @@ compared in tiles of like size: parity bitmaps of the sets give an upper bound o
 overlap by counting bits, and only pairs within the bound have their sorted n-gram
 arrays intersected.
 
-Large groups of near copies do not form all pairs: members are first linked with one head
-each, and afterwards only sets from different groups are compared with each other.
+Large groups of near copies do not form all pairs. In two rounds every set is compared
+with one head only, the likeliest it meets outside its own group; afterwards only sets that
+are still in different groups are compared with each other. The first heads are the sets
+with the most common n-grams: an original has fewer n-grams of its own than its edited copies.
+The second heads are any sets.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from zonestream.sources.tables import run_folder
 PERCENT = 80
 WIDTH = 5
 _BITMAP_LONGS = 8
+HEAD_ROUNDS = 2
 _WANTED_BITS = 1 << 24
 _NO_BITS = bytes(4096)
 _COUNTERS, _BLOCKS = 1 << 20, 16
@@ -109,28 +113,34 @@ def _poster(width: int, percent: int, frequency):
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, seen = frequency.value.astype(np.uint64), set()
         for batch in slices(batches):
-            keys, ids, sizes, places = [], [], [], []
+            keys, ids, sizes, places, common = [], [], [], [], []
             for grams in shingle_sets(batch.column("text"), width):
                 if not len(grams) or (set_id := _set_id(grams)) in seen:
                     continue
                 seen.add(set_id)
-                order = (counts[(grams & np.uint64(_COUNTERS - 1)).astype(np.int64)] << np.uint64(32)) | (grams >> np.uint64(32))
+                often = counts[(grams & np.uint64(_COUNTERS - 1)).astype(np.int64)]
+                order = (often << np.uint64(32)) | (grams >> np.uint64(32))
                 rare = grams[np.argsort(order, kind="stable")[: prefix_size(len(grams), percent)]]
                 keys.append(rare.view(np.int64))
                 ids.append(np.full(len(rare), set_id))
                 sizes.append(np.full(len(rare), len(grams), np.int32))
                 places.append(np.arange(len(rare), dtype=np.int32))
+                common.append(np.full(len(rare), 1e6 * np.log(often).mean(), np.int32))
             if keys:
-                yield pa.record_batch([pa.array(np.concatenate(x)) for x in (keys, ids, sizes, places)], ["gram", "set_id", "n", "place"])
+                columns = (keys, ids, sizes, places, common)
+                yield pa.record_batch([pa.array(np.concatenate(x)) for x in columns], ["gram", "set_id", "n", "place", "common"])
 
     return post
 
 
+def _differing_bits() -> Column:
+    return sum((F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in _BITS), F.lit(0))
+
+
 def _overlap_possible(percent: int) -> Column:
     """Whether sizes and bit counts of ``x`` and ``y`` allow the similarity."""
     nx, ny = F.col("x.n_shingles"), F.col("y.n_shingles")
-    differ = sum((F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in _BITS), F.lit(0))
-    most = nx + ny - differ  # twice the greatest possible overlap
+    most = nx + ny - _differing_bits()  # twice the greatest possible overlap
     return (100 * F.least(nx, ny) >= percent * F.greatest(nx, ny)) & ((100 + percent) * most >= 2 * percent * (nx + ny))
 
 
@@ -181,11 +191,21 @@ def _intersect(percent: int):
     return intersect
 
 
-def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` that sizes and bit counts do not rule out."""
+def _in_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The postings whose n-gram lies in several groups, with the ``root`` of each set's group."""
+    members = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    mixed = members.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
+    return members.join(mixed.select("gram"), "gram")
+
+
+def _likeliest_heads(members: DataFrame, rank: Column, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: for each set ``a`` the head ``b`` in another group that differs from it in the fewest
+    bits. The head of an n-gram is its set of the highest rank."""
+    heads = members.groupBy("gram").agg(F.max_by("set_id", rank).alias("b"), F.max_by("root", rank).alias("other"))
+    pairs = members.join(heads, "gram").filter("root <> other and set_id <> b").select(F.col("set_id").alias("a"), "b").distinct()
     x, y = sets.alias("x"), sets.alias("y")
     joined = pairs.join(x, F.col("a") == F.col("x.set_id")).join(y, F.col("b") == F.col("y.set_id"))
-    return joined.filter(_overlap_possible(percent)).select("a", "b")
+    return joined.filter(_overlap_possible(percent)).groupBy("a").agg(F.min_by("b", _differing_bits()).alias("b"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -230,21 +250,22 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     same.write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    posted = docs.select("doc_id", "text").mapInArrow(_poster(width, percent, frequency), "gram long, set_id long, n int, place int")
+    posted = docs.select("doc_id", "text").mapInArrow(_poster(width, percent, frequency), "gram long, set_id long, n int, place int, common int")
     posted.write.parquet(f"{folder}/posted")
     posted = spark.read.parquet(f"{folder}/posted")
-    heads = posted.groupBy("gram").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last")).filter("head <> last")
-    posted.join(heads.drop("last"), "gram").write.parquet(f"{folder}/shared")
+    several = posted.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low <> high")
+    posted.join(several.select("gram"), "gram").write.parquet(f"{folder}/shared")
     remove_own(spark, f"{folder}/posted")
     shared = spark.read.parquet(f"{folder}/shared")
 
-    to_heads = shared.filter("set_id <> head").select(F.col("set_id").alias("a"), F.col("head").alias("b")).distinct()
-    to_heads = _possible(to_heads, sets, percent).groupBy("a").agg(F.min("b").alias("b")).checkpoint()
-    links = _similar(to_heads, sets, docs, width, percent).checkpoint()
-    groups = connected(links)
-    members = shared.join(groups, shared["set_id"] == groups["node"], "left").withColumn("root", F.coalesce("root", "set_id"))
-    mixed = members.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
-    tiled = members.select("gram", "set_id", "n", "place", "root").join(mixed.select("gram"), "gram").join(sets.drop("doc_id"), "set_id")
+    members, rank, links = shared.withColumn("root", F.col("set_id")), F.col("common"), None
+    for _ in range(HEAD_ROUNDS):
+        to_heads = _likeliest_heads(members, rank, sets, percent).checkpoint()
+        found = _similar(to_heads, sets, docs, width, percent)
+        links = (links.union(found) if links is not None else found).checkpoint()
+        members = _in_groups(members.drop("root"), connected(links)).checkpoint()
+        rank = F.xxhash64("set_id")
+    tiled = members.select("gram", "set_id", "n", "place", "root").join(sets.drop("doc_id"), "set_id")
     tiled = tiled.withColumn("own", F.floor(F.log("n") / -math.log(percent / 100)).cast("int")).checkpoint()
     guests = tiled.withColumn("band", F.explode(F.array("own", F.col("own") + 1)))
     on_tile = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.band") == F.col("y.own")) & (F.col("x.root") != F.col("y.root"))
