@@ -6,11 +6,10 @@ compared in tiles of like size: parity bitmaps of the sets give an upper bound o
 overlap by counting bits, and only pairs within the bound have their sorted n-gram
 arrays intersected.
 
-Large groups of near copies do not form all pairs. In two rounds every set is compared
-with one head only, the likeliest it meets outside its own group; afterwards only sets that
-are still in different groups are compared with each other. The first heads are the sets
-with the most common n-grams: an original has fewer n-grams of its own than its edited copies.
-The second heads are any sets.
+Large groups of near copies do not form all pairs. First every set is compared with one head,
+the likeliest it meets; afterwards only sets from different groups are compared with each
+other. Heads are the sets with the most common n-grams: an original has fewer n-grams of its
+own than its edited copies.
 """
 
 from __future__ import annotations
@@ -31,7 +30,6 @@ from zonestream.sources.tables import run_folder
 PERCENT = 80
 WIDTH = 5
 _BITMAP_LONGS = 8
-HEAD_ROUNDS = 2
 _WANTED_BITS = 1 << 24
 _NO_BITS = bytes(4096)
 _COUNTERS, _BLOCKS = 1 << 20, 16
@@ -198,11 +196,11 @@ def _in_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(mixed.select("gram"), "gram")
 
 
-def _likeliest_heads(members: DataFrame, rank: Column, sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: for each set ``a`` the head ``b`` in another group that differs from it in the fewest
-    bits. The head of an n-gram is its set of the highest rank."""
-    heads = members.groupBy("gram").agg(F.max_by("set_id", rank).alias("b"), F.max_by("root", rank).alias("other"))
-    pairs = members.join(heads, "gram").filter("root <> other and set_id <> b").select(F.col("set_id").alias("a"), "b").distinct()
+def _likeliest_heads(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: for each set ``a`` the head ``b`` that differs from it in the fewest bits, among the
+    heads of its n-grams. An n-gram's head is its set with the most common n-grams."""
+    heads = shared.groupBy("gram").agg(F.max_by("set_id", "common").alias("b"))
+    pairs = shared.join(heads, "gram").filter("set_id <> b").select(F.col("set_id").alias("a"), "b").distinct()
     x, y = sets.alias("x"), sets.alias("y")
     joined = pairs.join(x, F.col("a") == F.col("x.set_id")).join(y, F.col("b") == F.col("y.set_id"))
     return joined.filter(_overlap_possible(percent)).groupBy("a").agg(F.min_by("b", _differing_bits()).alias("b"))
@@ -258,13 +256,8 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     remove_own(spark, f"{folder}/posted")
     shared = spark.read.parquet(f"{folder}/shared")
 
-    members, rank, links = shared.withColumn("root", F.col("set_id")), F.col("common"), None
-    for _ in range(HEAD_ROUNDS):
-        to_heads = _likeliest_heads(members, rank, sets, percent).checkpoint()
-        found = _similar(to_heads, sets, docs, width, percent)
-        links = (links.union(found) if links is not None else found).checkpoint()
-        members = _in_groups(members.drop("root"), connected(links)).checkpoint()
-        rank = F.xxhash64("set_id")
+    links = _similar(_likeliest_heads(shared, sets, percent).checkpoint(), sets, docs, width, percent).checkpoint()
+    members = _in_groups(shared, connected(links))
     tiled = members.select("gram", "set_id", "n", "place", "root").join(sets.drop("doc_id"), "set_id")
     tiled = tiled.withColumn("own", F.floor(F.log("n") / -math.log(percent / 100)).cast("int")).checkpoint()
     guests = tiled.withColumn("band", F.explode(F.array("own", F.col("own") + 1)))
