@@ -3,15 +3,17 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 
 from tests.llm.rows import documents
 from zonestream.llm import byte_cnn, permutation_index, queries, url_filter, warc_bundles
 
 
-def test_nearest_vectors_are_mostly_the_true_ones(spark, data_root):
-    rows = spark.read.parquet(f"{data_root}/sf0.01/embeddings.parquet").orderBy("vec_id").collect()
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_nearest_vectors_are_mostly_the_true_ones(spark, data_root, scale):
+    rows = spark.read.parquet(f"{data_root}/{scale}/embeddings.parquet").orderBy("vec_id").collect()
     vectors = np.array([r.embedding for r in rows])
-    found = queries.nearest_vectors(spark, f"{data_root}/sf0.01").collect()
+    found = queries.nearest_vectors(spark, f"{data_root}/{scale}").collect()
     hits = 0
     for query in range(0, len(rows), 20):
         scores = vectors @ vectors[query]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 PIVOTS = 256
 PREFIX = 64
-COMPARED = 0.1
+COMPARED = 0.3
 SHARD_VECTORS = 16_384
 QUERY_BLOCK = 2048
 FOUND = "query_id long, vec_id long, score double"
