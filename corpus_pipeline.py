@@ -15,6 +15,10 @@ from zonestream.llm.queries import END_ID, tokenizer_path
 from zonestream.sources.tables import read_table, run_folder
 
 
+#: Bytes that a passage of over 50 words reaches even if its words have two letters each.
+PASSAGE_BYTES = 150
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
@@ -30,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur more than once."""
-    return _recounted(repeated_passages.without_repeated(docs))
+    """Cut passages of ``PASSAGE_BYTES`` or more that occur more than once."""
+    return _recounted(repeated_passages.without_repeated(docs, PASSAGE_BYTES))
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

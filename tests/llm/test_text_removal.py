@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from zonestream.llm import decontamination, repeated_passages
 
@@ -45,6 +46,15 @@ def test_nothing_is_removed_from_an_empty_table_or_single_texts(spark):
     check_removed(documents(spark, [prose(1, 50), None]), [prose(1, 50), None], 60)
 
 
+@pytest.mark.parametrize("letters", [2, 5])
+def test_the_corpus_loses_a_repeated_passage_of_51_words(spark, letters):
+    passage = " ".join(prose(5, 400).replace(" ", "").replace("é", "e")[i * letters : (i + 1) * letters] for i in range(51))
+    around = [prose(20 + i, 60) for i in range(4)]
+    docs = documents(spark, [f"{around[0]} 1 {passage} 2 {around[1]}", f"{around[2]} 3 {passage} 4 {around[3]}"])
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert kept == {0: f"{around[0]} 12 {around[1]}", 1: f"{around[2]} 34 {around[3]}"}
+
+
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
