@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -80,3 +81,23 @@ def test_base_scores_are_exact_and_unseen_texts_cost_less_than_their_letters_alo
     letters = Counter(b"".join(unseen))
     alone = sum(n * np.log10(n / letters.total()) for n in letters.values())
     assert sum(found[i].score for i in range(0, 300, 5)) > 0.8 * alone
+
+
+def test_weights_learn_through_a_whole_text():
+    texts = pa.array([prose(i, n) for i, n in enumerate((700, 3, 90))] + [None, ""])
+    code = context_mixing.prefix_code(np.arange(256))
+    tables = np.random.default_rng(1).integers(-60, 60, (2, context_mixing.CONTEXTS, context_mixing.SLOTS)).astype(np.int8)
+    tables[1] %= len(context_mixing.START_WEIGHTS)
+    data = np.frombuffer("".join((t or "") + "\0" for t in texts.to_pylist()).encode(), np.uint8)
+    length, place, slots = context_mixing._bits(data, code)
+    text_of_bit = np.repeat(np.cumsum(data == 0) - (data == 0), length)
+    for i, score in enumerate(context_mixing.log10_probability(texts, tables, code)):
+        own = text_of_bit == i
+        weights, total = np.array(context_mixing.START_WEIGHTS), 0.0
+        for bit, *at in zip(code.bit[place[own]], *(k[own] for k in slots), strict=True):
+            x = np.array([tables[0, k, slot] for k, slot in enumerate(at)]) / 16 * (1 if bit else -1)
+            gate = tables[1, -1, at[-1]]
+            right = 1 / (1 + np.exp(-max(weights[gate] @ x, -12)))
+            weights[gate] += context_mixing._RATE * (1 - right) * x
+            total += np.log10(right)
+        assert score == pytest.approx(total, rel=1e-3)

@@ -29,13 +29,14 @@ SLOTS = 1 << 20
 CODE_DOCS = 500
 FREQUENT_WORDS = 1 << 16
 _BLOCKS = 32
-_LANE_BITS = 1024
 _SEEN = (1, 4, 16, 64, 256)
 _GATES = len(_SEEN) + 1
 #: Weights of the contexts at the start of a text, for each gate.
 START_WEIGHTS = [(0.4, 0.4, 0.4)] * _GATES
 _RATE = 0.02
-_SLICE_BYTES = 1 << 19
+_SLICE_BYTES = 1 << 18
+#: Text scored together: the more texts take a step at once, the fewer steps in all.
+_SCORED_BYTES = 1 << 23
 _TABLE_BLOCKS = "block int, counts binary"
 _END_WORD = 0
 
@@ -155,41 +156,51 @@ def learn_tables(training: DataFrame, code: PrefixCode) -> np.ndarray:
     return np.concatenate(parts, axis=1).reshape(2, CONTEXTS, SLOTS)
 
 
-def log10_probability(texts: pa.Array, tables: np.ndarray, code: PrefixCode) -> np.ndarray:
-    """log10 probability of each text with its end, weights starting afresh every ``_LANE_BITS`` bits."""
+def _laid_out(texts: pa.Array, tables: np.ndarray, code: PrefixCode) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the tables say of every bit, first bits of all texts first, longest text first: each
+    context's log odds of the bit that came, in sixteenths, and the gate. Then how many texts have
+    a bit at each step, and the texts from longest to shortest."""
     data, offsets = _closed(texts)
-    length, place, slots = _bits(data, code)
-    bounds = np.concatenate([[0], np.cumsum(length)])[offsets]
-    sizes = np.diff(bounds)
-    lanes = -(-sizes // _LANE_BITS)
-    firsts = np.cumsum(lanes) - lanes
-    n = int(lanes.sum())
-
-    def lay(values: np.ndarray) -> np.ndarray:
-        """One small number per bit, by step and lane; zero beyond a text's end."""
-        flat = np.zeros(n * _LANE_BITS, np.int8)
-        for at, a, b in zip((firsts * _LANE_BITS).tolist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-            flat[at : at + b - a] = values[a:b]
-        return np.ascontiguousarray(flat.reshape(n, _LANE_BITS).T)
-
-    sign = code.bit[place].astype(np.int8) * 2 - 1
-    inputs = [lay(tables[0, k].take(slots[k]) * sign) for k in range(CONTEXTS)]  # log odds of the bit that came, in sixteenths
-    gate = lay(tables[1, CONTEXTS - 1].take(slots[-1]))
-    weights = [np.tile(np.array(start, np.float32) / 16, n) for start in zip(*START_WEIGHTS, strict=True)]
-    own = np.arange(n) * _GATES
-    logs = np.zeros(n)
-    for t in range(_LANE_BITS):
-        at = own + gate[t]
-        x = [inputs[k][t].astype(np.float32) for k in range(CONTEXTS)]
-        w = [weights[k].take(at) for k in range(CONTEXTS)]
-        total = sum(a * b for a, b in zip(x, w, strict=True))
-        right = 1 / (1 + np.exp(-np.maximum(total, -12)))
-        logs += np.log(right)
-        step = (1 - right) * np.float32(_RATE / 256)
-        for k in range(CONTEXTS):
-            weights[k][at] = w[k] + step * x[k]
-    beyond = lanes * _LANE_BITS - sizes  # each counted as an even chance
-    return (np.add.reduceat(logs, firsts) + beyond * np.log(2)) / np.log(10)
+    sizes = np.add.reduceat(code.length[data], offsets[:-1])
+    order = np.argsort(-sizes, kind="stable")
+    rank = np.argsort(order)
+    live = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
+    starts = np.cumsum(live) - live
+    laid = np.empty((CONTEXTS + 1, int(sizes.sum())), np.int8)
+    at = 0
+    for part in slices(iter([pa.record_batch([texts], ["text"])]), _SLICE_BYTES):
+        _, place, slots = _bits(_closed(part.column("text"))[0], code)
+        sign = code.bit[place].astype(np.int8) * 2 - 1
+        rows = [tables[0, k].take(slots[k]) * sign for k in range(CONTEXTS)] + [tables[1, CONTEXTS - 1].take(slots[-1])]
+        first = 0
+        for text in range(at, at + part.num_rows):
+            to = starts[: sizes[text]] + rank[text]
+            for k, row in enumerate(rows):
+                laid[k][to] = row[first : first + sizes[text]]
+            first += sizes[text]
+        at += part.num_rows
+    return laid, live, order
+
+
+def log10_probability(texts: pa.Array, tables: np.ndarray, code: PrefixCode) -> np.ndarray:
+    """log10 probability of each text with its end. Each text has weights of its own, which learn
+    from its first bit to its last; all texts take a step together."""
+    laid, live, order = _laid_out(texts, tables, code)
+    own = np.arange(len(order)) * _GATES
+    weights = np.tile(np.array(START_WEIGHTS, np.float32).T / 16, len(order))
+    logs = np.zeros(len(order))
+    rate, one, start = np.float32(_RATE / 256), np.float32(1), 0
+    for n in live.tolist():
+        x = laid[:CONTEXTS, start : start + n].astype(np.float32)
+        at = own[:n] + laid[CONTEXTS, start : start + n]
+        w = weights.take(at, axis=1)
+        right = one / (one + np.exp(-np.maximum((x * w).sum(axis=0), np.float32(-12))))
+        logs[:n] += np.log(right)
+        weights[:, at] = w + (one - right) * rate * x
+        start += n
+    scores = np.empty(len(order))
+    scores[order] = logs / np.log(10)
+    return scores
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -215,7 +226,7 @@ def word_counts(training: DataFrame) -> DataFrame:
 def _scorer(model: Broadcast):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, code, frequent, frequent_logs = model.value
-        for batch in slices(batches, _SLICE_BYTES):
+        for batch in slices(batches, _SCORED_BYTES):
             words, first = _words(batch.column("text"))
             place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
             known = frequent[place] == words
