@@ -86,18 +86,35 @@ def test_base_scores_are_exact_and_unseen_texts_cost_less_than_their_letters_alo
 def test_weights_learn_through_a_whole_text():
     texts = pa.array([prose(i, n) for i, n in enumerate((700, 3, 90))] + [None, ""])
     code = context_mixing.prefix_code(np.arange(256))
-    tables = np.random.default_rng(1).integers(-60, 60, (2, context_mixing.CONTEXTS, context_mixing.SLOTS)).astype(np.int8)
-    tables[1] %= len(context_mixing.START_WEIGHTS)
+    numbers = np.random.default_rng(1).integers(-60, 60, (4, 1 << 20)).astype(np.int8)
+    tables = context_mixing.Tables(list(numbers[:3]), numbers[3] % len(context_mixing.START_WEIGHTS))
     data = np.frombuffer("".join((t or "") + "\0" for t in texts.to_pylist()).encode(), np.uint8)
-    length, place, slots = context_mixing._bits(data, code)
+    length, place, hashes = context_mixing._bits(data, code)
     text_of_bit = np.repeat(np.cumsum(data == 0) - (data == 0), length)
     for i, score in enumerate(context_mixing.log10_probability(texts, tables, code)):
         own = text_of_bit == i
         weights, total = np.array(context_mixing.START_WEIGHTS), 0.0
-        for bit, *at in zip(code.bit[place[own]], *(k[own] for k in slots), strict=True):
-            x = np.array([tables[0, k, slot] for k, slot in enumerate(at)]) / 16 * (1 if bit else -1)
-            gate = tables[1, -1, at[-1]]
+        for bit, *at in zip(code.bit[place[own]], *(k[own] >> 12 for k in hashes), strict=True):
+            x = np.array([tables.logits[k][slot] for k, slot in enumerate(at)]) / 16 * (1 if bit else -1)
+            gate = tables.gates[at[-1]]
             right = 1 / (1 + np.exp(-max(weights[gate] @ x, -12)))
             weights[gate] += context_mixing._RATE * (1 - right) * x
             total += np.log10(right)
         assert score == pytest.approx(total, rel=1e-3)
+
+
+def test_tables_grow_with_the_contexts_and_hold_their_counts(spark, scratch):
+    letters = np.random.default_rng(1).integers(97, 123, (60_000, 10), np.uint8)
+    letters[:, -1] = 32
+    texts = [x.tobytes().decode() for x in np.split(letters, 30)]
+    code = context_mixing.prefix_code(np.arange(256))
+    tables = context_mixing.learn_tables(documents(spark, texts), code, scratch)
+    _, place, hashes = context_mixing._bits(np.frombuffer("\0".join([*texts, ""]).encode(), np.uint8), code)
+    for k in (0, 2):
+        table, found = tables.logits[k], np.unique(hashes[k])
+        assert len(table) >= 2 * len(found)
+        slots = context_mixing._slot(hashes[k], len(table))
+        zeros, ones = (np.bincount(slots[code.bit[place] == bit], minlength=len(table)) + 0.1 for bit in (0, 1))
+        expected = np.clip(np.rint(16 * np.log(ones / zeros)), -127, 127)
+        assert np.mean(table == expected) > 0.999
+    assert len(tables.gates) > 1 << 20

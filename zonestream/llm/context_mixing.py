@@ -6,8 +6,8 @@ followed. The predictions are combined in the logistic domain with weights chose
 often the word so far was seen, and the weights are refined after every bit of the text
 being scored. Bytes are written in a prefix code, so frequent ones take few bits.
 
-The tables are counted over all training texts in Spark; their size is fixed. A unigram
-word model, counted over the same texts, gives the base score to compare with.
+The contexts of all training texts are counted in Spark by their full hash, and the tables
+are made as large as the number of contexts found asks for. A unigram word model, counted over the same texts, gives the base score to compare with.
 """
 
 from __future__ import annotations
@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from zonestream.llm.texts import LOWER, WHITESPACE, joined_bytes, mix, prefix_hash, slices, span_hash, word_counts_by_text, word_spans
 
 CONTEXTS = 3
-SLOTS = 1 << 20
 CODE_DOCS = 500
 FREQUENT_WORDS = 1 << 16
-_BLOCKS = 32
+_BLOCK_BITS = 10
+_HELD = 1 << 23
 _SEEN = (1, 4, 16, 64, 256)
 _GATES = len(_SEEN) + 1
 #: Weights of the contexts at the start of a text, for each gate.
@@ -37,7 +37,10 @@ _RATE = 0.02
 _SLICE_BYTES = 1 << 18
 #: Text scored together: the more texts take a step at once, the fewer steps in all.
 _SCORED_BYTES = 1 << 23
-_TABLE_BLOCKS = "block int, counts binary"
+_COUNT = np.uint64((1 << 31) - 1)
+_PARTS = "context int, block int, counts binary"
+_CONTEXTS = "context int, block int, n long, hashes binary, zeros binary, ones binary"
+_SLOTS = "context int, block int, logits binary, gates binary"
 _END_WORD = 0
 
 
@@ -51,6 +54,14 @@ class PrefixCode(NamedTuple):
     node: np.ndarray
 
 
+class Tables(NamedTuple):
+    """For each context, the log odds of a one in sixteenths by slot; for the slots of the last
+    context, the gate that its number of observations opens."""
+
+    logits: list[np.ndarray]
+    gates: np.ndarray
+
+
 def prefix_code(counts: np.ndarray) -> PrefixCode:
     """Huffman code of the 256 bytes; every byte has one, however rare."""
     heap = [(int(c) + 1, i, i) for i, c in enumerate(counts)]
@@ -91,8 +102,8 @@ def _closed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bits(data: np.ndarray, code: PrefixCode) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Number of bits of every byte; for every bit its place in the code, and its slot in each
-    context's table."""
+    """Number of bits of every byte; for every bit its place in the code, and its hash in each
+    context."""
     n = len(data)
     padded = np.concatenate([np.zeros(4, np.uint8), data]).astype(np.uint32)
     before = [padded[4 - j : 4 - j + n] for j in range(1, 5)]
@@ -106,57 +117,105 @@ def _bits(data: np.ndarray, code: PrefixCode) -> tuple[np.ndarray, np.ndarray, l
     ends = np.cumsum(length, dtype=np.int32)
     place = np.arange(ends[-1] if n else 0, dtype=np.int32)
     place += np.repeat(code.start[data] - ends + length, length)
-    node, slots = code.node[place], []
+    node, hashes = code.node[place], []
     for k, context in enumerate((two, four, word)):
         hashed = (context + np.uint32(k + 1)) * np.uint32(0x85EBCA6B)
         hashed ^= hashed >> np.uint32(15)
         mixed = np.repeat(hashed, length)
         mixed += node
         mixed *= np.uint32(0xC2B2AE35)
-        mixed >>= np.uint32(12)
-        slots.append(mixed)
-    return length, place, slots
+        hashes.append(mixed)
+    return length, place, hashes
 
 
-def _counter(code: PrefixCode):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((CONTEXTS, 2 * SLOTS), np.uint32)
-        for batch in slices(batches, _SLICE_BYTES):
-            _, place, slots = _bits(_closed(batch.column("text"))[0], code)
-            bit = code.bit[place]
-            for k in range(CONTEXTS):
-                total[k] += np.bincount(slots[k] * np.uint32(2) + bit, minlength=2 * SLOTS).astype(np.uint32)
-        if total.any():
-            parts = [x.tobytes() for x in np.split(total.ravel(), _BLOCKS)]
-            yield pa.record_batch([pa.array(range(_BLOCKS), pa.int32()), pa.array(parts, pa.binary())], ["block", "counts"])
+def _slot(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Slots in a table of ``size``, a power of two: the upper bits of the hashes."""
+    return hashes >> np.uint32(33 - size.bit_length())
 
-    return count
+
+def _added(counts: np.ndarray) -> np.ndarray:
+    """Sum counts of one context and bit. Each number holds a hash, the bit and a 31-bit count."""
+    counts = np.sort(counts)
+    keys = counts >> np.uint64(31)
+    firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[firsts] << np.uint64(31) | np.add.reduceat(counts & _COUNT, firsts)
 
 
-def _to_logits(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum one block of the tables over all tasks. Gives the log odds of a one, in sixteenths, then
-    for each slot the gate that its number of observations opens."""
-    total = np.zeros(CONTEXTS * 2 * SLOTS // _BLOCKS, np.float64)
-    for batch in batches:
-        for counts in batch.column("counts"):
-            total += np.frombuffer(counts.as_buffer(), np.uint32)
-    zeros, ones = total[0::2] + 0.1, total[1::2] + 0.1
-    logits = np.clip(np.rint(16 * np.log(ones / zeros)), -127, 127).astype(np.int8)
-    gates = np.searchsorted(_SEEN, zeros + ones).astype(np.int8)
-    yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([logits.tobytes() + gates.tobytes()], pa.binary())], ["block", "counts"])
+def _counter(code: PrefixCode):
+    def blocks(held: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for k, parts in enumerate(held):
+            counts = _added(np.concatenate(parts))
+            bounds = np.searchsorted(counts, np.arange(1, 1 << _BLOCK_BITS, dtype=np.uint64) << np.uint64(64 - _BLOCK_BITS))
+            rows = [(i, x.tobytes()) for i, x in enumerate(np.split(counts, bounds)) if len(x)]
+            numbers, data = zip(*rows, strict=True)
+            arrays = [pa.array([k] * len(rows), pa.int32()), pa.array(numbers, pa.int32()), pa.array(data, pa.binary())]
+            yield pa.record_batch(arrays, ["context", "block", "counts"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = [[] for _ in range(CONTEXTS)]
+        for batch in slices(batches, _SLICE_BYTES):
+            _, place, hashes = _bits(_closed(batch.column("text"))[0], code)
+            bit = code.bit[place].astype(np.uint64) << np.uint64(31) | np.uint64(1)
+            for parts, hashed in zip(held, hashes, strict=True):
+                parts.append(_added(hashed.astype(np.uint64) << np.uint64(32) | bit))
+            if sum(len(x) for parts in held for x in parts) > _HELD:
+                yield from blocks(held)
+                held = [[] for _ in range(CONTEXTS)]
+        if held[0]:
+            yield from blocks(held)
 
-def learn_tables(training: DataFrame, code: PrefixCode) -> np.ndarray:
-    """For each context and slot the log odds, and the gates, from every text of ``training``."""
-    parts = training.select("text").mapInArrow(_counter(code), _TABLE_BLOCKS)
-    blocks = sorted(parts.groupBy("block").applyInArrow(_to_logits, _TABLE_BLOCKS).collect())
-    if not blocks:
-        return np.zeros((2, CONTEXTS, SLOTS), np.int8)
-    parts = [np.frombuffer(b.counts, np.int8).reshape(2, -1) for b in blocks]
-    return np.concatenate(parts, axis=1).reshape(2, CONTEXTS, SLOTS)
+    return count
 
 
-def _laid_out(texts: pa.Array, tables: np.ndarray, code: PrefixCode) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sum_block(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every context of a block once, with how often a zero and a one followed."""
+    counts = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for b in batches for x in b.column("counts")]))
+    hashes = (counts >> np.uint64(32)).astype(np.uint32)
+    new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+    ones = (counts >> np.uint64(31) & np.uint64(1)).astype(bool)
+    place, counts = np.cumsum(new) - 1, (counts & _COUNT).astype(np.float64)
+    followed = [np.bincount(place, counts * x).astype(np.float32).tobytes() for x in (~ones, ones)]
+    data = [hashes[new].tobytes(), *followed]
+    arrays = [pa.array([k.as_py()], pa.int32()) for k in key] + [pa.array([int(new.sum())])] + [pa.array([x], pa.binary()) for x in data]
+    yield pa.record_batch(arrays, ["context", "block", "n", "hashes", "zeros", "ones"])
+
+
+def _filler(sizes: list[int]):
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for context, block, _, *data in zip(*batch.columns, strict=True):
+                k, size = context.as_py(), sizes[context.as_py()]
+                hashes, zeros, ones = (np.frombuffer(x.as_buffer(), t) for x, t in zip(data, (np.uint32, np.float32, np.float32), strict=True))
+                width = size >> _BLOCK_BITS
+                slots = _slot(hashes, size) & np.uint32(width - 1)
+                zeros, ones = (np.bincount(slots, x, width) + 0.1 for x in (zeros, ones))
+                logits = np.clip(np.rint(16 * np.log(ones / zeros)), -127, 127).astype(np.int8)
+                gates = np.searchsorted(_SEEN, zeros + ones).astype(np.int8) if k == CONTEXTS - 1 else np.zeros(0, np.int8)
+                arrays = [pa.array([k], pa.int32()), pa.array([block.as_py()], pa.int32())]
+                yield pa.record_batch([*arrays, *(pa.array([x.tobytes()], pa.binary()) for x in (logits, gates))], ["context", "block", "logits", "gates"])
+
+    return fill
+
+
+def learn_tables(training: DataFrame, code: PrefixCode, folder: str) -> Tables:
+    """Tables from every text of ``training``, each with at least two slots for every context
+    found. The counts are written under ``folder``."""
+    spark = training.sparkSession
+    parts = training.select("text").mapInArrow(_counter(code), _PARTS)
+    parts.groupBy("context", "block").applyInArrow(_sum_block, _CONTEXTS).write.parquet(f"{folder}/contexts")
+    contexts = spark.read.parquet(f"{folder}/contexts")
+    found = {r.context: r.n for r in contexts.groupBy("context").agg(F.sum("n").alias("n")).collect()}
+    sizes = [max(1 << _BLOCK_BITS, 1 << (2 * found.get(k, 0)).bit_length()) for k in range(CONTEXTS)]
+    contexts.mapInArrow(_filler(sizes), _SLOTS).write.parquet(f"{folder}/tables")
+    tables = Tables([np.zeros(n, np.int8) for n in sizes], np.zeros(sizes[-1], np.int8))
+    for row in spark.read.parquet(f"{folder}/tables").toLocalIterator():
+        start = row.block * (sizes[row.context] >> _BLOCK_BITS)
+        for table, data in ((tables.logits[row.context], row.logits), (tables.gates, row.gates)):
+            table[start : start + len(data)] = np.frombuffer(data, np.int8)
+    return tables
+
+
+def _laid_out(texts: pa.Array, tables: Tables, code: PrefixCode) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What the tables say of every bit, first bits of all texts first, longest text first: each
     context's log odds of the bit that came, in sixteenths, and the gate. Then how many texts have
     a bit at each step, and the texts from longest to shortest."""
@@ -169,9 +228,10 @@ def _laid_out(texts: pa.Array, tables: np.ndarray, code: PrefixCode) -> tuple[np
     laid = np.empty((CONTEXTS + 1, int(sizes.sum())), np.int8)
     at = 0
     for part in slices(iter([pa.record_batch([texts], ["text"])]), _SLICE_BYTES):
-        _, place, slots = _bits(_closed(part.column("text"))[0], code)
+        _, place, hashes = _bits(_closed(part.column("text"))[0], code)
         sign = code.bit[place].astype(np.int8) * 2 - 1
-        rows = [tables[0, k].take(slots[k]) * sign for k in range(CONTEXTS)] + [tables[1, CONTEXTS - 1].take(slots[-1])]
+        rows = [table.take(_slot(hashed, len(table))) * sign for table, hashed in zip(tables.logits, hashes, strict=True)]
+        rows.append(tables.gates.take(_slot(hashes[-1], len(tables.gates))))
         first = 0
         for text in range(at, at + part.num_rows):
             to = starts[: sizes[text]] + rank[text]
@@ -182,7 +242,7 @@ def _laid_out(texts: pa.Array, tables: np.ndarray, code: PrefixCode) -> tuple[np
     return laid, live, order
 
 
-def log10_probability(texts: pa.Array, tables: np.ndarray, code: PrefixCode) -> np.ndarray:
+def log10_probability(texts: pa.Array, tables: Tables, code: PrefixCode) -> np.ndarray:
     """log10 probability of each text with its end. Each text has weights of its own, which learn
     from its first bit to its last; all texts take a step together."""
     laid, live, order = _laid_out(texts, tables, code)
@@ -265,7 +325,7 @@ def score_texts(docs: DataFrame, training: DataFrame, folder: str) -> DataFrame:
     frequent = np.array(sorted((r.word, r.n) for r in top.collect()) or [(_END_WORD, 0)], dtype=np.int64)
     ends = int(words.filter(F.col("word") == _END_WORD).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
     code = code_for(training)
-    tables = learn_tables(training, code)
+    tables = learn_tables(training, code, folder)
     model = spark.sparkContext.broadcast((tables, code, frequent[:, 0].copy(), np.log10(frequent[:, 1] + 1.0)))
 
     fields = "doc_id long, score double, n_tokens long, n_frequent long, frequent_logs double, rest array<long>"
