@@ -114,6 +114,15 @@ def test_cut_leaves_the_rest_of_the_text_and_other_columns(spark):
     assert passage not in kept[0] and kept[0].startswith(before) and kept[0].endswith(after)
 
 
+def test_items_without_an_id_are_found_and_cut_but_not_listed(spark):
+    passage, other = prose(1, 12), prose(2, 12)
+    items = spark.createDataFrame([(None, passage), (4, other), (None, other)], "item_id long, text string")
+    docs = documents(spark, [f"{prose(8, 30)} {passage}", f"{prose(9, 30)} {other}"])
+    found = {r.doc_id: (r.n_hit, r["items"]) for r in decontamination.scan(docs, items).collect()}
+    assert found == {0: (12, []), 1: (12, [4])}
+    assert {r.text for r in decontamination.remove_items(docs, items).collect()} == {prose(8, 30) + " ", prose(9, 30) + " "}
+
+
 def test_no_items_and_too_many(spark, monkeypatch):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.scan(documents(spark, ["a b", None]), none).filter("n_hit > 0").count() == 0

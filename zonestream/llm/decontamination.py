@@ -36,7 +36,7 @@ def words_of(text: str | None) -> list[bytes]:
 class ItemAutomaton:
     """Generalised suffix automaton of test items, with the windows to look for."""
 
-    def __init__(self, items: list[tuple[int, str | None]], window: int = WINDOW_WORDS):
+    def __init__(self, items: list[tuple[int | None, str | None]], window: int = WINDOW_WORDS):
         self.step: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
         texts = [(item_id, words) for item_id, text in items if (words := words_of(text))]
@@ -127,7 +127,7 @@ def load_items(items: DataFrame, window: int = WINDOW_WORDS) -> ItemAutomaton:
     if size > MAX_ITEM_BYTES:
         raise ValueError(f"{size} bytes of test items; split them and run once for each part")
     rows = items.select("item_id", "text").distinct().collect()
-    return ItemAutomaton([(row.item_id, row.text) for row in rows if row.item_id is not None], window)
+    return ItemAutomaton([(row.item_id, row.text) for row in rows], window)
 
 
 def scan(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -135,7 +135,7 @@ def scan(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataF
 
     A window is ``window`` consecutive words of an item, or a whole shorter item.
     ``n_hit`` counts the document's words inside any occurrence of one; ``items`` lists
-    the items whose windows occur. A null or wordless text has no hits.
+    the items whose windows occur, without those that have no id. A null or wordless text has no hits.
     """
     shared = docs.sparkSession.sparkContext.broadcast(load_items(items, window))
 
@@ -146,7 +146,7 @@ def scan(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataF
             for text in batch.column("text"):
                 words = words_of(text.as_py())
                 ranges, found = automaton.hits(words)
-                rows.append((len(words), sum(b - a for a, b in ranges), sorted(found)))
+                rows.append((len(words), sum(b - a for a, b in ranges), sorted(found - {None})))
             n_words, n_hit, found = zip(*rows, strict=True) if rows else ((), (), ())
             arrays = [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(found, pa.list_(pa.int64()))]
             yield pa.record_batch([batch.column("doc_id"), *arrays], ["doc_id", "n_words", "n_hit", "items"])
