@@ -118,3 +118,11 @@ def test_tables_grow_with_the_contexts_and_hold_their_counts(spark, scratch):
         expected = np.clip(np.rint(16 * np.log(ones / zeros)), -127, 127)
         assert np.mean(table == expected) > 0.999
     assert len(tables.gates) > 1 << 20
+
+
+def test_the_byte_code_counts_every_byte_of_every_text(spark):
+    texts = ["a" * 5000 + "q" * 90_000, None, "B"]
+    code = context_mixing.code_for(documents(spark, texts))
+    assert code.length[ord("q")] == 1
+    expected = context_mixing.prefix_code(np.bincount(np.frombuffer(("".join(t or "" for t in texts).lower() + "\0" * 3).encode(), np.uint8), minlength=256))
+    assert all(np.array_equal(a, b) for a, b in zip(code, expected, strict=True))

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from zonestream.llm.texts import LOWER, WHITESPACE, joined_bytes, mix, prefix_hash, slices, span_hash, word_counts_by_text, word_spans
 
 CONTEXTS = 3
-CODE_DOCS = 500
 FREQUENT_WORDS = 1 << 16
 _BLOCK_BITS = 10
 _HELD = 1 << 23
@@ -86,13 +85,20 @@ def prefix_code(counts: np.ndarray) -> PrefixCode:
     return PrefixCode(np.cumsum(length, dtype=np.int32) - length, length, bit.astype(np.uint8), hashed)
 
 
-def code_for(docs: DataFrame, n: int = CODE_DOCS) -> PrefixCode:
-    """A code fitted to ``n`` texts at most, those with the smallest hashes of their id. It sets
-    how many bits are predicted, not what is learned."""
-    rows = docs.filter("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    chars = rows.select(F.lower(F.substring("text", 1, 4096)).alias("text")).collect()
-    data = np.frombuffer("".join(r.text + "\0" for r in chars).encode(), np.uint8)
-    return prefix_code(np.bincount(data, minlength=256))
+def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(256, np.int64)
+    for batch in slices(batches):
+        total += np.bincount(_closed(batch.column("text"))[0], minlength=256)
+    yield pa.record_batch([pa.array(range(256), pa.int32()), pa.array(total)], ["byte", "n"])
+
+
+def code_for(docs: DataFrame) -> PrefixCode:
+    """A code fitted to the bytes of all texts."""
+    counted = docs.select("text").mapInArrow(_count_bytes, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n"))
+    counts = np.zeros(256, np.int64)
+    for row in counted.collect():
+        counts[row.byte] = row.n
+    return prefix_code(counts)
 
 
 def _closed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
