@@ -37,6 +37,8 @@ _SLICE_BYTES = 1 << 18
 #: Text scored together: the more texts take a step at once, the fewer steps in all.
 _SCORED_BYTES = 1 << 23
 _COUNT = np.uint64((1 << 31) - 1)
+#: Bits of a hash and the bit that followed, within a block.
+_KEY_BITS = np.uint64(33 - _BLOCK_BITS)
 _PARTS = "context int, block int, counts binary"
 _CONTEXTS = "context int, block int, n long, hashes binary, zeros binary, ones binary"
 _SLOTS = "context int, block int, logits binary, gates binary"
@@ -147,12 +149,26 @@ def _added(counts: np.ndarray) -> np.ndarray:
     return keys[firsts] << np.uint64(31) | np.add.reduceat(counts & _COUNT, firsts)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Sorted counts of one block as steps between keys, then counts, all lowest bytes first: most
+    upper bytes are zero, so stored and shuffled blocks compress well."""
+    keys = counts >> np.uint64(31)
+    steps = np.diff(keys, prepend=keys[:1] >> _KEY_BITS << _KEY_BITS)
+    return np.concatenate([steps, counts & _COUNT]).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: pa.Scalar, block: int) -> np.ndarray:
+    numbers = np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.uint64)
+    steps, counts = np.split(numbers, 2)
+    return (np.cumsum(steps, dtype=np.uint64) + (np.uint64(block) << _KEY_BITS)) << np.uint64(31) | counts
+
+
 def _counter(code: PrefixCode):
     def blocks(held: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for k, parts in enumerate(held):
             counts = _added(np.concatenate(parts))
             bounds = np.searchsorted(counts, np.arange(1, 1 << _BLOCK_BITS, dtype=np.uint64) << np.uint64(64 - _BLOCK_BITS))
-            rows = [(i, x.tobytes()) for i, x in enumerate(np.split(counts, bounds)) if len(x)]
+            rows = [(i, _packed(x)) for i, x in enumerate(np.split(counts, bounds)) if len(x)]
             numbers, data = zip(*rows, strict=True)
             arrays = [pa.array([k] * len(rows), pa.int32()), pa.array(numbers, pa.int32()), pa.array(data, pa.binary())]
             yield pa.record_batch(arrays, ["context", "block", "counts"])
@@ -175,7 +191,7 @@ def _counter(code: PrefixCode):
 
 def _sum_block(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every context of a block once, with how often a zero and a one followed."""
-    counts = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for b in batches for x in b.column("counts")]))
+    counts = np.sort(np.concatenate([_unpacked(x, key[1].as_py()) for b in batches for x in b.column("counts")]))
     hashes = (counts >> np.uint64(32)).astype(np.uint32)
     new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
     ones = (counts >> np.uint64(31) & np.uint64(1)).astype(bool)
