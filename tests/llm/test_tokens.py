@@ -103,12 +103,12 @@ def test_weights_learn_through_a_whole_text():
         assert score == pytest.approx(total, rel=1e-3)
 
 
-def test_tables_grow_with_the_contexts_and_hold_their_counts(spark, scratch):
+def test_tables_grow_with_the_contexts_and_hold_their_counts(spark):
     letters = np.random.default_rng(1).integers(97, 123, (60_000, 10), np.uint8)
     letters[:, -1] = 32
     texts = [x.tobytes().decode() for x in np.split(letters, 30)]
     code = context_mixing.prefix_code(np.arange(256))
-    tables = context_mixing.learn_tables(documents(spark, texts), code, scratch)
+    tables = context_mixing.learn_tables(documents(spark, texts), code)
     _, place, hashes = context_mixing._bits(np.frombuffer("\0".join([*texts, ""]).encode(), np.uint8), code)
     for k in (0, 2):
         table, found = tables.logits[k], np.unique(hashes[k])

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonestream.llm.texts import LOWER, WHITESPACE, joined_bytes, mix, prefix_hash, slices, span_hash, word_counts_by_text, word_spans
+from zonestream.sources.paths import remove_own
+from zonestream.sources.tables import run_folder
 
 CONTEXTS = 3
 FREQUENT_WORDS = 1 << 16
@@ -219,21 +221,24 @@ def _filler(sizes: list[int]):
     return fill
 
 
-def learn_tables(training: DataFrame, code: PrefixCode, folder: str) -> Tables:
+def learn_tables(training: DataFrame, code: PrefixCode) -> Tables:
     """Tables from every text of ``training``, each with at least two slots for every context
-    found. The counts are written under ``folder``."""
+    found."""
     spark = training.sparkSession
+    folder = run_folder(spark, "contexts")
     parts = training.select("text").mapInArrow(_counter(code), _PARTS)
     parts.groupBy("context", "block").applyInArrow(_sum_block, _CONTEXTS).write.parquet(f"{folder}/contexts")
     contexts = spark.read.parquet(f"{folder}/contexts")
     found = {r.context: r.n for r in contexts.groupBy("context").agg(F.sum("n").alias("n")).collect()}
     sizes = [max(1 << _BLOCK_BITS, 1 << (2 * found.get(k, 0)).bit_length()) for k in range(CONTEXTS)]
     contexts.mapInArrow(_filler(sizes), _SLOTS).write.parquet(f"{folder}/tables")
+    remove_own(spark, f"{folder}/contexts")
     tables = Tables([np.zeros(n, np.int8) for n in sizes], np.zeros(sizes[-1], np.int8))
     for row in spark.read.parquet(f"{folder}/tables").toLocalIterator():
         start = row.block * (sizes[row.context] >> _BLOCK_BITS)
         for table, data in ((tables.logits[row.context], row.logits), (tables.gates, row.gates)):
             table[start : start + len(data)] = np.frombuffer(data, np.int8)
+    remove_own(spark, f"{folder}/tables")
     return tables
 
 
@@ -347,7 +352,7 @@ def score_texts(docs: DataFrame, training: DataFrame, folder: str) -> DataFrame:
     frequent = np.array(sorted((r.word, r.n) for r in top.collect()) or [(_END_WORD, 0)], dtype=np.int64)
     ends = int(words.filter(F.col("word") == _END_WORD).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
     code = code_for(training)
-    tables = learn_tables(training, code, folder)
+    tables = learn_tables(training, code)
     model = spark.sparkContext.broadcast((tables, code, frequent[:, 0].copy(), np.log10(frequent[:, 1] + 1.0)))
 
     fields = "doc_id long, score double, n_tokens long, n_frequent long, frequent_logs double, rest array<long>"
