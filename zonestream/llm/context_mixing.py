@@ -314,7 +314,9 @@ def _scorer(model: Broadcast):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, code, frequent, frequent_logs = model.value
         for batch in slices(batches, _SCORED_BYTES):
-            words, first = _words(batch.column("text"))
+            parts = [_words(part.column("text")) for part in slices(iter([batch]), _SLICE_BYTES)]
+            words = np.concatenate([found for found, _ in parts])
+            first = np.cumsum(np.concatenate([[0], *(np.diff(offsets) for _, offsets in parts)]))
             place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
             known = frequent[place] == words
             logs = np.concatenate([[0], np.cumsum(np.where(known, frequent_logs[place], 0))])
