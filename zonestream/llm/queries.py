@@ -14,6 +14,7 @@ from zonestream.llm import (
     jaccard_join,
     packing,
     permutation_index,
+    quality_cascade,
     repeated_passages,
     token_counts,
     url_filter,
@@ -120,6 +121,12 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
+    docs = read_table(spark, folder, "documents")
+    return quality_cascade.judge(docs, first="n_words < 50 or 100 * n_repeat_words > 50 * n_words").drop("n_lines")
+
+
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the 400-byte strings that occur more than once."""
     removed = repeated_passages.remove_repeated(read_table(spark, folder, "documents"))
