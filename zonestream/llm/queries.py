@@ -11,10 +11,12 @@ from zonestream.llm import (
     byte_cnn,
     context_mixing,
     decontamination,
+    hard_negatives,
     jaccard_join,
     packing,
     permutation_index,
     quality_cascade,
+    ranked_search,
     repeated_passages,
     token_counts,
     url_filter,
@@ -127,6 +129,20 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_cascade.judge(docs, first="n_words < 50 or 100 * n_repeat_words > 50 * n_words").drop("n_lines")
 
 
+def contrastive_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """Positives and hard negatives of every fiftieth embedding, with a seventh of the labels moved on by one."""
+    vectors = hard_negatives.integer_vectors(read_table(spark, folder, "embeddings"))
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+def documents_by_relevance(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most relevant documents for each benchmark item."""
+    work = run_folder(spark, "ranked-search")
+    ranked_search.build_index(read_table(spark, folder, "documents"), f"{work}/index")
+    return ranked_search.search(spark, f"{work}/index", read_table(spark, folder, "benchmark"), work)
+
+
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the 400-byte strings that occur more than once."""
     removed = repeated_passages.remove_repeated(read_table(spark, folder, "documents"))
