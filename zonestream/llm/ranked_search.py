@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from zonestream.llm.texts import LOWER, joined_bytes, prefix_hash, slices, span_hash, word_counts_by_text, word_spans
 from zonestream.sources import paths
 
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 BLOCK_TERMS = 1 << 18
 CELLS_AT_ONCE = 1 << 16
 INDEX = (
