@@ -15,6 +15,7 @@ from zonestream.__main__ import main
 from zonestream.kinds import TEMPERATURE_HUMIDITY as TH
 from zonestream.operators import messages, records, zoning
 from zonestream.plans import batch, reports, streams
+from zonestream.sources.sinks import read_snapshot
 from zonestream.sources.topics import stream_records
 from zonestream.streaming import jobs
 from zonestream.streaming.runner import await_all
@@ -77,7 +78,7 @@ def test_strict_monitor_on_a_clean_feed_gives_the_batch_means(spark, folder, scr
     judged.filter(F.col("verdict") == "ok").select(*records.RECORD_COLUMNS).write.parquet(f"{scratch}/clean")
     handles = jobs.monitor(stream_records(spark, f"{scratch}/clean", TH.topic), TH, f"{scratch}/tables", on_invalid="fail")
     await_all(handles.queries)
-    assert_same_rows(spark_rows(spark.read.parquet(handles.tables["snapshot"])), spark_rows(batch.flagship(spark, folder)))
+    assert_same_rows(spark_rows(read_snapshot(spark, handles.tables["snapshot"])), spark_rows(batch.flagship(spark, folder)))
 
 
 def test_rezoning_replaces_the_table_only_when_complete(spark, scratch):

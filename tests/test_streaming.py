@@ -13,6 +13,8 @@ from zonestream.kinds import RECORD_SCHEMA, TEMPERATURE_HUMIDITY
 from zonestream.operators import messages, zoning
 from zonestream.operators.aggregates import zone_averages
 from zonestream.plans import batch
+from zonestream.sources.sinks import read_snapshot
+from zonestream.sources.steps import read_steps
 from zonestream.sources.topics import stream_records
 from zonestream.streaming import jobs
 from zonestream.streaming.runner import StreamGroupFailed, await_all
@@ -51,8 +53,8 @@ def zoned_stream(spark, landing):
     return zoning.with_zone(messages.ingest(records, TEMPERATURE_HUMIDITY))
 
 
-def means(spark, path):
-    rows = spark.read.parquet(path).select("window_start", "avg_temperature").collect()
+def means(spark, table):
+    rows = (spark.read.parquet(table) if isinstance(table, str) else table).select("window_start", "avg_temperature").collect()
     return sorted((r[0].strftime("%H:%M"), r[1]) for r in rows)
 
 
@@ -60,7 +62,7 @@ def test_complete_mode_never_drops_late_rows(spark, scratch):
     land_batches(spark, f"{scratch}/in", LATE_BATCHES)
     handles = jobs.snapshot_job(zoned_stream(spark, f"{scratch}/in"), ("temperature",), f"{scratch}/out", "snap")
     await_all(handles.queries)
-    assert means(spark, handles.tables["snapshot"]) == [("12:00", 40.0), ("12:04", 70.0), ("12:05", 40.0)]
+    assert means(spark, read_snapshot(spark, handles.tables["snapshot"])) == [("12:00", 40.0), ("12:04", 70.0), ("12:05", 40.0)]
 
 
 def test_update_mode_re_emits_changed_windows_and_drops_late_rows(spark, scratch):
@@ -121,7 +123,7 @@ def test_complete_snapshot_equals_batch_however_split(spark, scratch, data_root)
     handles = jobs.monitor(stream_records(spark, landing, "temperature_humidity", max_files_per_trigger=1),
                            TEMPERATURE_HUMIDITY, f"{scratch}/tables")
     await_all(handles.queries)
-    assert_same_rows(spark_rows(spark.read.parquet(handles.tables["snapshot"])), spark_rows(batch.flagship(spark, folder)))
+    assert_same_rows(spark_rows(read_snapshot(spark, handles.tables["snapshot"])), spark_rows(batch.flagship(spark, folder)))
     raw = spark.read.parquet(handles.tables["raw"])
     assert_same_rows(spark_rows(raw), spark_rows(batch.zone_temperature_humidity(spark, folder)))
     quarantined = spark.read.parquet(handles.tables["quarantine"]).count()
@@ -142,7 +144,7 @@ def test_redelivered_records_are_emitted_once_and_late_new_ones_kept(spark, scra
     os.utime(f"{landing}/later.parquet", (1_800_000_000, 1_800_000_000))
     handles = jobs.dedupe_job(stream_records(spark, landing, max_files_per_trigger=1), f"{scratch}/out", "records")
     await_all(handles.queries)
-    offsets = sorted(r["offset"] for r in spark.read.parquet(handles.tables["table"]).collect())
+    offsets = sorted(r["offset"] for r in read_steps(spark, handles.tables["table"], RECORD_SCHEMA).collect())
     assert offsets == [0, 1, 2, 3, 4]
 
 

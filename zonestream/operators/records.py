@@ -6,13 +6,19 @@ three are copies of one record. A producer resend is a new record with a new off
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonestream.kinds import RECORD_COLUMNS, RECORD_ID
 from zonestream.sources.tables import shared_folder
 
 
+OFFSETS_PER_BLOCK = 1 << 20
+#: Offsets ``first`` to ``last`` of a topic partition, all seen; no range crosses a block.
+OFFSET_RANGES = "topic string, partition int, block long, first long, last long"
+_BLOCK_ID = ["topic", "partition", "block"]
+
+
 def dedupe(records: DataFrame) -> DataFrame:
     """One row per record id.
 
@@ -78,3 +84,33 @@ def resent_readings(records: DataFrame) -> DataFrame:
         "first_offset",
         "last_offset",
     )
+
+
+def _block(offset: str) -> Column:
+    return F.floor(F.col(offset) / F.lit(OFFSETS_PER_BLOCK)).cast("long")
+
+
+def unseen_records(records: DataFrame, seen: DataFrame) -> DataFrame:
+    """Records whose offset lies in no range of ``seen``, once each.
+
+    Records and ranges are sorted together by offset, block by block, so that a record
+    only has to look at the greatest end of the ranges that began before it.
+    """
+    starts = seen.select("topic", "partition", F.col("first").alias("offset"), F.col("last").alias("_seen_to"))
+    rows = dedupe(records).unionByName(starts, allowMissingColumns=True).withColumn("block", _block("offset"))
+    earlier = Window.partitionBy(*_BLOCK_ID).orderBy("offset", F.desc_nulls_last("_seen_to"))
+    reached = F.max("_seen_to").over(earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    new = rows.withColumn("_reached", reached).filter("_seen_to is null and (_reached is null or _reached < offset)")
+    return new.select(*RECORD_COLUMNS)
+
+
+def merge_ranges(seen: DataFrame, records: DataFrame) -> DataFrame:
+    """The ranges of ``seen`` with the offsets of ``records`` added, neighbours merged."""
+    points = records.select("topic", "partition", _block("offset").alias("block"), F.col("offset").alias("first"), F.col("offset").alias("last"))
+    in_block = Window.partitionBy(*_BLOCK_ID).orderBy("first", "last")
+    before = F.max("last").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(before.isNull() | (F.col("first") > before + 1), F.col("first"))
+    ranges = seen.unionByName(points.distinct()).withColumn("_opens", opens)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = ranges.withColumn("_start", F.max("_opens").over(so_far))
+    return ranges.groupBy(*_BLOCK_ID, "_start").agg(F.max("last").alias("last")).select(*_BLOCK_ID, F.col("_start").alias("first"), "last")

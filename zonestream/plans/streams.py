@@ -16,6 +16,8 @@ from zonestream.kinds import CO2, KINDS, RECORD_COLUMNS, SOIL_MOISTURE, TEMPERAT
 from zonestream.kinds import ZONE_ID
 from zonestream.operators import messages, zoning
 from zonestream.sources import paths
+from zonestream.sources.sinks import read_snapshot
+from zonestream.sources.steps import read_steps
 from zonestream.sources.tables import MESSAGES, RAW, ZONES, read_table, run_folder, table_path
 from zonestream.sources.topics import stream_records, stream_table
 from zonestream.streaming import jobs
@@ -65,7 +67,7 @@ def monitor_temperature_humidity(spark: SparkSession, folder: str) -> DataFrame:
     names the record's verdict. Without invalid records it returns the snapshot.
     """
     handles = _monitor(spark, folder, TH, "fail", "monitor")
-    return spark.read.parquet(handles.tables["snapshot"])
+    return read_snapshot(spark, handles.tables["snapshot"])
 
 
 def monitor_temperature_humidity_quarantine(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -73,19 +75,19 @@ def monitor_temperature_humidity_quarantine(spark: SparkSession, folder: str, ma
     appended and averaged; returns the final 1-minute zone-mean snapshot.
     ``max_files`` bounds a micro-batch, for a long backlog."""
     handles = _monitor(spark, folder, TH, "quarantine", "monitor_th", max_files)
-    return spark.read.parquet(handles.tables["snapshot"])
+    return read_snapshot(spark, handles.tables["snapshot"])
 
 
 def monitor_co2(spark: SparkSession, folder: str) -> DataFrame:
     """The monitoring job for CO2; returns the final 1-minute zone-mean snapshot."""
     handles = _monitor(spark, folder, CO2, "quarantine", "monitor_co2")
-    return spark.read.parquet(handles.tables["snapshot"])
+    return read_snapshot(spark, handles.tables["snapshot"])
 
 
 def monitor_soil_moisture(spark: SparkSession, folder: str) -> DataFrame:
     """The monitoring job for soil moisture; returns the final 1-minute zone-mean snapshot."""
     handles = _monitor(spark, folder, SOIL_MOISTURE, "quarantine", "monitor_soil_moisture")
-    return spark.read.parquet(handles.tables["snapshot"])
+    return read_snapshot(spark, handles.tables["snapshot"])
 
 
 def monitor_all_topics(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +106,8 @@ def monitor_all_topics(spark: SparkSession, folder: str) -> DataFrame:
     parts = None
     for kind, handles in zip(KINDS, all_handles):
         for role, column in (("raw", "raw_rows"), ("quarantine", "quarantined_rows"), ("snapshot", "snapshot_rows")):
-            counted = spark.read.parquet(handles.tables[role]).agg(F.count(F.lit(1)).alias("n"))
+            read = read_snapshot if role == "snapshot" else lambda session, path: session.read.parquet(path)
+            counted = read(spark, handles.tables[role]).agg(F.count(F.lit(1)).alias("n"))
             counted = counted.select(F.lit(kind.topic).alias("topic"), F.lit(column).alias("role"), "n")
             parts = counted if parts is None else parts.unionByName(counted)
     report = parts.groupBy("topic").pivot("role", ["raw_rows", "quarantined_rows", "snapshot_rows"]).agg(F.sum("n"))
@@ -137,7 +140,8 @@ def running_zone_avg(spark: SparkSession, folder: str) -> DataFrame:
     revise their old windows."""
     base = run_folder(spark, "running_zone_avg")
     handles = jobs.snapshot_job(_zoned_readings_stream(spark, folder), TH.measures, base, "zone_minute_avg")
-    return _finish(spark, handles, "snapshot")
+    await_all(handles.queries)
+    return read_snapshot(spark, handles.tables["snapshot"])
 
 
 def watermarked_run(
@@ -262,7 +266,8 @@ def snapshot_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table streamed into a complete 1-minute zone-mean snapshot."""
     base = run_folder(spark, "snapshot_sink")
     handles = jobs.snapshot_job(_raw_stream(spark, folder), TH.measures, base, "zone_minute_avg")
-    return _finish(spark, handles, "snapshot")
+    await_all(handles.queries)
+    return read_snapshot(spark, handles.tables["snapshot"])
 
 
 def stream_raw_table_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,7 +276,8 @@ def stream_raw_table_hourly(spark: SparkSession, folder: str) -> DataFrame:
     handles = jobs.snapshot_job(
         _raw_stream(spark, folder), TH.measures, base, "zone_hourly_avg", window="1 hour", lateness=None, counts=True
     )
-    return _finish(spark, handles, "snapshot")
+    await_all(handles.queries)
+    return read_snapshot(spark, handles.tables["snapshot"])
 
 
 def resumable_monitor(
@@ -281,7 +287,7 @@ def resumable_monitor(
 
     Records already seen in this or an earlier run with the same ``base`` are
     skipped by record id, so a redelivery after a restart appends nothing twice;
-    invalid records are quarantined. One query keeps the ids seen and stores each new
+    invalid records are quarantined. One query keeps the offsets seen and stores each new
     record; all outputs stream from that store. ``max_files`` bounds a micro-batch.
     Returns once every file present is processed.
     """
@@ -289,12 +295,33 @@ def resumable_monitor(
     records = stream_records(spark, landing, kind.topic, max_files_per_trigger=max_files)
     unique = jobs.dedupe_job(records, base, f"records_{kind.name}")
     await_all(unique.queries)
-    records = stream_records(spark, unique.tables["table"], kind.topic, max_files_per_trigger=max_files)
+    stored = {"recursiveFileLookup": "true"}
+    records = stream_records(spark, unique.tables["table"], kind.topic, max_files_per_trigger=max_files, options=stored)
     handles = jobs.monitor(records, kind, base, snapshot=snapshot)
     await_all(handles.queries)
     return handles
 
 
+def compactable_ingest(spark: SparkSession, landing: str, base: str, kind=TH, files_per_batch: int | None = None) -> str:
+    """One run of raw ingestion over the record files in ``landing`` that no earlier run with
+    the same ``base`` has read; returns the raw table's path.
+
+    Every micro-batch leaves its own small files there.
+    :func:`zonestream.sources.steps.compact` merges them, between runs or during one;
+    :func:`read_raw` reads the table.
+    """
+    kind = kind_of(kind)
+    records = stream_records(spark, landing, kind.topic, max_files_per_trigger=files_per_batch)
+    handles = jobs.monitor(records, kind, base, snapshot=False, compactable=True)
+    await_all(handles.queries)
+    return handles.tables["raw"]
+
+
+def read_raw(spark: SparkSession, path: str, kind=TH) -> DataFrame:
+    """The rows of a raw table that :func:`compactable_ingest` writes."""
+    return read_steps(spark, path, kind_of(kind).zoned_schema)
+
+
 def dedupe_records_run(spark: SparkSession, landing: str, base: str, name: str = "records") -> jobs.JobHandles:
     """One run of the record-dedupe stream over the files in ``landing``: each record
     id is emitted the first time it is seen, across runs sharing ``base``."""

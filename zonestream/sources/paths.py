@@ -32,6 +32,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none where it does not exist."""
+    fs, hpath = _fs_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()] if fs.exists(hpath) else []
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files in the folder."""
+    fs, hpath = _fs_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; the target must not exist yet."""
+    fs, old = _fs_path(spark, source)
+    _, new = _fs_path(spark, target)
+    fs.mkdirs(new.getParent())
+    if fs.exists(new) or not fs.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a table that the calling job wrote itself in this run and needs no more."""
     fs, hpath = _fs_path(spark, path)

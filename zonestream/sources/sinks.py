@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from zonestream.kinds import CHECKPOINT_SUFFIX
+from zonestream.sources.steps import Snapshots, put, read_latest
 
 
 def table_location(base: str, name: str) -> str:
@@ -73,18 +74,50 @@ def snapshot_stream(
 ) -> StreamingQuery:
     """After every micro-batch, replace the table at ``path`` with the aggregate.
 
-    In complete mode each batch carries the whole aggregate, so overwriting keeps
-    the latest snapshot; a replayed batch overwrites with the same rows.
+    In complete mode each batch carries the whole aggregate, so the last snapshot is
+    current; a replayed batch gives the same rows. Parquet snapshots are versions that
+    take each other's place in one action, so a reader always finds a whole one (see
+    :func:`read_snapshot`). Other formats overwrite the table and need a log of their own.
     """
+    snapshots = Snapshots(path)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.format(table_format).mode("overwrite").save(path)
+        if table_format == "parquet":
+            snapshots.replace(batch)
+        else:
+            batch.write.format(table_format).mode("overwrite").save(path)
 
     writer = aggregate.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = named(writer, query_name)
     return with_trigger(writer.foreachBatch(replace), trigger).start()
 
 
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The latest Parquet snapshot at ``path``."""
+    latest = read_latest(spark, path)
+    if latest is None:
+        raise FileNotFoundError(f"no snapshot has been written to {path}")
+    return latest
+
+
+def step_stream(
+    stream: DataFrame, base: str, name: str, trigger: dict | None = None, query_name: str | None = None
+) -> StreamingQuery:
+    """Append a stream to the table ``base + name`` under checkpoint ``... + _chk``, each
+    micro-batch as a step of its own (see :mod:`zonestream.sources.steps`).
+
+    Such a table can be compacted while the stream runs. A replayed micro-batch is not
+    written twice.
+    """
+    path = table_location(base, name)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        put(batch, path, batch_id)
+
+    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint_location(base, name))
+    return with_trigger(named(writer.foreachBatch(add), query_name), trigger).start()
+
+
 def console_stream(aggregate: DataFrame, output_mode: str = "complete", trigger: dict | None = None) -> StreamingQuery:
     """Print the aggregate after every micro-batch, as an operator's console does."""
     writer = aggregate.writeStream.outputMode(output_mode).format("console").option("truncate", "false")

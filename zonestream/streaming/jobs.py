@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonestream.functions import parsing
-from zonestream.kinds import DEFAULT_ZONES, RAW_TABLE, RECORD_ID, TEMPERATURE_HUMIDITY, SensorKind, kind_of
+from zonestream.kinds import DEFAULT_ZONES, RAW_TABLE, RECORD_SCHEMA, TEMPERATURE_HUMIDITY, SensorKind, kind_of
 from zonestream.operators import messages, zoning
 from zonestream.operators.aggregates import window_means, zone_averages
-from zonestream.sources import paths, sinks
+from zonestream.operators.records import OFFSET_RANGES, merge_ranges, unseen_records
+from zonestream.sources import paths, sinks, steps
 
 
 @dataclass
@@ -64,6 +65,7 @@ def monitor(
     trigger: dict | None = None,
     snapshot: bool = True,
     snapshot_sink: str = "table",
+    compactable: bool = False,
 ) -> JobHandles:
     """The monitoring job for one topic.
 
@@ -74,7 +76,9 @@ def monitor(
     declared lateness has no effect in complete mode: no late row is dropped.
     ``snapshot_sink`` sends the snapshot to a table (``"table"``, replaced after
     every batch and checkpointed), to the console (``"console"``) or to Spark's
-    in-memory table named after the snapshot (``"memory"``).
+    in-memory table named after the snapshot (``"memory"``). ``compactable`` writes the
+    raw table in steps, so that its small files can be merged while the job runs; read it
+    with :func:`zonestream.sources.steps.read_steps`.
     """
     if snapshot_sink not in ("table", "console", "memory"):
         raise ValueError(f"snapshot_sink must be 'table', 'console' or 'memory', not {snapshot_sink!r}")
@@ -91,9 +95,10 @@ def monitor(
     try:
         raw = raw_table_name(kind)
         handles.tables["raw"] = sinks.table_location(base, raw)
-        handles.queries.append(
-            sinks.append_stream(zoned, base, raw, table_format, trigger, query_name=f"{kind.name}_raw")
-        )
+        if compactable:
+            handles.queries.append(sinks.step_stream(zoned, base, raw, trigger, f"{kind.name}_raw"))
+        else:
+            handles.queries.append(sinks.append_stream(zoned, base, raw, table_format, trigger, query_name=f"{kind.name}_raw"))
         if on_invalid == "quarantine":
             name = quarantine_name(kind)
             handles.tables["quarantine"] = sinks.table_location(base, name)
@@ -186,19 +191,27 @@ def watermarked_job(
     return JobHandles([query], {"table": path})
 
 
-def unique_records(records: DataFrame) -> DataFrame:
-    """Each record the first time its id is seen.
+def dedupe_job(records: DataFrame, base: str, name: str, trigger: dict | None = None) -> JobHandles:
+    """Store each record the first time its id is seen, across restarts.
 
-    The seen ids are kept with no expiry, keyed and spread over the shuffle
-    partitions. So a redelivery of any age is recognised, and a new record is kept
-    however late it arrives.
+    Each micro-batch adds a step to the table. What was seen is kept beside it as merged
+    ranges of offsets, so it grows with the gaps between offsets and not with the records,
+    and a redelivery of any age is recognised. A replayed micro-batch finds the ranges as
+    they were before it.
     """
-    return records.dropDuplicates(RECORD_ID)
-
+    path, seen = sinks.table_location(base, name), steps.Snapshots(sinks.table_location(base, f"{name}_seen"))
 
-def dedupe_job(records: DataFrame, base: str, name: str, table_format: str = "parquet", trigger: dict | None = None):
-    """Emit each record the first time its id is seen, across restarts."""
-    return append_job(unique_records(records), base, name, table_format, trigger)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        before = steps.read_latest(session, seen.path, before=batch_id)
+        if before is None:
+            before = session.createDataFrame([], OFFSET_RANGES)
+        new = session.read.schema(RECORD_SCHEMA).parquet(steps.put(unseen_records(batch, before), path, batch_id))
+        seen.replace(merge_ranges(before, new), batch_id)
+
+    writer = records.writeStream.option("checkpointLocation", sinks.checkpoint_location(base, name))
+    query = sinks.with_trigger(sinks.named(writer.foreachBatch(store), name), trigger).start()
+    return JobHandles([query], {"table": path, "seen": seen.path})
 
 
 def publish_job(records: DataFrame, base: str, name: str = "published", trigger: dict | None = None, **sink) -> JobHandles:
