@@ -15,6 +15,7 @@ from zonestream.functions.timecols import MICROS_PER_DAY, flat_window, utc_day,
 from zonestream.kinds import CO2, KINDS, RECORD_ID, SENSOR_ID, SOIL_MOISTURE, TIMESTAMP, UNKNOWN_ZONE, ZONE_ID
 from zonestream.operators import messages, records
 from zonestream.operators.aggregates import is_finite
+from zonestream.operators.medians import exact_medians
 from zonestream.operators.ordering import running_max
 from zonestream.plans.batch import TH, all_readings, raw_history, registry, topic_messages, zone_table_join
 from zonestream.sources.sinks import table_location
@@ -43,11 +44,17 @@ def micro_batch_lag(spark: SparkSession, folder: str) -> DataFrame:
     covered = running_max(points, ["topic", "partition"], "_back", "_earliest", block, "_read_by", include_current=True)
     covered = covered.filter(F.col("_sent").isNotNull() & F.col("_read_by").isNotNull())
     lag = (-F.col("_read_by") - F.col("_sent")) / F.lit(1e6)
-    return covered.groupBy(F.timestamp_micros(-F.col("_read_by")).alias("batch_time"), "topic").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.avg(lag).alias("avg_lag_seconds"),
-        F.median(lag).alias("median_lag_seconds"),
-        F.max(lag).alias("max_lag_seconds"),
+    shared_folder(spark)
+    lags = covered.groupBy(F.timestamp_micros(-F.col("_read_by")).alias("batch_time"), "topic", lag.alias("lag"))
+    lags = lags.agg(F.count(F.lit(1)).alias("copies")).checkpoint()
+    summary = lags.groupBy("batch_time", "topic").agg(
+        F.sum("copies").alias("records"),
+        (F.sum(F.col("lag") * F.col("copies")) / F.sum("copies")).alias("avg_lag_seconds"),
+        F.max("lag").alias("max_lag_seconds"),
+    )
+    middle = exact_medians(lags, ["batch_time", "topic"], "lag", "median_lag_seconds", "copies")
+    return summary.join(middle, ["batch_time", "topic"]).select(
+        "batch_time", "topic", "records", "avg_lag_seconds", "median_lag_seconds", "max_lag_seconds"
     )
 
 
@@ -55,18 +62,22 @@ def sensor_calibration_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's daily median temperature and humidity beside those of its zone.
 
     A sensor far from its zone is miscalibrated or badly placed. NaN and infinite values
-    are left out. Medians are exact; they merge counts per distinct value, so their
-    memory follows the resolution of the sensors and not the number of readings.
+    are left out. Readings are counted once per sensor, day and value; the medians of
+    sensors and zones both come from these counts.
     """
     finite = [F.when(is_finite(m), F.col(m)).alias(m) for m in TH.measures]
     zoned = zone_table_join(spark, folder).filter(F.col(ZONE_ID) != UNKNOWN_ZONE)
-    zoned = zoned.select(SENSOR_ID, utc_day(TIMESTAMP).alias("day"), ZONE_ID, *finite)
-    zones = zoned.groupBy(ZONE_ID, "day").agg(*[F.median(m).alias(f"zone_median_{m}") for m in TH.measures])
-    sensors = zoned.groupBy(SENSOR_ID, "day", ZONE_ID).agg(
-        F.count(F.lit(1)).alias("readings"), *[F.median(m).alias(f"median_{m}") for m in TH.measures]
-    )
+    sensor, zone = [SENSOR_ID, "day", ZONE_ID], [ZONE_ID, "day"]
+    counts = zoned.select(SENSOR_ID, utc_day(TIMESTAMP).alias("day"), ZONE_ID, *finite)
+    counts = counts.groupBy(*sensor, *TH.measures).agg(F.count(F.lit(1)).alias("copies"))
+    shared_folder(spark)
+    counts = counts.checkpoint()
+    result = counts.groupBy(*sensor).agg(F.sum("copies").alias("readings"))
+    for measure in TH.measures:
+        result = result.join(exact_medians(counts, sensor, measure, f"median_{measure}", "copies"), sensor, "left")
+        result = result.join(exact_medians(counts, zone, measure, f"zone_median_{measure}", "copies"), zone, "left")
     medians = [c for m in TH.measures for c in (f"median_{m}", f"zone_median_{m}")]
-    return sensors.join(zones, [ZONE_ID, "day"]).select(SENSOR_ID, "day", ZONE_ID, "readings", *medians)
+    return result.select(SENSOR_ID, "day", ZONE_ID, "readings", *medians)
 
 
 def sensor_readings_aligned(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,13 +123,12 @@ def forecast_zone_temperature(spark: SparkSession, folder: str) -> DataFrame:
     whole history. Live readings are only used for the actual medians.
     """
     history = raw_history(spark, folder).filter(is_finite("temperature")).withColumn("hour", utc_hour_of_day(TIMESTAMP))
-    by_zone = history.groupBy(ZONE_ID, "hour").agg(F.median("temperature").alias("_zone"))
-    by_hour = history.groupBy("hour").agg(F.median("temperature").alias("_all"))
-    overall = history.agg(F.median("temperature")).first()[0] or 0.0
+    by_zone = exact_medians(history, [ZONE_ID, "hour"], "temperature", "_zone")
+    by_hour = exact_medians(history, ["hour"], "temperature", "_all")
+    overall = (exact_medians(history, [], "temperature", "_overall").first() or [0.0])[0]
     live = zone_table_join(spark, folder).filter(is_finite("temperature"))
-    actual = live.groupBy(ZONE_ID, F.window(TIMESTAMP, "1 hour").alias("window")).agg(
-        F.median("temperature").alias("actual_temperature")
-    )
+    live = live.select(ZONE_ID, F.window(TIMESTAMP, "1 hour").alias("window"), "temperature")
+    actual = exact_medians(live, [ZONE_ID, "window"], "temperature", "actual_temperature")
     hours = actual.withColumn("hour", utc_hour_of_day("window.start"))
     return hours.join(by_zone, [ZONE_ID, "hour"], "left").join(by_hour, "hour", "left").select(
         ZONE_ID,
