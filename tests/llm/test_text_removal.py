@@ -75,7 +75,7 @@ def hits_by_hand(text, items, window=10):
             if ids := where.get(tuple(words[i : i + n])):
                 hit.update(range(i, i + n))
                 found |= ids
-    return len(words), len(hit), sorted(found)
+    return len(words), len(hit), sorted(found - {None})
 
 
 def check_scan(docs, items):
@@ -123,9 +123,21 @@ def test_items_without_an_id_are_found_and_cut_but_not_listed(spark):
     assert {r.text for r in decontamination.remove_items(docs, items).collect()} == {prose(8, 30) + " ", prose(9, 30) + " "}
 
 
-def test_no_items_and_too_many(spark, monkeypatch):
+def test_no_items(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.scan(documents(spark, ["a b", None]), none).filter("n_hit > 0").count() == 0
-    monkeypatch.setattr(decontamination, "MAX_ITEM_BYTES", 3)
-    with pytest.raises(ValueError, match="test items"):
-        decontamination.load_items(spark.createDataFrame([(1, "long text")], "item_id long, text string"))
+
+
+def test_items_in_many_parts_give_what_one_automaton_gives(spark, monkeypatch):
+    items = [(i, prose(i, 14 + 9 * i)) for i in range(8)] + [(None, prose(20, 30)), (9, "three"), (10, prose(1, 23))]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    inner = prose(7, 77).split()
+    texts = [f"{prose(50, 20)} {prose(i, 14 + 9 * i)} {prose(60 + i, 90)}" for i in range(8)]
+    texts += [" ".join(inner[20:50]) + " " + prose(3, 41) + " " + prose(70, 99), "one two three", prose(20, 30) + " " + prose(71, 60), None, ""]
+    docs = documents(spark, texts)
+    cleaned = {r.doc_id: r.text for r in decontamination.remove_items(docs, table).collect()}
+    monkeypatch.setattr(decontamination, "PART_BYTES", 900)
+    assert decontamination.item_parts(table)[0] > 2
+    check_scan(docs, table)
+    parts = decontamination.remove_items(docs, table)
+    assert parts.schema == docs.schema and {r.doc_id: r.text for r in parts.collect()} == cleaned

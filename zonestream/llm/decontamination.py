@@ -8,16 +8,21 @@ pass. The automaton only runs over stretches of words that items use at all.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from zonestream.sources.tables import run_folder
 
 WINDOW_WORDS = 10
 MAX_COVERAGE = 0.5
-MAX_ITEM_BYTES = 64 << 20
+#: Text in one automaton, which takes some 150 times as much memory.
+PART_BYTES = 1 << 20
 
 _FOLD = np.full(256, 32, dtype=np.uint8)
 _FOLD[48:58] = np.arange(48, 58)
@@ -120,68 +125,144 @@ class ItemAutomaton:
         return ranges, items
 
 
-def load_items(items: DataFrame, window: int = WINDOW_WORDS) -> ItemAutomaton:
-    """The automaton of ``item_id, text``. Test sets are small and go to every task whole;
-    more than ``MAX_ITEM_BYTES`` of text is refused before anything is collected."""
-    size = items.selectExpr("coalesce(sum(octet_length(text)), 0) n").first().n
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"{size} bytes of test items; split them and run once for each part")
-    rows = items.select("item_id", "text").distinct().collect()
-    return ItemAutomaton([(row.item_id, row.text) for row in rows], window)
+def _pieces(window: int):
+    """Cut long items so that every window lies whole in one piece."""
+    step = max(1, PART_BYTES // 64)
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for item_id, text in zip(batch.column("item_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                words = words_of(text)
+                last = max(len(words) - window, 0)
+                rows += [(item_id, b" ".join(words[at : at + step + window - 1]).decode()) for at in range(0, last + 1, step)]
+            ids, texts = zip(*rows, strict=True) if rows else ((), ())
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(texts, pa.string())], ["item_id", "text"])
 
-def scan(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``doc_id, n_words, n_hit, items`` for every row of ``doc_id, text``.
+    return cut
 
-    A window is ``window`` consecutive words of an item, or a whole shorter item.
-    ``n_hit`` counts the document's words inside any occurrence of one; ``items`` lists
-    the items whose windows occur, without those that have no id. A null or wordless text has no hits.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(load_items(items, window))
 
+Item = tuple[int | None, str]
+
+
+def item_parts(items: DataFrame, window: int = WINDOW_WORDS) -> tuple[int, Iterator[list[Item]]]:
+    """All of ``item_id, text`` in parts of about ``PART_BYTES`` of text: their number, and each in turn."""
+    spark = items.sparkSession
+    table = f"{run_folder(spark, 'benchmark-items')}/items"
+    rows = items.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("text is not null").distinct()
+    rows.mapInArrow(_pieces(window), "item_id long, text string").write.parquet(table)
+    pieces = spark.read.parquet(table)
+    size = pieces.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    number = max(1, math.ceil(size / PART_BYTES))
+    own = lambda part: pieces.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(number)) == part)
+    return number, ([(row.item_id, row.text) for row in own(part).collect()] for part in range(number))
+
+
+SCANNED = "doc_id long, n_words long, ranges array<struct<first: int, last: int>>, items array<long>"
+
+
+def _finder(items: list[Item], window: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = shared.value
+        automaton = ItemAutomaton(items, window)
+        kinds = (pa.int64(), pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])), pa.list_(pa.int64()))
         for batch in batches:
             rows = []
             for text in batch.column("text"):
                 words = words_of(text.as_py())
                 ranges, found = automaton.hits(words)
-                rows.append((len(words), sum(b - a for a, b in ranges), sorted(found - {None})))
-            n_words, n_hit, found = zip(*rows, strict=True) if rows else ((), (), ())
-            arrays = [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(found, pa.list_(pa.int64()))]
-            yield pa.record_batch([batch.column("doc_id"), *arrays], ["doc_id", "n_words", "n_hit", "items"])
+                rows.append((len(words), [{"first": a, "last": b} for a, b in ranges], sorted(found - {None})))
+            columns = list(zip(*rows, strict=True)) if rows else [()] * 3
+            arrays = [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)]
+            yield pa.record_batch([batch.column("doc_id"), *arrays], ["doc_id", "n_words", "ranges", "items"])
+
+    return find
+
+
+def _joined(ranges: F.Column) -> F.Column:
+    """Sorted ranges with overlapping and adjoining ones merged."""
+    last = lambda done: F.element_at(done, -1)
+    begin = F.slice(ranges, 1, 1)
+
+    def add(done: F.Column, new: F.Column) -> F.Column:
+        grown = F.struct(last(done)["first"].alias("first"), F.greatest(last(done)["last"], new["last"]).alias("last"))
+        merged = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(grown))
+        return F.when(new["first"] <= last(done)["last"], merged).otherwise(F.concat(done, F.array(new)))
+
+    return F.when(F.size(ranges) > 0, F.aggregate(ranges, begin, add)).otherwise(ranges)
+
+
+def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """``doc_id, n_words, ranges, items`` for every row of ``doc_id, text``: its words inside
+    windows of items, as ranges from ``first`` to before ``last``, and those items' ids.
+
+    Items that fill several automata take a pass over the documents each, whose hits are
+    stored and merged by ``doc_id``; ids must be distinct then.
+    """
+    texts = docs.select("doc_id", "text")
+    number, parts = item_parts(items, window)
+    if number == 1:
+        return texts.mapInArrow(_finder(next(parts), window), SCANNED)
+    table = f"{run_folder(docs.sparkSession, 'benchmark-hits')}/hits"
+    for part in parts:
+        texts.mapInArrow(_finder(part, window), SCANNED).write.mode("append").parquet(table)
+    merged = docs.sparkSession.read.schema(SCANNED).parquet(table).groupBy("doc_id").agg(
+        F.max("n_words").alias("n_words"),
+        F.array_sort(F.flatten(F.collect_list("ranges"))).alias("ranges"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+    )
+    return merged.withColumn("ranges", _joined(F.col("ranges")))
+
+
+def scan(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """``doc_id, n_words, n_hit, items`` for every row of ``doc_id, text``.
+
+    A window is ``window`` consecutive words of an item, or a whole shorter item.
+    ``n_hit`` counts the document's words inside any occurrence of one; ``items`` lists
+    the items whose windows occur, without those that have no id. A null or wordless text has no hits.
+    """
+    hit = F.aggregate("ranges", F.lit(0).cast("long"), lambda total, r: total + r["last"] - r["first"])
+    return find_items(docs, items, window).select("doc_id", "n_words", hit.alias("n_hit"), "items")
+
 
-    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, n_words long, n_hit long, items array<long>")
+def _clean(text: str | None, ranges: list[tuple[int, int]], max_coverage: float) -> str | None:
+    """The text without the ranges of words; null where they are too much of it."""
+    if not ranges:
+        return text
+    data, kept, at = text.encode(), [], 0
+    places = [m.span() for m in _WORD.finditer(data.translate(_FOLD))]
+    if sum(b - a for a, b in ranges) > max_coverage * len(places):
+        return None
+    for first, last in ranges:
+        kept.append(data[at : places[first][0]])
+        at = places[last - 1][1]
+    return b"".join([*kept, data[at:]]).decode()
 
 
 def remove_items(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, max_coverage: float = MAX_COVERAGE) -> DataFrame:
     """The rows of ``docs`` with every hit passage cut from ``text``; other columns stay.
 
     A document with more than ``max_coverage`` of its words in hit passages is dropped.
-    Documents without hits are returned unchanged.
+    Documents without hits are returned unchanged. Items of any size will do; where they
+    fill several automata, ``doc_id`` must be distinct.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(load_items(items, window))
-
-    def clean(text: str | None) -> str | None:
-        words = words_of(text)
-        ranges, _ = shared.value.hits(words)
-        if not ranges:
-            return text
-        if sum(b - a for a, b in ranges) > max_coverage * len(words):
-            return None
-        data, kept, at = text.encode(), [], 0
-        places = [m.span() for m in _WORD.finditer(data.translate(_FOLD))]
-        for first, last in ranges:
-            kept.append(data[at : places[first][0]])
-            at = places[last - 1][1]
-        return b"".join([*kept, data[at:]]).decode()
+    number, parts = item_parts(items, window)
+    only = next(parts) if number == 1 else None
+    found = "_ranges_in_items"
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = None if only is None else ItemAutomaton(only, window)
         for batch in batches:
-            at = batch.schema.get_field_index("text")
-            before = batch.column(at)
-            after = pa.array([clean(text.as_py()) for text in before], pa.string())
+            before = batch.column("text")
+            if automaton is not None:
+                ranges = [automaton.hits(words_of(text.as_py()))[0] for text in before]
+            else:
+                ranges = [[(r["first"], r["last"]) for r in row or ()] for row in batch.column(found).to_pylist()]
+                batch = batch.drop_columns([found])
+            after = pa.array([_clean(text.as_py(), own, max_coverage) for text, own in zip(before, ranges, strict=True)], pa.string())
             keep = pa.compute.or_(after.is_valid(), before.is_null())
-            yield batch.set_column(at, "text", after).filter(keep)
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", after).filter(keep)
 
+    if only is None:
+        docs_and_ranges = docs.join(find_items(docs, items, window).select("doc_id", F.col("ranges").alias(found)), "doc_id", "left")
+        return docs_and_ranges.select(*docs.columns, found).mapInArrow(remove, docs.schema)
     return docs.mapInArrow(remove, docs.schema)
