@@ -125,6 +125,13 @@ def train(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Ne
     anywhere in each text.
     """
     rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
+    # Twice the wanted number by hash passes the first cut, in every task by itself, so no
+    # language sends more than that through the exact choice.
+    found = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    if not found:
+        return None
+    share = F.create_map(*[F.lit(x) for lang, n in found.items() for x in (lang, 2 * docs_per_language / n)])
+    rows = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
     rows = rows.withColumn("place", F.row_number().over(by_hash)).filter(F.col("place") <= docs_per_language)
     room = F.greatest(F.char_length("text") - WINDOW, F.lit(0)) + 1
