@@ -116,7 +116,9 @@ def _bits(data: np.ndarray, code: PrefixCode) -> tuple[np.ndarray, np.ndarray, l
     context."""
     n = len(data)
     padded = np.concatenate([np.zeros(4, np.uint8), data]).astype(np.uint32)
-    before = [padded[4 - j : 4 - j + n] for j in range(1, 5)]
+    before = [padded[3 : 3 + n]]
+    for j in range(2, 5):  # a zero byte ends a text: nothing before it is seen
+        before.append(np.where(before[-1] == 0, 0, padded[4 - j : 4 - j + n]))
     two = before[0] | before[1] << np.uint32(8)
     four = two | before[2] << np.uint32(16) | before[3] << np.uint32(24)
     gap = WHITESPACE[data] | (data == 0)
@@ -281,7 +283,7 @@ def log10_probability(texts: pa.Array, tables: Tables, code: PrefixCode) -> np.n
         x = laid[:CONTEXTS, start : start + n].astype(np.float32)
         at = own[:n] + laid[CONTEXTS, start : start + n]
         w = weights.take(at, axis=1)
-        right = one / (one + np.exp(-np.maximum((x * w).sum(axis=0), np.float32(-12))))
+        right = one / (one + np.exp(-np.clip((x * w).sum(axis=0), np.float32(-12), np.float32(12))))
         logs[:n] += np.log(right)
         weights[:, at] = w + (one - right) * rate * x
         start += n
