@@ -7,6 +7,7 @@ before by this process go through the tokenizer library.
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 
@@ -14,6 +15,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 CHUNKS_KEPT = 400_000
+#: Longer chunks, such as paragraphs without spaces, hardly recur and are not remembered.
+CHUNK_CHARACTERS = 64
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -25,8 +28,8 @@ class ChunkedTokenizer:
     white space stays inside a chunk.
     """
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, content: bytes):
+        self.tokenizer = Tokenizer.from_buffer(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.drops_spaces = not self._ids([" \n "])[0]
@@ -51,12 +54,26 @@ class ChunkedTokenizer:
         missing = [chunk for chunk in set(chunks) if chunk not in self.known]
         self.known.update((chunk, self.older[chunk]) for chunk in missing if chunk in self.older)
         new = [chunk for chunk in missing if chunk not in self.older]
-        if new:
-            self.known.update(zip(new, self._ids(new), strict=True))
+        long = {}
+        for chunk, ids in zip(new, self._ids(new) if new else [], strict=True):
+            (self.known if len(chunk) <= CHUNK_CHARACTERS else long)[chunk] = ids
+        if long:
+            return b"".join([long[chunk] if chunk in long else self.known[chunk] for chunk in chunks])
         return b"".join(map(self.known.__getitem__, chunks))
 
 
+def read_tokenizer(path: str) -> bytes:
+    """The tokenizer's file, to be sent to every task: executors may not see the path."""
+    with open(path, "rb") as file:
+        return file.read()
+
+
 @lru_cache(maxsize=2)
-def tokenizer_for(path: str) -> ChunkedTokenizer:
-    """One tokenizer per process and file."""
-    return ChunkedTokenizer(path)
+def tokenizer_for(content: bytes) -> ChunkedTokenizer:
+    """One tokenizer per process and file.
+
+    Spark already runs a process per core. Threads of the library's own would only contend
+    for the same cores, and cost more than they give on short chunks.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return ChunkedTokenizer(content)

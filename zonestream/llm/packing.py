@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonestream.llm.chunked_tokens import tokenizer_for
+from zonestream.llm.chunked_tokens import read_tokenizer, tokenizer_for
 
 SEQUENCE_TOKENS = 4096
 SHARD_PIECES = 100_000
@@ -72,11 +72,11 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets
 
 
-def _cutter(tokenizer_path: str, end_id: int, capacity: int, keep_ids: bool):
+def _cutter(tokenizer_file: bytes, end_id: int, capacity: int, keep_ids: bool):
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = tokenizer_for(tokenizer_path)
+        tokenizer = tokenizer_for(tokenizer_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
@@ -106,7 +106,7 @@ def cut_documents(
     ids themselves in the column ``ids``.
     """
     schema = PIECES + (", ids array<int>" if keep_ids else "")
-    return docs.select("doc_id", "text").mapInArrow(_cutter(tokenizer_path, end_id, capacity, keep_ids), schema)
+    return docs.select("doc_id", "text").mapInArrow(_cutter(read_tokenizer(tokenizer_path), end_id, capacity, keep_ids), schema)
 
 
 def _packer(capacity: int):

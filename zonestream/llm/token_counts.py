@@ -15,16 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonestream.llm.chunked_tokens import tokenizer_for
+from zonestream.llm.chunked_tokens import read_tokenizer, tokenizer_for
 from zonestream.sources import paths
 
 CACHE_SCHEMA = "content string, tokenizer string, n_tokens long"
 
 
-def tokenizer_version(path: str) -> str:
+def tokenizer_version(file: bytes) -> str:
     """Digest of the tokenizer's file: another vocabulary never meets the counts of this one."""
-    with open(path, "rb") as file:
-        return hashlib.sha256(file.read()).hexdigest()
+    return hashlib.sha256(file).hexdigest()
 
 
 def read_cache(spark: SparkSession, path: str) -> DataFrame:
@@ -34,9 +33,9 @@ def read_cache(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CACHE_SCHEMA).parquet(path)
 
 
-def _encoder(tokenizer_path: str):
+def _encoder(tokenizer_file: bytes):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = tokenizer_for(tokenizer_path)
+        tokenizer = tokenizer_for(tokenizer_file)
         for batch in batches:
             counts = [len(tokenizer.encode(text.as_py())) // 4 for text in batch.column("text")]
             yield pa.record_batch([batch.column("content"), pa.array(counts, pa.int64())], ["content", "n_tokens"])
@@ -53,11 +52,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     as readers take one row per text).
     """
     spark = docs.sparkSession
-    version = tokenizer_version(tokenizer_path)
+    file = read_tokenizer(tokenizer_path)
+    version = tokenizer_version(file)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("content", F.sha2("text", 256))
     stored = read_cache(spark, cache_path).filter(F.col("tokenizer") == version)
     missing = texts.select("content", "text").join(stored, "content", "left_anti").dropDuplicates(["content"])
-    counted = missing.mapInArrow(_encoder(tokenizer_path), "content string, n_tokens long")
+    counted = missing.mapInArrow(_encoder(file), "content string, n_tokens long")
     counted.withColumn("tokenizer", F.lit(version)).select("content", "tokenizer", "n_tokens").write.mode("append").parquet(
         cache_path
     )
