@@ -97,12 +97,23 @@ def test_weights_learn_through_a_whole_text():
         for bit, *at in zip(code.bit[place[own]], *(k[own] >> 12 for k in hashes), strict=True):
             x = np.array([tables.logits[k][slot] for k, slot in enumerate(at)]) / 16 * (1 if bit else -1)
             gate = tables.gates[at[-1]]
-            right = 1 / (1 + np.exp(-max(weights[gate] @ x, -12)))
+            right = 1 / (1 + np.exp(-np.clip(weights[gate] @ x, -12, 12)))
             weights[gate] += context_mixing._RATE * (1 - right) * x
             total += np.log10(right)
         assert score == pytest.approx(total, rel=1e-3)
 
 
+def test_a_text_scores_the_same_after_any_other():
+    code = context_mixing.prefix_code(np.arange(256))
+    numbers = np.random.default_rng(2).integers(-60, 60, (4, 1 << 20)).astype(np.int8)
+    tables = context_mixing.Tables(list(numbers[:3]), numbers[3] % len(context_mixing.START_WEIGHTS))
+    score = lambda *texts: context_mixing.log10_probability(pa.array(texts), tables, code)
+    alone = score(prose(1, 60))[0]
+    for other in (prose(2, 40), "x", "", None, "é\n", "abc\x00"):
+        assert score(other, prose(1, 60))[1] == pytest.approx(alone, rel=1e-6)
+        assert score(prose(1, 60), other)[0] == pytest.approx(alone, rel=1e-6)
+
+
 def test_tables_grow_with_the_contexts_and_hold_their_counts(spark):
     letters = np.random.default_rng(1).integers(97, 123, (60_000, 10), np.uint8)
     letters[:, -1] = 32

@@ -23,7 +23,7 @@ from zonestream.llm import (
     warc_bundles,
 )
 from zonestream.llm.url_filter import UrlRule
-from zonestream.sources.tables import read_table, run_folder
+from zonestream.sources.tables import read_table, run_folder, shared_folder
 
 URL_RULES = [
     UrlRule("allow", "org", "/"),
@@ -116,10 +116,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every document, and whether they exceed 1024."""
-    counted = token_counts.count_tokens(
-        read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), f"{run_folder(spark, 'token-counts')}/cache"
-    )
+    """Tokens of every document, and whether they exceed 1024. Later runs find the counts of earlier ones."""
+    cache = f"{shared_folder(spark).rstrip('/')}/token-counts"
+    counted = token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), cache)
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
@@ -146,4 +145,5 @@ def documents_by_relevance(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the 400-byte strings that occur more than once."""
     removed = repeated_passages.remove_repeated(read_table(spark, folder, "documents"))
-    return removed.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    kept = {"kept_sha256": F.sha2("kept", 256), "text": F.make_valid_utf8(F.col("kept").cast("string"))}
+    return removed.withColumns(kept).drop("kept")
