@@ -278,6 +278,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
 
 
 def one_of_each(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group the smallest doc_id stays."""
+    """The rows of ``docs`` without near duplicates: of each group the smallest doc_id stays, and
+    of rows that share an id only one."""
     groups = near_duplicates(docs, width, percent)
-    return docs.join(groups.filter("component_id = doc_id").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(groups.filter("component_id = doc_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
