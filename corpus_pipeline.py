@@ -44,11 +44,12 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its place in training sequences of 4096 tokens."""
+    """Place every document in training sequences of 4096 tokens, with the token ids of each piece."""
     store = f"{run_folder(spark, 'packing')}/pieces"
-    packing.cut_documents(docs, tokenizer_path("word_bpe_49k.json"), END_ID).write.parquet(store)
+    packing.cut_documents(docs, tokenizer_path("word_bpe_49k.json"), END_ID, keep_ids=True).write.parquet(store)
     pieces = spark.read.parquet(store)
-    return packing.pack(pieces, pieces.count())
+    placed = packing.pack(pieces.drop("ids"), pieces.count())
+    return placed.join(pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
 
 
 STAGES = [
