@@ -49,7 +49,9 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, width, percent):
     assert [(r.n_shingles, r.component_id) for r in found] == grouped_by_hand(texts, width, percent)
 
 
-def test_stored_documents_group_as_all_pairs_do(spark, data_root):
+@pytest.mark.parametrize("together", [jaccard_join._TOGETHER, 2])
+def test_stored_documents_group_as_all_pairs_do(spark, data_root, monkeypatch, together):
+    monkeypatch.setattr(jaccard_join, "_TOGETHER", together)
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").orderBy("doc_id")
     texts = [r.text for r in docs.collect()]
     found = jaccard_join.near_duplicates(docs, 4, 85).orderBy("doc_id").collect()

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonestream.llm.components import connected
@@ -33,7 +33,10 @@ _BITMAP_LONGS = 8
 _WANTED_BITS = 1 << 24
 _NO_BITS = bytes(4096)
 _COUNTERS, _BLOCKS = 1 << 20, 16
+#: Postings of one n-gram that may meet in a task, beyond what counters hold on average.
+_TOGETHER, _SPREAD = 1 << 16, 1024
 _BITS = [f"bits{i}" for i in range(_BITMAP_LONGS)]
+_POSTING = ["gram", "set_id", "n", "place", "common", "spread"]
 _PROFILE = "doc_id long, n_shingles long, set_id long, " + ", ".join(f"{b} long" for b in _BITS) + ", block int, counts binary"
 
 
@@ -110,27 +113,41 @@ def prefix_size(n: int, percent: int) -> int:
 def _poster(width: int, percent: int, frequency):
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, seen = frequency.value.astype(np.uint64), set()
+        hot = _TOGETHER + 16 * int(counts.mean())
         for batch in slices(batches):
-            keys, ids, sizes, places, common = [], [], [], [], []
+            keys, ids, sizes, places, common, spread = [], [], [], [], [], []
             for grams in shingle_sets(batch.column("text"), width):
                 if not len(grams) or (set_id := _set_id(grams)) in seen:
                     continue
                 seen.add(set_id)
                 often = counts[(grams & np.uint64(_COUNTERS - 1)).astype(np.int64)]
                 order = (often << np.uint64(32)) | (grams >> np.uint64(32))
-                rare = grams[np.argsort(order, kind="stable")[: prefix_size(len(grams), percent)]]
+                chosen = np.argsort(order, kind="stable")[: prefix_size(len(grams), percent)]
+                rare = grams[chosen]
                 keys.append(rare.view(np.int64))
+                spread.append(np.where(often[chosen] > hot, 1 + set_id % _SPREAD, 0).astype(np.int32))
                 ids.append(np.full(len(rare), set_id))
                 sizes.append(np.full(len(rare), len(grams), np.int32))
                 places.append(np.arange(len(rare), dtype=np.int32))
                 common.append(np.full(len(rare), 1e6 * np.log(often).mean(), np.int32))
             if keys:
-                columns = (keys, ids, sizes, places, common)
-                yield pa.record_batch([pa.array(np.concatenate(x)) for x in columns], ["gram", "set_id", "n", "place", "common"])
+                columns = (keys, ids, sizes, places, common, spread)
+                yield pa.record_batch([pa.array(np.concatenate(x)) for x in columns], _POSTING)
 
     return post
 
 
+def _in_several(posted: DataFrame) -> DataFrame:
+    """The postings whose n-gram lies in several sets, after one shuffle.
+
+    N-grams counted very often are spread over the tasks and all kept: one that lies in a
+    single set after all forms no pair later.
+    """
+    together = Window.partitionBy("gram", "spread")
+    judged = posted.select("*", F.min("set_id").over(together).alias("low"), F.max("set_id").over(together).alias("high"))
+    return judged.filter("low <> high or spread > 0").drop("low", "high", "spread")
+
+
 def _differing_bits() -> Column:
     return sum((F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in _BITS), F.lit(0))
 
@@ -248,12 +265,8 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     same.write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    posted = docs.select("doc_id", "text").mapInArrow(_poster(width, percent, frequency), "gram long, set_id long, n int, place int, common int")
-    posted.write.parquet(f"{folder}/posted")
-    posted = spark.read.parquet(f"{folder}/posted")
-    several = posted.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low <> high")
-    posted.join(several.select("gram"), "gram").write.parquet(f"{folder}/shared")
-    remove_own(spark, f"{folder}/posted")
+    posted = docs.select("doc_id", "text").mapInArrow(_poster(width, percent, frequency), "gram long, set_id long, n int, place int, common int, spread int")
+    _in_several(posted).write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
     links = _similar(_likeliest_heads(shared, sets, percent).checkpoint(), sets, docs, width, percent).checkpoint()
