@@ -7,10 +7,10 @@ import os
 import pytest
 
 from tests.frames import assert_same_rows, duck, duck_rows, spark_rows
-from zonestream.plans import batch, reports
+from zonestream.plans import batch, reports, sensors
 from zonestream.plans.reference_sql import names, reference_sql
 
-BATCH_JOBS = {n: getattr(batch, n, None) or getattr(reports, n, None) for n in names()}
+BATCH_JOBS = {n: next((getattr(plans, n) for plans in (batch, reports, sensors) if hasattr(plans, n)), None) for n in names()}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

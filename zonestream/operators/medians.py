@@ -1,25 +1,28 @@
-"""Exact medians of groups of any size.
+"""Exact medians and other quantiles of groups of any size.
 
 No task holds or sorts a whole group. Equal values are counted together first. Counts per
-range of values then tell in which range the middle of a group lies, and only the values
-of that range are put in order.
+range of values then tell in which ranges the wanted ranks lie, and only the values of
+those ranges are put in order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RANGES_PER_UNIT = 64
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, out: str, copies: str | None = None) -> DataFrame:
-    """``keys`` and ``out``: the median of the column ``value`` in every group that has one.
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, wanted: Mapping[str, float], copies: str | None = None, count: str | None = None
+) -> DataFrame:
+    """``keys`` and a column for each of ``wanted`` (name to probability) in every group that has values.
 
-    Null values are left out; for an even count the median is the mean of the two middle
-    values. ``copies`` names a column that tells how often a row counts. Keys are never
+    With n values in order from position 0, the quantile of p stands at position p(n - 1),
+    interpolated linearly between its neighbours. Null values are left out. ``copies`` names a
+    column that tells how often a row counts; ``count`` adds n under that name. Keys are never
     null. The number of ranges per group follows the span of its values, not their number.
     """
     keys = list(keys)
@@ -31,12 +34,33 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, out: str, co
     group = Window.partitionBy(*keys)
     upward = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranges = ranges.select("*", F.sum("_in_range").over(group).alias("_all"), F.sum("_in_range").over(upward).alias("_to_here"))
-    # Ranks from 1: the middle is one value or two neighbours.
-    ranges = ranges.withColumn("_lower", F.floor((F.col("_all") + 1) / 2)).withColumn("_upper", F.floor(F.col("_all") / 2) + 1)
     ranges = ranges.withColumn("_before", F.col("_to_here") - F.col("_in_range"))
-    middle = ranges.filter("_before < _upper and _to_here >= _lower").select(*keys, "_range", "_before", "_lower", "_upper")
+
+    # Ranks from 1: a quantile is one value or lies between two neighbours.
+    position = {name: (F.col("_all") - 1) * F.lit(float(p)) for name, p in wanted.items()}
+    ranks = {name: (F.floor(at) + 1, F.ceil(at) + 1) for name, at in position.items()}
+    holds_any = F.lit(False)
+    for lower, upper in ranks.values():
+        holds_any = holds_any | ((F.col("_before") < upper) & (F.col("_to_here") >= lower))
+    near = values.join(ranges.filter(holds_any).select(*keys, "_range", "_before", "_all"), [*keys, "_range"])
     ordered = Window.partitionBy(*keys, "_range").orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    near = values.join(middle, [*keys, "_range"]).withColumn("_rank", F.col("_before") + F.sum("_n").over(ordered))
-    holds = lambda rank: F.when((F.col("_rank") >= F.col(rank)) & (F.col("_rank") - F.col("_n") < F.col(rank)), F.col("_value"))
-    found = near.groupBy(*keys).agg(F.max(holds("_lower")).alias("_low"), F.max(holds("_upper")).alias("_high"))
-    return found.filter("_low is not null").select(*keys, ((F.col("_low") + F.col("_high")) / 2).alias(out))
+    near = near.withColumn("_rank", F.col("_before") + F.sum("_n").over(ordered))
+
+    def at_rank(rank: Column) -> Column:
+        return F.max(F.when((F.col("_rank") >= rank) & (F.col("_rank") - F.col("_n") < rank), F.col("_value")))
+
+    found = [F.max("_all").alias("_all")]
+    for i, (lower, upper) in enumerate(ranks.values()):
+        found += [at_rank(lower).alias(f"_low{i}"), at_rank(upper).alias(f"_high{i}")]
+    between = []
+    for i, (name, at) in enumerate(position.items()):
+        low, high, part = F.col(f"_low{i}"), F.col(f"_high{i}"), at - F.floor(at)
+        between.append(F.when(low == high, low).otherwise(low * (1 - part) + high * part).alias(name))
+    counted = [] if count is None else [F.col("_all").alias(count)]
+    return near.groupBy(*keys).agg(*found).filter("_all is not null").select(*keys, *between, *counted)
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, out: str, copies: str | None = None) -> DataFrame:
+    """``keys`` and ``out``: the median of the column ``value`` in every group that has one; for an
+    even count the mean of the two middle values. See :func:`exact_quantiles`."""
+    return exact_quantiles(rows, keys, value, {out: 0.5}, copies)

@@ -20,7 +20,7 @@ from zonestream.sources.sinks import read_snapshot
 from zonestream.sources.steps import read_steps
 from zonestream.sources.tables import MESSAGES, RAW, ZONES, read_table, run_folder, table_path
 from zonestream.sources.topics import stream_records, stream_table
-from zonestream.streaming import jobs
+from zonestream.streaming import alerts, jobs
 from zonestream.streaming.runner import await_all
 
 TH = TEMPERATURE_HUMIDITY
@@ -270,6 +270,15 @@ def snapshot_sink(spark: SparkSession, folder: str) -> DataFrame:
     return read_snapshot(spark, handles.tables["snapshot"])
 
 
+def zone_climate_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts on zones that stayed too cold, too hot, too dry or too rich in CO2, kept current
+    from the feed of all topics."""
+    checked = zoning.check_registry(read_table(spark, folder, ZONES))
+    handles = alerts.alert_job(topic_stream(spark, folder), checked, run_folder(spark, "climate_alerts"))
+    await_all(handles.queries)
+    return read_snapshot(spark, handles.tables["alerts"])
+
+
 def stream_raw_table_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table streamed into complete hourly zone means with row counts."""
     base = run_folder(spark, "raw_table_hourly")

@@ -9,6 +9,7 @@ twice; ``delta`` can be chosen when its connector is on the classpath.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -71,8 +72,10 @@ def snapshot_stream(
     trigger: dict | None = None,
     query_name: str | None = None,
     output_mode: str = "complete",
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
-    """After every micro-batch, replace the table at ``path`` with the aggregate.
+    """After every micro-batch, replace the table at ``path`` with the aggregate, or with what
+    ``derive`` makes of it.
 
     In complete mode each batch carries the whole aggregate, so the last snapshot is
     current; a replayed batch gives the same rows. Parquet snapshots are versions that
@@ -83,9 +86,9 @@ def snapshot_stream(
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         if table_format == "parquet":
-            snapshots.replace(batch)
+            snapshots.replace(derive(batch))
         else:
-            batch.write.format(table_format).mode("overwrite").save(path)
+            derive(batch).write.format(table_format).mode("overwrite").save(path)
 
     writer = aggregate.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = named(writer, query_name)
