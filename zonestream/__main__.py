@@ -4,7 +4,7 @@
     python -m zonestream follow SOURCE BASE [--topic TOPIC] [--trigger INTERVAL] ...
 
 ``JOB`` is the name of a function in :mod:`zonestream.plans.batch`,
-:mod:`zonestream.plans.reports` or :mod:`zonestream.plans.streams`; ``TABLES_FOLDER`` holds the stored tables. The
+:mod:`zonestream.plans.reports`, :mod:`zonestream.plans.sensors` or :mod:`zonestream.plans.streams`; ``TABLES_FOLDER`` holds the stored tables. The
 result is written as Parquet to ``--out`` when given, otherwise its first rows are
 printed. ``python -m zonestream --list`` lists the jobs. ``follow`` starts the live
 monitoring job, which runs until it gets SIGTERM or SIGINT.
@@ -21,7 +21,7 @@ import threading
 from pyspark.sql import SparkSession
 
 from zonestream.kinds import KINDS, TEMPERATURE_HUMIDITY
-from zonestream.plans import batch, reports, streams
+from zonestream.plans import batch, reports, sensors, streams
 from zonestream.sources.topics import kafka_options, stream_records
 from zonestream.streaming.jobs import monitor
 from zonestream.streaming.runner import follow_until
@@ -31,7 +31,7 @@ def jobs() -> dict:
     """Every function of the plan modules that takes a session and a table
     folder and returns a DataFrame."""
     found = {}
-    for module in (batch, reports, streams):
+    for module in (batch, reports, sensors, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
