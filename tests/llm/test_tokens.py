@@ -83,52 +83,99 @@ def test_base_scores_are_exact_and_unseen_texts_cost_less_than_their_letters_alo
     assert sum(found[i].score for i in range(0, 300, 5)) > 0.8 * alone
 
 
-def test_weights_learn_through_a_whole_text():
-    texts = pa.array([prose(i, n) for i, n in enumerate((700, 3, 90))] + [None, ""])
-    code = context_mixing.prefix_code(np.arange(256))
-    numbers = np.random.default_rng(1).integers(-60, 60, (4, 1 << 20)).astype(np.int8)
-    tables = context_mixing.Tables(list(numbers[:3]), numbers[3] % len(context_mixing.START_WEIGHTS))
-    data = np.frombuffer("".join((t or "") + "\0" for t in texts.to_pylist()).encode(), np.uint8)
-    length, place, hashes = context_mixing._bits(data, code)
-    text_of_bit = np.repeat(np.cumsum(data == 0) - (data == 0), length)
-    for i, score in enumerate(context_mixing.log10_probability(texts, tables, code)):
-        own = text_of_bit == i
-        weights, total = np.array(context_mixing.START_WEIGHTS), 0.0
-        for bit, *at in zip(code.bit[place[own]], *(k[own] >> 12 for k in hashes), strict=True):
-            x = np.array([tables.logits[k][slot] for k, slot in enumerate(at)]) / 16 * (1 if bit else -1)
-            gate = tables.gates[at[-1]]
-            right = 1 / (1 + np.exp(-np.clip(weights[gate] @ x, -12, 12)))
-            weights[gate] += context_mixing._RATE * (1 - right) * x
-            total += np.log10(right)
-        assert score == pytest.approx(total, rel=1e-3)
+def plain_contexts(text, code):
+    """For every bit of a text and its end: the three contexts by their own bytes, and the bit."""
+    data = (text or "").encode().lower() + b"\0"
+    word = 0
+    for i, byte in enumerate(data):
+        bits = code.bit[code.start[byte] : code.start[byte] + code.length[byte]].tolist()
+        for j, bit in enumerate(bits):
+            yield [(k, data[start:i], tuple(bits[:j])) for k, start in enumerate((max(i - 2, 0), max(i - 4, 0), word))], bit
+        if byte in b" \t\n\r\x0b\x0c":
+            word = i + 1
+
+
+def plain_score(text, counts, code):
+    """The mixing model over a dictionary of context counts, one bit at a time."""
+    weights, total = np.array(context_mixing.START_WEIGHTS), 0.0
+    for contexts, bit in plain_contexts(text, code):
+        seen = [np.array([counts[c, 0], counts[c, 1]]) + 0.1 for c in contexts]
+        x = np.array([np.clip(np.rint(16 * np.log(ones / zeros)), -127, 127) for zeros, ones in seen]) / 16 * (1 if bit else -1)
+        gate = np.searchsorted(context_mixing._SEEN, seen[-1].sum())
+        right = 1 / (1 + np.exp(-np.clip(weights[gate] @ x, -12, 12)))
+        weights[gate] += context_mixing._RATE * (1 - right) * x
+        total += np.log10(right)
+    return total
+
+
+def test_scores_equal_a_plain_model_over_all_contexts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_SLICE_BYTES", 1000)  # so that texts span several slices
+    texts = [prose(i, 3 + 5 * i) for i in range(24)] + [prose(1, 8), None, "", " \n", "É" * 700, "q"]
+    docs = documents(spark, texts)
+    code = context_mixing.code_for(docs.filter("doc_id % 4 <> 1"))
+    counts = Counter((c, bit) for i, t in enumerate(texts) if i % 4 != 1 for contexts, bit in plain_contexts(t, code) for c in contexts)
+    found = context_mixing.score_texts(docs, docs.filter("doc_id % 4 <> 1"), f"{scratch}/scores").collect()
+    assert sorted(r.doc_id for r in found) == list(range(len(texts)))
+    for r in found:
+        assert r.score == pytest.approx(plain_score(texts[r.doc_id], counts, code), rel=1e-3), texts[r.doc_id]
+
+
+def test_without_training_texts_every_bit_costs_the_same(spark, scratch):
+    docs = documents(spark, ["ab", None])
+    found = {r.doc_id: r for r in context_mixing.score_texts(docs, docs.limit(0), f"{scratch}/scores").collect()}
+    assert found[0].score == pytest.approx(24 * np.log10(0.5)) and found[1].score == pytest.approx(8 * np.log10(0.5))
+    assert context_mixing.score_texts(docs.limit(0), docs, f"{scratch}/none").count() == 0
+
+
+def made_up_odds(texts, code):
+    """Odds by hash alone, as one table would give them to any texts."""
+    numbers = np.random.default_rng(2).integers(-60, 60, (4, 1 << 20)).astype(np.int8)
+    slots = [np.unique(steps.hashes) >> 12 for steps in context_mixing._steps(context_mixing._closed(texts)[0], code)]
+    return context_mixing.Odds([row[at] for row, at in zip(numbers, slots, strict=False)], numbers[3][slots[-1]] % len(context_mixing.START_WEIGHTS))
 
 
 def test_a_text_scores_the_same_after_any_other():
     code = context_mixing.prefix_code(np.arange(256))
-    numbers = np.random.default_rng(2).integers(-60, 60, (4, 1 << 20)).astype(np.int8)
-    tables = context_mixing.Tables(list(numbers[:3]), numbers[3] % len(context_mixing.START_WEIGHTS))
-    score = lambda *texts: context_mixing.log10_probability(pa.array(texts), tables, code)
+
+    def score(*texts):
+        texts = pa.array(texts)
+        return context_mixing.log10_probability(texts, made_up_odds(texts, code), code)
+
     alone = score(prose(1, 60))[0]
     for other in (prose(2, 40), "x", "", None, "é\n", "abc\x00"):
         assert score(other, prose(1, 60))[1] == pytest.approx(alone, rel=1e-6)
         assert score(prose(1, 60), other)[0] == pytest.approx(alone, rel=1e-6)
 
 
-def test_tables_grow_with_the_contexts_and_hold_their_counts(spark):
+def test_texts_in_lots_of_any_size_score_the_same(spark):
+    docs = documents(spark, [prose(i, 20 + i) for i in range(40)])
+    code = context_mixing.code_for(docs)
+    contexts, found = context_mixing.learn_contexts(docs, code), []
+    for size in (1 << 23, 500):
+        lots = context_mixing.in_lots(docs, size)
+        answered = context_mixing.answers(lots, contexts, code)
+        model = spark.sparkContext.broadcast((code, np.zeros(1, np.int64), np.zeros(1)))
+        scored = lots.groupBy("lot").cogroup(answered.groupBy("lot")).applyInArrow(context_mixing._scorer(model), context_mixing.SCORED)
+        found.append({r.doc_id: r.score for r in scored.collect()})
+    whole, small = found
+    assert len(whole) == 40
+    assert whole == pytest.approx(small, rel=1e-6)
+
+
+def test_every_context_is_kept_with_its_counts(spark):
     letters = np.random.default_rng(1).integers(97, 123, (60_000, 10), np.uint8)
     letters[:, -1] = 32
     texts = [x.tobytes().decode() for x in np.split(letters, 30)]
     code = context_mixing.prefix_code(np.arange(256))
-    tables = context_mixing.learn_tables(documents(spark, texts), code)
-    _, place, hashes = context_mixing._bits(np.frombuffer("\0".join([*texts, ""]).encode(), np.uint8), code)
-    for k in (0, 2):
-        table, found = tables.logits[k], np.unique(hashes[k])
-        assert len(table) >= 2 * len(found)
-        slots = context_mixing._slot(hashes[k], len(table))
-        zeros, ones = (np.bincount(slots[code.bit[place] == bit], minlength=len(table)) + 0.1 for bit in (0, 1))
-        expected = np.clip(np.rint(16 * np.log(ones / zeros)), -127, 127)
-        assert np.mean(table == expected) > 0.999
-    assert len(tables.gates) > 1 << 20
+    rows = context_mixing.learn_contexts(documents(spark, texts), code).collect()
+    data = np.frombuffer("\0".join([*texts, ""]).encode(), np.uint8)
+    for k, steps in enumerate(context_mixing._steps(data, code)):
+        times = np.repeat(np.bincount(steps.of_byte), np.diff(steps.first, append=len(steps.bit)))
+        hashes, at = np.unique(steps.hashes, return_inverse=True)
+        zeros, ones = (np.bincount(at, times * (steps.bit == bit)) + 0.1 for bit in (0, 1))
+        logits = b"".join(r.logits for r in sorted(rows, key=lambda r: r.block) if r.context == k)
+        assert np.array_equal(np.frombuffer(logits, np.int8), np.clip(np.rint(16 * np.log(ones / zeros)), -127, 127))
+        assert len(hashes) == len(logits)
 
 
 def test_the_byte_code_counts_every_byte_of_every_text(spark):

@@ -1,30 +1,33 @@
 """Score text with a language model that mixes several bit predictors online.
 
 A text is predicted bit by bit. Each predictor looks at another context (the last two
-bytes, the last four, the word so far) and keeps, in a hashed table, how often a one
+bytes, the last four, the word so far) and keeps, in a table by hash, how often a one
 followed. The predictions are combined in the logistic domain with weights chosen by how
 often the word so far was seen, and the weights are refined after every bit of the text
 being scored. Bytes are written in a prefix code, so frequent ones take few bits.
 
-The contexts of all training texts are counted in Spark by their full hash, and the tables
-are made as large as the number of contexts found asks for. A unigram word model, counted over the same texts, gives the base score to compare with.
+The contexts of all training texts are counted in Spark by their hash, so the table grows with
+the texts. It stays a distributed table: texts are dealt into lots of similar length, each lot
+asks for the contexts that occur in it, and one sorted pass over the table answers them. No task
+and no driver holds more than one block of it. A unigram word model, counted over the same texts,
+gives the base score to compare with.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonestream.llm.texts import LOWER, WHITESPACE, joined_bytes, mix, prefix_hash, slices, span_hash, word_counts_by_text, word_spans
-from zonestream.sources.paths import remove_own
-from zonestream.sources.tables import run_folder
+from zonestream.llm.texts import LOWER, WHITESPACE, joined_bytes, prefix_hash, slices, span_hash, word_counts_by_text, word_spans
 
 CONTEXTS = 3
 FREQUENT_WORDS = 1 << 16
@@ -36,14 +39,16 @@ _GATES = len(_SEEN) + 1
 START_WEIGHTS = [(0.4, 0.4, 0.4)] * _GATES
 _RATE = 0.02
 _SLICE_BYTES = 1 << 18
+_COUNTED_BYTES = 1 << 20
 #: Text scored together: the more texts take a step at once, the fewer steps in all.
-_SCORED_BYTES = 1 << 23
+LOT_BYTES = 1 << 23
 _COUNT = np.uint64((1 << 31) - 1)
-#: Bits of a hash and the bit that followed, within a block.
-_KEY_BITS = np.uint64(33 - _BLOCK_BITS)
+_BLOCK_SHIFT = np.uint32(32 - _BLOCK_BITS)
 _PARTS = "context int, block int, counts binary"
-_CONTEXTS = "context int, block int, n long, hashes binary, zeros binary, ones binary"
-_SLOTS = "context int, block int, logits binary, gates binary"
+_CONTEXTS = "context int, block int, hashes binary, logits binary, gates binary"
+_WANTED = "lot long, context int, block int, hashes binary"
+_ANSWERS = "lot long, context int, block int, logits binary, gates binary"
+SCORED = "doc_id long, score double, n_tokens long, n_frequent long, frequent_logs double, rest array<long>"
 _END_WORD = 0
 
 
@@ -57,9 +62,19 @@ class PrefixCode(NamedTuple):
     node: np.ndarray
 
 
-class Tables(NamedTuple):
-    """For each context, the log odds of a one in sixteenths by slot; for the slots of the last
-    context, the gate that its number of observations opens."""
+class Steps(NamedTuple):
+    """The distinct pairs of one context and the byte that follows: which pair each byte of the
+    text is, where each pair's bits begin, and for every bit its value and its hash."""
+
+    of_byte: np.ndarray
+    first: np.ndarray
+    bit: np.ndarray
+    hashes: np.ndarray
+
+
+class Odds(NamedTuple):
+    """For each context, the log odds of a one in sixteenths, by ascending distinct hash; for the
+    last context, the gates that its numbers of observations open."""
 
     logits: list[np.ndarray]
     gates: np.ndarray
@@ -111,79 +126,82 @@ def _closed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(LOWER[data], offsets[1:], 0), offsets + np.arange(len(offsets))
 
 
-def _bits(data: np.ndarray, code: PrefixCode) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Number of bits of every byte; for every bit its place in the code, and its hash in each
-    context."""
+def _steps(data: np.ndarray, code: PrefixCode) -> Iterator[Steps]:
+    """The steps of each context in turn: the last two bytes, the last four, the word so far."""
     n = len(data)
     padded = np.concatenate([np.zeros(4, np.uint8), data]).astype(np.uint32)
     before = [padded[3 : 3 + n]]
     for j in range(2, 5):  # a zero byte ends a text: nothing before it is seen
         before.append(np.where(before[-1] == 0, 0, padded[4 - j : 4 - j + n]))
     two = before[0] | before[1] << np.uint32(8)
-    four = two | before[2] << np.uint32(16) | before[3] << np.uint32(24)
+    yield _distinct(two, data, 0, code)
+    yield _distinct(two | before[2] << np.uint32(16) | before[3] << np.uint32(24), data, 1, code)
+    del padded, before, two
     gap = WHITESPACE[data] | (data == 0)
     starts = np.zeros(n, np.int64)
     starts[1:] = np.maximum.accumulate(np.where(gap, np.arange(1, n + 1), 0))[:-1]
-    word = span_hash(prefix_hash(data), starts, np.arange(n)).astype(np.uint32)
-    length = code.length[data]
-    ends = np.cumsum(length, dtype=np.int32)
-    place = np.arange(ends[-1] if n else 0, dtype=np.int32)
-    place += np.repeat(code.start[data] - ends + length, length)
-    node, hashes = code.node[place], []
-    for k, context in enumerate((two, four, word)):
-        hashed = (context + np.uint32(k + 1)) * np.uint32(0x85EBCA6B)
-        hashed ^= hashed >> np.uint32(15)
-        mixed = np.repeat(hashed, length)
-        mixed += node
-        mixed *= np.uint32(0xC2B2AE35)
-        hashes.append(mixed)
-    return length, place, hashes
+    yield _distinct(span_hash(prefix_hash(data), starts, np.arange(n)).astype(np.uint32), data, 2, code)
 
 
-def _slot(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Slots in a table of ``size``, a power of two: the upper bits of the hashes."""
-    return hashes >> np.uint32(33 - size.bit_length())
+def _distinct(contexts: np.ndarray, data: np.ndarray, k: int, code: PrefixCode) -> Steps:
+    of_byte, pairs = pd.factorize(contexts.astype(np.uint64) << np.uint64(8) | data)
+    following = (pairs & np.uint64(255)).astype(np.uint8)
+    length = code.length[following]
+    ends = np.cumsum(length, dtype=np.int32)
+    place = np.arange(ends[-1] if len(ends) else 0, dtype=np.int32) + np.repeat(code.start[following] - ends + length, length)
+    hashed = ((pairs >> np.uint64(8)).astype(np.uint32) + np.uint32(k + 1)) * np.uint32(0x85EBCA6B)
+    hashed ^= hashed >> np.uint32(15)
+    hashed = (np.repeat(hashed, length) + code.node[place]) * np.uint32(0xC2B2AE35)
+    return Steps(of_byte.astype(np.int32), ends - length, code.bit[place], hashed ^ hashed >> np.uint32(16))
 
 
 def _added(counts: np.ndarray) -> np.ndarray:
-    """Sum counts of one context and bit. Each number holds a hash, the bit and a 31-bit count."""
+    """Sum counts of one context and bit. Each number holds a hash, the bit and a 31-bit count,
+    which stays at its largest value once it gets there."""
     counts = np.sort(counts)
     keys = counts >> np.uint64(31)
     firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[firsts] << np.uint64(31) | np.add.reduceat(counts & _COUNT, firsts)
+    return keys[firsts] << np.uint64(31) | np.minimum(np.add.reduceat(counts & _COUNT, firsts), _COUNT)
 
 
-def _packed(counts: np.ndarray) -> bytes:
-    """Sorted counts of one block as steps between keys, then counts, all lowest bytes first: most
-    upper bytes are zero, so stored and shuffled blocks compress well."""
-    keys = counts >> np.uint64(31)
-    steps = np.diff(keys, prepend=keys[:1] >> _KEY_BITS << _KEY_BITS)
-    return np.concatenate([steps, counts & _COUNT]).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _packed(*columns: np.ndarray) -> bytes:
+    """Numbers of 32 bits, all lowest bytes first: most upper bytes are zero, so stored and shuffled
+    blocks compress well. The first column ascends and is kept as steps."""
+    steps = np.diff(columns[0], prepend=columns[0].dtype.type(0))
+    return np.concatenate([steps, *columns[1:]]).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
 
+def _unpacked(data: pa.Scalar, columns: int = 1) -> list[np.ndarray]:
+    numbers = np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").reshape(columns, -1)
+    return [np.cumsum(numbers[0], dtype=np.uint64), *numbers[1:]]
 
-def _unpacked(data: pa.Scalar, block: int) -> np.ndarray:
-    numbers = np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.uint64)
-    steps, counts = np.split(numbers, 2)
-    return (np.cumsum(steps, dtype=np.uint64) + (np.uint64(block) << _KEY_BITS)) << np.uint64(31) | counts
+
+def _by_block(hashes: np.ndarray) -> list[tuple[int, int, int]]:
+    """Each block that ascending hashes reach, with the range of its hashes."""
+    bounds = np.searchsorted(hashes >> _BLOCK_SHIFT, np.arange((1 << _BLOCK_BITS) + 1))
+    return [(i, a, b) for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)) if b > a]
 
 
 def _counter(code: PrefixCode):
     def blocks(held: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for k, parts in enumerate(held):
             counts = _added(np.concatenate(parts))
-            bounds = np.searchsorted(counts, np.arange(1, 1 << _BLOCK_BITS, dtype=np.uint64) << np.uint64(64 - _BLOCK_BITS))
-            rows = [(i, _packed(x)) for i, x in enumerate(np.split(counts, bounds)) if len(x)]
+            hashes = (counts >> np.uint64(32)).astype(np.uint32)
+            rows = []
+            for block, a, b in _by_block(hashes):
+                keys = (counts[a:b] >> np.uint64(31)) - (np.uint64(block) << np.uint64(33 - _BLOCK_BITS))
+                rows.append((block, _packed(keys, counts[a:b] & _COUNT)))
             numbers, data = zip(*rows, strict=True)
             arrays = [pa.array([k] * len(rows), pa.int32()), pa.array(numbers, pa.int32()), pa.array(data, pa.binary())]
             yield pa.record_batch(arrays, ["context", "block", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = [[] for _ in range(CONTEXTS)]
-        for batch in slices(batches, _SLICE_BYTES):
-            _, place, hashes = _bits(_closed(batch.column("text"))[0], code)
-            bit = code.bit[place].astype(np.uint64) << np.uint64(31) | np.uint64(1)
-            for parts, hashed in zip(held, hashes, strict=True):
-                parts.append(_added(hashed.astype(np.uint64) << np.uint64(32) | bit))
+        for batch in slices(batches, _COUNTED_BYTES):
+            for parts, steps in zip(held, _steps(_closed(batch.column("text"))[0], code), strict=True):
+                times = np.bincount(steps.of_byte).astype(np.uint64)
+                times = np.repeat(times, np.diff(steps.first, append=len(steps.bit)))
+                parts.append(_added(steps.hashes.astype(np.uint64) << np.uint64(32) | steps.bit.astype(np.uint64) << np.uint64(31) | times))
             if sum(len(x) for parts in held for x in parts) > _HELD:
                 yield from blocks(held)
                 held = [[] for _ in range(CONTEXTS)]
@@ -194,87 +212,141 @@ def _counter(code: PrefixCode):
 
 
 def _sum_block(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every context of a block once, with how often a zero and a one followed."""
-    counts = np.sort(np.concatenate([_unpacked(x, key[1].as_py()) for b in batches for x in b.column("counts")]))
-    hashes = (counts >> np.uint64(32)).astype(np.uint32)
+    """Every context of a block once, with the log odds that a one follows and its gate."""
+    total = np.zeros(0, np.uint64)
+    for batch in batches:
+        parts = [_unpacked(x, 2) for x in batch.column("counts")]
+        total = _added(np.concatenate([total, *(keys << np.uint64(31) | counts for keys, counts in parts)]))
+    hashes = (total >> np.uint64(32)).astype(np.uint32)
     new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-    ones = (counts >> np.uint64(31) & np.uint64(1)).astype(bool)
-    place, counts = np.cumsum(new) - 1, (counts & _COUNT).astype(np.float64)
-    followed = [np.bincount(place, counts * x).astype(np.float32).tobytes() for x in (~ones, ones)]
-    data = [hashes[new].tobytes(), *followed]
-    arrays = [pa.array([k.as_py()], pa.int32()) for k in key] + [pa.array([int(new.sum())])] + [pa.array([x], pa.binary()) for x in data]
-    yield pa.record_batch(arrays, ["context", "block", "n", "hashes", "zeros", "ones"])
-
-
-def _filler(sizes: list[int]):
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for context, block, _, *data in zip(*batch.columns, strict=True):
-                k, size = context.as_py(), sizes[context.as_py()]
-                hashes, zeros, ones = (np.frombuffer(x.as_buffer(), t) for x, t in zip(data, (np.uint32, np.float32, np.float32), strict=True))
-                width = size >> _BLOCK_BITS
-                slots = _slot(hashes, size) & np.uint32(width - 1)
-                zeros, ones = (np.bincount(slots, x, width) + 0.1 for x in (zeros, ones))
-                logits = np.clip(np.rint(16 * np.log(ones / zeros)), -127, 127).astype(np.int8)
-                gates = np.searchsorted(_SEEN, zeros + ones).astype(np.int8) if k == CONTEXTS - 1 else np.zeros(0, np.int8)
-                arrays = [pa.array([k], pa.int32()), pa.array([block.as_py()], pa.int32())]
-                yield pa.record_batch([*arrays, *(pa.array([x.tobytes()], pa.binary()) for x in (logits, gates))], ["context", "block", "logits", "gates"])
-
-    return fill
-
-
-def learn_tables(training: DataFrame, code: PrefixCode) -> Tables:
-    """Tables from every text of ``training``, each with at least two slots for every context
-    found."""
-    spark = training.sparkSession
-    folder = run_folder(spark, "contexts")
+    ones = (total >> np.uint64(31) & np.uint64(1)).astype(bool)
+    place, counts = np.cumsum(new) - 1, (total & _COUNT).astype(np.float64)
+    zeros, ones = (np.bincount(place, counts * x) + 0.1 for x in (~ones, ones))
+    logits = np.clip(np.rint(16 * np.log(ones / zeros)), -127, 127).astype(np.int8)
+    last = key[0].as_py() == CONTEXTS - 1
+    gates = np.searchsorted(_SEEN, zeros + ones).astype(np.int8) if last else np.zeros(0, np.int8)
+    arrays = [pa.array([k.as_py()], pa.int32()) for k in key]
+    arrays += [pa.array([x], pa.binary()) for x in (_packed(hashes[new]), logits.tobytes(), gates.tobytes())]
+    yield pa.record_batch(arrays, ["context", "block", "hashes", "logits", "gates"])
+
+
+def learn_contexts(training: DataFrame, code: PrefixCode) -> DataFrame:
+    """``context, block, hashes, logits, gates``: every context of every text of ``training``, one
+    row for each context's block of hashes. Hashes count from the block's first."""
     parts = training.select("text").mapInArrow(_counter(code), _PARTS)
-    parts.groupBy("context", "block").applyInArrow(_sum_block, _CONTEXTS).write.parquet(f"{folder}/contexts")
-    contexts = spark.read.parquet(f"{folder}/contexts")
-    found = {r.context: r.n for r in contexts.groupBy("context").agg(F.sum("n").alias("n")).collect()}
-    sizes = [max(1 << _BLOCK_BITS, 1 << (2 * found.get(k, 0)).bit_length()) for k in range(CONTEXTS)]
-    contexts.mapInArrow(_filler(sizes), _SLOTS).write.parquet(f"{folder}/tables")
-    remove_own(spark, f"{folder}/contexts")
-    tables = Tables([np.zeros(n, np.int8) for n in sizes], np.zeros(sizes[-1], np.int8))
-    for row in spark.read.parquet(f"{folder}/tables").toLocalIterator():
-        start = row.block * (sizes[row.context] >> _BLOCK_BITS)
-        for table, data in ((tables.logits[row.context], row.logits), (tables.gates, row.gates)):
-            table[start : start + len(data)] = np.frombuffer(data, np.int8)
-    remove_own(spark, f"{folder}/tables")
-    return tables
-
-
-def _laid_out(texts: pa.Array, tables: Tables, code: PrefixCode) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What the tables say of every bit, first bits of all texts first, longest text first: each
+    return parts.groupBy("context", "block").applyInArrow(_sum_block, _CONTEXTS)
+
+
+def in_lots(docs: DataFrame, lot_bytes: int = LOT_BYTES) -> DataFrame:
+    """``docs`` with a ``lot``: texts of similar length, about ``lot_bytes`` of them. A longer text
+    shares its lot only with texts that fall in it by chance."""
+    length = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    sized = docs.withColumn("lot", F.floor(F.log2(length)).cast("long"))
+    totals = sized.groupBy("lot").agg(F.sum(length).alias("n")).collect()  # one row for each doubling of length
+    if not totals:
+        return sized
+    lots = F.create_map(*(F.lit(x).cast("long") for r in totals for x in (r.lot, -(-r.n // lot_bytes))))
+    return sized.withColumn("lot", F.shiftleft("lot", 48) + F.pmod(F.xxhash64("doc_id", "text"), lots[F.col("lot")]))
+
+
+def _asker(code: PrefixCode):
+    def ask(key: tuple, texts: pa.Table) -> pa.Table:
+        """The distinct contexts of a lot, by block."""
+        rows = []
+        for k, steps in enumerate(_steps(_closed(texts.column("text").combine_chunks())[0], code)):
+            hashes = np.unique(steps.hashes)
+            rows += [(key[0].as_py(), k, i, _packed(hashes[a:b] - (np.uint32(i) << _BLOCK_SHIFT))) for i, a, b in _by_block(hashes)]
+        types = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
+        return pa.table([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], ["lot", "context", "block", "hashes"])
+
+    return ask
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer what lots ask of a block from the block's own row, which has no lot and comes first.
+    Contexts never seen have even odds and the first gate."""
+    block, known, tables = None, np.zeros(0, np.uint64), []
+    for batch in batches:
+        rows = []
+        for lot, k, i, hashes, logits, gates in zip(*batch.columns, strict=True):
+            key = k.as_py(), i.as_py()
+            if not lot.is_valid:
+                block, (known,) = key, _unpacked(hashes)
+                tables = [np.frombuffer(x.as_buffer(), np.int8) for x in (logits, gates)]
+                continue
+            (wanted,) = _unpacked(hashes)
+            found = [np.zeros(len(wanted), np.int8), np.zeros(len(wanted) if key[0] == CONTEXTS - 1 else 0, np.int8)]
+            if key == block:
+                place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+                hit = known[place] == wanted
+                found = [table[place] * hit if len(table) else table for table in tables]
+            rows.append((lot.as_py(), *key, *(x.tobytes() for x in found)))
+        if rows:
+            types = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
+            yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], ["lot", "context", "block", "logits", "gates"])
+
+
+def answers(lots: DataFrame, contexts: DataFrame, code: PrefixCode) -> DataFrame:
+    """``lot, context, block, logits, gates``: what ``contexts`` say of the distinct contexts of each
+    lot, by ascending hash within a block."""
+    wanted = lots.select("lot", "text").groupBy("lot").applyInArrow(_asker(code), _WANTED)
+    asked = contexts.withColumn("lot", F.lit(None).cast("long")).unionByName(wanted, allowMissingColumns=True)
+    asked = asked.select("lot", "context", "block", "hashes", "logits", "gates").repartition("context", "block")
+    return asked.sortWithinPartitions("context", "block", F.asc_nulls_first("lot")).mapInArrow(_answer, _ANSWERS)
+
+
+def _odds(rows: pa.Table) -> Odds:
+    rows = rows.sort_by([("context", "ascending"), ("block", "ascending")])
+    context = rows.column("context").to_numpy()
+    logits, gates = rows.column("logits").to_pylist(), rows.column("gates").to_pylist()
+    bounds = np.searchsorted(context, np.arange(CONTEXTS + 1))
+    joined = [np.frombuffer(b"".join(logits[a:b]), np.int8) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    return Odds(joined, np.frombuffer(b"".join(gates), np.int8))
+
+
+def _laid_out(texts: pa.Array, odds: Odds, code: PrefixCode) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the contexts say of every bit, first bits of all texts first, longest text first: each
     context's log odds of the bit that came, in sixteenths, and the gate. Then how many texts have
     a bit at each step, and the texts from longest to shortest."""
     data, offsets = _closed(texts)
-    sizes = np.add.reduceat(code.length[data], offsets[:-1])
+    length = code.length[data]
+    sizes = np.add.reduceat(length, offsets[:-1], dtype=np.int64)
     order = np.argsort(-sizes, kind="stable")
     rank = np.argsort(order)
     live = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
     starts = np.cumsum(live) - live
     laid = np.empty((CONTEXTS + 1, int(sizes.sum())), np.int8)
-    at = 0
-    for part in slices(iter([pa.record_batch([texts], ["text"])]), _SLICE_BYTES):
-        _, place, hashes = _bits(_closed(part.column("text"))[0], code)
-        sign = code.bit[place].astype(np.int8) * 2 - 1
-        rows = [table.take(_slot(hashed, len(table))) * sign for table, hashed in zip(tables.logits, hashes, strict=True)]
-        rows.append(tables.gates.take(_slot(hashes[-1], len(tables.gates))))
-        first = 0
-        for text in range(at, at + part.num_rows):
-            to = starts[: sizes[text]] + rank[text]
-            for k, row in enumerate(rows):
-                laid[k][to] = row[first : first + sizes[text]]
-            first += sizes[text]
-        at += part.num_rows
+    before = np.concatenate([[0], np.cumsum(length, dtype=np.int64)])
+    # Texts in pieces that no slice boundary cuts: each piece's text and the text's bits before it.
+    edges = np.arange(0, len(data), _SLICE_BYTES)
+    pieces = np.union1d(offsets, edges)
+    owner = np.searchsorted(offsets, pieces[:-1], side="right") - 1
+    since = before[pieces[:-1]] - before[offsets[owner]]
+    runs = list(zip(since.tolist(), np.diff(before[pieces]).tolist(), rank[owner].tolist(), strict=True))
+    cuts = [*np.searchsorted(pieces, edges).tolist(), len(runs)]
+    for k, steps in enumerate(_steps(data, code)):
+        place = np.searchsorted(np.unique(steps.hashes), steps.hashes)
+        rows = [(k, odds.logits[k][place] * (steps.bit.astype(np.int8) * 2 - 1))]
+        if k == CONTEXTS - 1:
+            rows.append((CONTEXTS, odds.gates[place]))
+        for a, b in pairwise(cuts):
+            part = slice(pieces[a], pieces[b])
+            bits = np.arange(before[part.start], before[part.stop])
+            bits += np.repeat(steps.first[steps.of_byte[part]] - before[part], length[part])
+            said, first = [(laid[row], values[bits]) for row, values in rows], 0
+            for skipped, size, column in runs[a:b]:
+                to = starts[skipped : skipped + size] + column
+                for row, values in said:
+                    row[to] = values[first : first + size]
+                first += size
     return laid, live, order
 
 
-def log10_probability(texts: pa.Array, tables: Tables, code: PrefixCode) -> np.ndarray:
-    """log10 probability of each text with its end. Each text has weights of its own, which learn
-    from its first bit to its last; all texts take a step together."""
-    laid, live, order = _laid_out(texts, tables, code)
+def log10_probability(texts: pa.Array, odds: Odds, code: PrefixCode) -> np.ndarray:
+    """log10 probability of each text with its end, by the ``odds`` of their distinct contexts. Each
+    text has weights of its own, which learn from its first bit to its last; all texts take a step
+    together."""
+    laid, live, order = _laid_out(texts, odds, code)
     own = np.arange(len(order)) * _GATES
     weights = np.tile(np.array(START_WEIGHTS, np.float32).T / 16, len(order))
     logs = np.zeros(len(order))
@@ -313,27 +385,25 @@ def word_counts(training: DataFrame) -> DataFrame:
 
 
 def _scorer(model: Broadcast):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, code, frequent, frequent_logs = model.value
-        for batch in slices(batches, _SCORED_BYTES):
-            parts = [_words(part.column("text")) for part in slices(iter([batch]), _SLICE_BYTES)]
-            words = np.concatenate([found for found, _ in parts])
-            first = np.cumsum(np.concatenate([[0], *(np.diff(offsets) for _, offsets in parts)]))
-            place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-            known = frequent[place] == words
-            logs = np.concatenate([[0], np.cumsum(np.where(known, frequent_logs[place], 0))])
-            rest = []
-            for a, b in zip(first[:-1], first[1:], strict=True):
-                rest.append(words[a:b][~known[a:b]])
-            arrays = [
-                batch.column("doc_id"),
-                pa.array(log10_probability(batch.column("text"), tables, code)),
-                pa.array(np.diff(first) + 1),
-                pa.array(np.diff(np.concatenate([[0], np.cumsum(known)])[first])),
-                pa.array(np.diff(logs[first])),
-                pa.array(rest, pa.list_(pa.int64())),
-            ]
-            yield pa.record_batch(arrays, ["doc_id", "score", "n_tokens", "n_frequent", "frequent_logs", "rest"])
+    def score(lot: pa.Table, rows: pa.Table) -> pa.Table:
+        code, frequent, frequent_logs = model.value
+        texts = lot.column("text").combine_chunks()
+        parts = [_words(part.column("text")) for part in slices(iter([pa.record_batch([texts], ["text"])]), _SLICE_BYTES)]
+        words = np.concatenate([found for found, _ in parts])
+        first = np.cumsum(np.concatenate([[0], *(np.diff(offsets) for _, offsets in parts)]))
+        place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
+        known = frequent[place] == words
+        logs = np.concatenate([[0], np.cumsum(np.where(known, frequent_logs[place], 0))])
+        before = np.concatenate([[0], np.cumsum(known)])[first]
+        arrays = [
+            lot.column("doc_id"),
+            pa.array(log10_probability(texts, _odds(rows), code)),
+            pa.array(np.diff(first) + 1),
+            pa.array(np.diff(before)),
+            pa.array(np.diff(logs[first])),
+            pa.ListArray.from_arrays(pa.array((first - before).astype(np.int32)), pa.array(words[~known])),
+        ]
+        return pa.table(arrays, ["doc_id", "score", "n_tokens", "n_frequent", "frequent_logs", "rest"])
 
     return score
 
@@ -356,11 +426,11 @@ def score_texts(docs: DataFrame, training: DataFrame, folder: str) -> DataFrame:
     frequent = np.array(sorted((r.word, r.n) for r in top.collect()) or [(_END_WORD, 0)], dtype=np.int64)
     ends = int(words.filter(F.col("word") == _END_WORD).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
     code = code_for(training)
-    tables = learn_tables(training, code)
-    model = spark.sparkContext.broadcast((tables, code, frequent[:, 0].copy(), np.log10(frequent[:, 1] + 1.0)))
-
-    fields = "doc_id long, score double, n_tokens long, n_frequent long, frequent_logs double, rest array<long>"
-    docs.select("doc_id", "text").mapInArrow(_scorer(model), fields).write.parquet(f"{folder}/scored")
+    model = spark.sparkContext.broadcast((code, frequent[:, 0].copy(), np.log10(frequent[:, 1] + 1.0)))
+    lots = in_lots(docs.select("doc_id", "text"))
+    answered = answers(lots, learn_contexts(training, code), code)
+    scored = lots.groupBy("lot").cogroup(answered.groupBy("lot")).applyInArrow(_scorer(model), SCORED)
+    scored.write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
     rare = scored.select("doc_id", F.explode("rest").alias("word")).join(words, "word")
     rare = rare.groupBy("doc_id").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
