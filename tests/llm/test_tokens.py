@@ -128,10 +128,13 @@ def test_without_training_texts_every_bit_costs_the_same(spark, scratch):
 
 
 def made_up_odds(texts, code):
-    """Odds by hash alone, as one table would give them to any texts."""
-    numbers = np.random.default_rng(2).integers(-60, 60, (4, 1 << 20)).astype(np.int8)
-    slots = [np.unique(steps.hashes) >> 12 for steps in context_mixing._steps(context_mixing._closed(texts)[0], code)]
-    return context_mixing.Odds([row[at] for row, at in zip(numbers, slots, strict=False)], numbers[3][slots[-1]] % len(context_mixing.START_WEIGHTS))
+    """Odds that depend on nothing but the pair and the bit's place in the code word."""
+    numbers, rows = np.random.default_rng(2).integers(-60, 60, 1 << 20).astype(np.int8), []
+    for _, pairs in context_mixing._steps(context_mixing._closed(texts)[0], code):
+        length = code.length[code.byte[pairs & 255]]
+        place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+        rows.append(numbers[(np.repeat(pairs, length) * 31 + place) % len(numbers)])
+    return context_mixing.Odds(rows, rows[-1] % len(context_mixing.START_WEIGHTS))
 
 
 def test_a_text_scores_the_same_after_any_other():
@@ -167,15 +170,13 @@ def test_every_context_is_kept_with_its_counts(spark):
     letters[:, -1] = 32
     texts = [x.tobytes().decode() for x in np.split(letters, 30)]
     code = context_mixing.prefix_code(np.arange(256))
-    rows = context_mixing.learn_contexts(documents(spark, texts), code).collect()
+    rows = context_mixing.learn_contexts(documents(spark, texts), code).orderBy("context", "block").collect()
     data = np.frombuffer("\0".join([*texts, ""]).encode(), np.uint8)
     for k, steps in enumerate(context_mixing._steps(data, code)):
-        times = np.repeat(np.bincount(steps.of_byte), np.diff(steps.first, append=len(steps.bit)))
-        hashes, at = np.unique(steps.hashes, return_inverse=True)
-        zeros, ones = (np.bincount(at, times * (steps.bit == bit)) + 0.1 for bit in (0, 1))
-        logits = b"".join(r.logits for r in sorted(rows, key=lambda r: r.block) if r.context == k)
-        assert np.array_equal(np.frombuffer(logits, np.int8), np.clip(np.rint(16 * np.log(ones / zeros)), -127, 127))
-        assert len(hashes) == len(logits)
+        blocks = [context_mixing._unpacked(r.block, pa.scalar(bytes(r.pairs))) for r in rows if r.context == k]
+        pairs, counts = (np.concatenate(x) for x in zip(*blocks, strict=True))
+        assert np.array_equal(pairs, steps.pairs) and np.array_equal(counts, np.bincount(steps.of_byte))
+        assert len(set(zip((pairs >> 8).tolist(), code.byte[pairs & 255].tolist(), strict=True))) == len(pairs)
 
 
 def test_the_byte_code_counts_every_byte_of_every_text(spark):

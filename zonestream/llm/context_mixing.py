@@ -6,7 +6,7 @@ followed. The predictions are combined in the logistic domain with weights chose
 often the word so far was seen, and the weights are refined after every bit of the text
 being scored. Bytes are written in a prefix code, so frequent ones take few bits.
 
-The contexts of all training texts are counted in Spark by their hash, so the table grows with
+What followed each context in the training texts is counted in Spark, so the table grows with
 the texts. It stays a distributed table: texts are dealt into lots of similar length, each lot
 asks for the contexts that occur in it, and one sorted pass over the table answers them. No task
 and no driver holds more than one block of it. A unigram word model, counted over the same texts,
@@ -16,8 +16,9 @@ gives the base score to compare with.
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -42,39 +43,39 @@ _SLICE_BYTES = 1 << 18
 _COUNTED_BYTES = 1 << 20
 #: Text scored together: the more texts take a step at once, the fewer steps in all.
 LOT_BYTES = 1 << 23
-_COUNT = np.uint64((1 << 31) - 1)
-_BLOCK_SHIFT = np.uint32(32 - _BLOCK_BITS)
-_PARTS = "context int, block int, counts binary"
-_CONTEXTS = "context int, block int, hashes binary, logits binary, gates binary"
-_WANTED = "lot long, context int, block int, hashes binary"
+#: A pair is a context's 32-bit hash and 8 bits for the byte that follows.
+_BLOCK_SHIFT = 40 - _BLOCK_BITS
+_COUNTS = "context int, block int, pairs binary"
+_ASKED = "lot long, context int, block int, pairs binary"
 _ANSWERS = "lot long, context int, block int, logits binary, gates binary"
 SCORED = "doc_id long, score double, n_tokens long, n_frequent long, frequent_logs double, rest array<long>"
 _END_WORD = 0
 
 
 class PrefixCode(NamedTuple):
-    """All bytes' code words end to end: where each byte's begins and its length, and for each
-    bit its value and its tree node by hash."""
+    """All bytes' code words end to end: where each byte's begins and its length, and for each bit
+    its value and how many code words sort before the branch of ones. Then each byte's place among
+    the sorted code words, and the bytes in that order."""
 
     start: np.ndarray
     length: np.ndarray
     bit: np.ndarray
-    node: np.ndarray
+    split: np.ndarray
+    rank: np.ndarray
+    byte: np.ndarray
 
 
 class Steps(NamedTuple):
-    """The distinct pairs of one context and the byte that follows: which pair each byte of the
-    text is, where each pair's bits begin, and for every bit its value and its hash."""
+    """The distinct pairs of one context and the byte that follows, ascending, and which pair each
+    byte of the text is."""
 
     of_byte: np.ndarray
-    first: np.ndarray
-    bit: np.ndarray
-    hashes: np.ndarray
+    pairs: np.ndarray
 
 
 class Odds(NamedTuple):
-    """For each context, the log odds of a one in sixteenths, by ascending distinct hash; for the
-    last context, the gates that its numbers of observations open."""
+    """For each context, the log odds of every bit that comes, in sixteenths, along the code words of
+    its pairs in turn; for the last context also the gates that its numbers of observations open."""
 
     logits: list[np.ndarray]
     gates: np.ndarray
@@ -90,18 +91,19 @@ def prefix_code(counts: np.ndarray) -> PrefixCode:
         parent[left], parent[right] = (inner, 0), (inner, 1)
         heapq.heappush(heap, (x + y, inner, inner))
         inner += 1
-    flat, length = [], []
+    words = []
     for byte in range(256):
         word, at = [], byte
         while at in parent:
             at, bit = parent[at]
-            word.append((bit, at))
-        flat += word[::-1]
-        length.append(len(word))
-    bit, node = np.array(flat).T
-    length = np.array(length, np.int32)
-    hashed = node.astype(np.uint32) * np.uint32(0x9E3779B1)
-    return PrefixCode(np.cumsum(length, dtype=np.int32) - length, length, bit.astype(np.uint8), hashed)
+            word.append(bit)
+        words.append(tuple(word[::-1]))
+    ordered = sorted(words)
+    split = [bisect_left(ordered, (*word[:i], 1)) for word in words for i in range(len(word))]
+    length = np.array([len(word) for word in words], np.int32)
+    rank = np.array([bisect_left(ordered, word) for word in words])
+    bit = np.array([bit for word in words for bit in word], bool)
+    return PrefixCode(np.cumsum(length, dtype=np.int32) - length, length, bit, np.array(split), rank, np.argsort(rank))
 
 
 def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,65 +146,63 @@ def _steps(data: np.ndarray, code: PrefixCode) -> Iterator[Steps]:
 
 
 def _distinct(contexts: np.ndarray, data: np.ndarray, k: int, code: PrefixCode) -> Steps:
-    of_byte, pairs = pd.factorize(contexts.astype(np.uint64) << np.uint64(8) | data)
-    following = (pairs & np.uint64(255)).astype(np.uint8)
-    length = code.length[following]
-    ends = np.cumsum(length, dtype=np.int32)
-    place = np.arange(ends[-1] if len(ends) else 0, dtype=np.int32) + np.repeat(code.start[following] - ends + length, length)
-    hashed = ((pairs >> np.uint64(8)).astype(np.uint32) + np.uint32(k + 1)) * np.uint32(0x85EBCA6B)
+    hashed = (contexts + np.uint32(k + 1)) * np.uint32(0x85EBCA6B)
     hashed ^= hashed >> np.uint32(15)
-    hashed = (np.repeat(hashed, length) + code.node[place]) * np.uint32(0xC2B2AE35)
-    return Steps(of_byte.astype(np.int32), ends - length, code.bit[place], hashed ^ hashed >> np.uint32(16))
+    hashed *= np.uint32(0xC2B2AE35)
+    of_byte, pairs = pd.factorize(hashed.astype(np.int64) << 8 | code.rank[data])
+    order = np.argsort(pairs)
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    return Steps(place[of_byte], pairs[order])
 
 
-def _added(counts: np.ndarray) -> np.ndarray:
-    """Sum counts of one context and bit. Each number holds a hash, the bit and a 31-bit count,
-    which stays at its largest value once it gets there."""
-    counts = np.sort(counts)
-    keys = counts >> np.uint64(31)
-    firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[firsts] << np.uint64(31) | np.minimum(np.add.reduceat(counts & _COUNT, firsts), _COUNT)
+def _added(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair once, ascending, with the sum of its counts."""
+    order = np.argsort(pairs, kind="stable")
+    pairs = pairs[order]
+    firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    return pairs[firsts], np.add.reduceat(counts[order], firsts)
 
 
-def _packed(*columns: np.ndarray) -> bytes:
-    """Numbers of 32 bits, all lowest bytes first: most upper bytes are zero, so stored and shuffled
-    blocks compress well. The first column ascends and is kept as steps."""
-    steps = np.diff(columns[0], prepend=columns[0].dtype.type(0))
-    return np.concatenate([steps, *columns[1:]]).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _packed(block: int, pairs: np.ndarray, *counts: np.ndarray) -> bytes:
+    """A block's pairs as steps, then their counts, all lowest bytes first: most upper bytes are
+    zero, so stored and shuffled blocks compress well."""
+    steps = np.diff(pairs, prepend=block << _BLOCK_SHIFT).astype("<u4")
+    counts = [x.astype("<f4").view("<u4") for x in counts]
+    return np.concatenate([steps, *counts]).view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _unpacked(data: pa.Scalar, columns: int = 1) -> list[np.ndarray]:
+def _unpacked(block: int, data: pa.Scalar, columns: int = 2) -> list[np.ndarray]:
     numbers = np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").reshape(columns, -1)
-    return [np.cumsum(numbers[0], dtype=np.uint64), *numbers[1:]]
+    return [np.cumsum(numbers[0], dtype=np.int64) + (block << _BLOCK_SHIFT), *(x.view("<f4").astype(np.float64) for x in numbers[1:])]
+
 
+def _by_block(pairs: np.ndarray, *counts: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Each block that ascending pairs reach, with its pairs packed."""
+    bounds = np.searchsorted(pairs, np.arange((1 << _BLOCK_BITS) + 1) << _BLOCK_SHIFT).tolist()
+    for block, (a, b) in enumerate(pairwise(bounds)):
+        if b > a:
+            yield block, _packed(block, pairs[a:b], *(x[a:b] for x in counts))
 
-def _by_block(hashes: np.ndarray) -> list[tuple[int, int, int]]:
-    """Each block that ascending hashes reach, with the range of its hashes."""
-    bounds = np.searchsorted(hashes >> _BLOCK_SHIFT, np.arange((1 << _BLOCK_BITS) + 1))
-    return [(i, a, b) for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)) if b > a]
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    names, kinds = zip(*(field.split() for field in schema.split(", ")), strict=True)
+    return pa.record_batch([pa.array(x, types[kind]) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
 
 def _counter(code: PrefixCode):
-    def blocks(held: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    def blocks(held: list[list[tuple]]) -> Iterator[pa.RecordBatch]:
         for k, parts in enumerate(held):
-            counts = _added(np.concatenate(parts))
-            hashes = (counts >> np.uint64(32)).astype(np.uint32)
-            rows = []
-            for block, a, b in _by_block(hashes):
-                keys = (counts[a:b] >> np.uint64(31)) - (np.uint64(block) << np.uint64(33 - _BLOCK_BITS))
-                rows.append((block, _packed(keys, counts[a:b] & _COUNT)))
-            numbers, data = zip(*rows, strict=True)
-            arrays = [pa.array([k] * len(rows), pa.int32()), pa.array(numbers, pa.int32()), pa.array(data, pa.binary())]
-            yield pa.record_batch(arrays, ["context", "block", "counts"])
+            counted = _added(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+            yield _batch([(k, *row) for row in _by_block(*counted)], _COUNTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list[np.ndarray]] = [[] for _ in range(CONTEXTS)]
+        held: list[list[tuple]] = [[] for _ in range(CONTEXTS)]
         for batch in slices(batches, _COUNTED_BYTES):
             for parts, steps in zip(held, _steps(_closed(batch.column("text"))[0], code), strict=True):
-                times = np.bincount(steps.of_byte).astype(np.uint64)
-                times = np.repeat(times, np.diff(steps.first, append=len(steps.bit)))
-                parts.append(_added(steps.hashes.astype(np.uint64) << np.uint64(32) | steps.bit.astype(np.uint64) << np.uint64(31) | times))
-            if sum(len(x) for parts in held for x in parts) > _HELD:
+                parts.append((steps.pairs, np.bincount(steps.of_byte)))
+            if sum(len(pairs) for parts in held for pairs, _ in parts) > _HELD:
                 yield from blocks(held)
                 held = [[] for _ in range(CONTEXTS)]
         if held[0]:
@@ -212,29 +212,19 @@ def _counter(code: PrefixCode):
 
 
 def _sum_block(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every context of a block once, with the log odds that a one follows and its gate."""
-    total = np.zeros(0, np.uint64)
+    k, block = (x.as_py() for x in key)
+    total = np.zeros(0, np.int64), np.zeros(0)
     for batch in batches:
-        parts = [_unpacked(x, 2) for x in batch.column("counts")]
-        total = _added(np.concatenate([total, *(keys << np.uint64(31) | counts for keys, counts in parts)]))
-    hashes = (total >> np.uint64(32)).astype(np.uint32)
-    new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-    ones = (total >> np.uint64(31) & np.uint64(1)).astype(bool)
-    place, counts = np.cumsum(new) - 1, (total & _COUNT).astype(np.float64)
-    zeros, ones = (np.bincount(place, counts * x) + 0.1 for x in (~ones, ones))
-    logits = np.clip(np.rint(16 * np.log(ones / zeros)), -127, 127).astype(np.int8)
-    last = key[0].as_py() == CONTEXTS - 1
-    gates = np.searchsorted(_SEEN, zeros + ones).astype(np.int8) if last else np.zeros(0, np.int8)
-    arrays = [pa.array([k.as_py()], pa.int32()) for k in key]
-    arrays += [pa.array([x], pa.binary()) for x in (_packed(hashes[new]), logits.tobytes(), gates.tobytes())]
-    yield pa.record_batch(arrays, ["context", "block", "hashes", "logits", "gates"])
+        parts = [total, *(_unpacked(block, x) for x in batch.column("pairs"))]
+        total = _added(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+    yield _batch([(k, block, _packed(block, *total))], _COUNTS)
 
 
 def learn_contexts(training: DataFrame, code: PrefixCode) -> DataFrame:
-    """``context, block, hashes, logits, gates``: every context of every text of ``training``, one
-    row for each context's block of hashes. Hashes count from the block's first."""
-    parts = training.select("text").mapInArrow(_counter(code), _PARTS)
-    return parts.groupBy("context", "block").applyInArrow(_sum_block, _CONTEXTS)
+    """``context, block, pairs``: every context of every text of ``training`` with the bytes that
+    followed and how often, one row for each context's block of hashes."""
+    parts = training.select("text").mapInArrow(_counter(code), _COUNTS)
+    return parts.groupBy("context", "block").applyInArrow(_sum_block, _COUNTS)
 
 
 def in_lots(docs: DataFrame, lot_bytes: int = LOT_BYTES) -> DataFrame:
@@ -251,48 +241,68 @@ def in_lots(docs: DataFrame, lot_bytes: int = LOT_BYTES) -> DataFrame:
 
 def _asker(code: PrefixCode):
     def ask(key: tuple, texts: pa.Table) -> pa.Table:
-        """The distinct contexts of a lot, by block."""
-        rows = []
-        for k, steps in enumerate(_steps(_closed(texts.column("text").combine_chunks())[0], code)):
-            hashes = np.unique(steps.hashes)
-            rows += [(key[0].as_py(), k, i, _packed(hashes[a:b] - (np.uint32(i) << _BLOCK_SHIFT))) for i, a, b in _by_block(hashes)]
-        types = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
-        return pa.table([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], ["lot", "context", "block", "hashes"])
+        """The distinct pairs of a lot, by block."""
+        steps = _steps(_closed(texts.column("text").combine_chunks())[0], code)
+        return pa.Table.from_batches([_batch([(key[0].as_py(), k, *row) for row in _by_block(x.pairs)], _ASKED) for k, x in enumerate(steps)])
 
     return ask
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer what lots ask of a block from the block's own row, which has no lot and comes first.
-    Contexts never seen have even odds and the first gate."""
-    block, known, tables = None, np.zeros(0, np.uint64), []
-    for batch in batches:
-        rows = []
-        for lot, k, i, hashes, logits, gates in zip(*batch.columns, strict=True):
-            key = k.as_py(), i.as_py()
-            if not lot.is_valid:
-                block, (known,) = key, _unpacked(hashes)
-                tables = [np.frombuffer(x.as_buffer(), np.int8) for x in (logits, gates)]
-                continue
-            (wanted,) = _unpacked(hashes)
-            found = [np.zeros(len(wanted), np.int8), np.zeros(len(wanted) if key[0] == CONTEXTS - 1 else 0, np.int8)]
-            if key == block:
-                place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-                hit = known[place] == wanted
-                found = [table[place] * hit if len(table) else table for table in tables]
-            rows.append((lot.as_py(), *key, *(x.tobytes() for x in found)))
-        if rows:
-            types = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
-            yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], ["lot", "context", "block", "logits", "gates"])
+def _odds_along(wanted: np.ndarray, pairs: np.ndarray, counts: np.ndarray, code: PrefixCode) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log odds and gates for every bit along the code words of ``wanted`` pairs, and where each
+    pair's begin. Bytes are sorted by code word, so those below one branch are neighbours and a
+    running sum counts them. Where nothing was seen the odds are even and the first gate is open."""
+    byte, context = code.byte[wanted & 255], wanted >> 8 << 8
+    length, running = code.length[byte], np.concatenate([[0], np.cumsum(counts)])
+    first = np.cumsum(np.concatenate([[0], length]))
+    logits, gates = np.zeros(first[-1], np.int8), np.zeros(first[-1], np.int8)
+    low, high = np.searchsorted(pairs, context), np.searchsorted(pairs, context + 256)
+    live, depth = np.arange(len(wanted)), 0
+    while len(live):
+        going = (high > low) & (length[live] > depth)
+        live, low, high = live[going], low[going], high[going]
+        place = code.start[byte[live]] + depth
+        middle, bit = np.searchsorted(pairs, context[live] + code.split[place]), code.bit[place]
+        zeros, ones = running[middle] - running[low] + 0.1, running[high] - running[middle] + 0.1
+        odds = np.clip(np.rint(16 * np.log(ones / zeros)), -127, 127)
+        logits[first[live] + depth] = np.where(bit, odds, -odds)
+        gates[first[live] + depth] = np.searchsorted(_SEEN, zeros + ones)
+        low, high = np.where(bit, middle, low), np.where(bit, high, middle)
+        depth += 1
+    return logits, gates, first
+
+
+def _answerer(code: PrefixCode):
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Answer what lots ask of a block from the block's own row, which has no lot and comes first."""
+        owner, known = None, []
+        for batch in batches:
+            rows = zip(*(batch.column(x).to_pylist() for x in ("context", "block", "lot")), batch.column("pairs"), strict=True)
+            answered = []
+            for (k, block), group in groupby(rows, key=lambda row: row[:2]):
+                group = list(group)
+                if group[0][2] is None:
+                    owner, known = (k, block), _unpacked(block, group.pop(0)[3])
+                elif owner != (k, block):
+                    owner, known = (k, block), [np.zeros(0, np.int64), np.zeros(0)]
+                if not group:
+                    continue
+                wanted = [_unpacked(block, row[3], 1)[0] for row in group]
+                logits, gates, first = _odds_along(np.concatenate(wanted), *known, code)
+                for row, (a, b) in zip(group, pairwise(first[np.cumsum([0, *map(len, wanted)])].tolist()), strict=True):
+                    answered.append((row[2], k, block, logits[a:b].tobytes(), gates[a:b].tobytes() if k == CONTEXTS - 1 else b""))
+            if answered:
+                yield _batch(answered, _ANSWERS)
+
+    return answer
 
 
 def answers(lots: DataFrame, contexts: DataFrame, code: PrefixCode) -> DataFrame:
-    """``lot, context, block, logits, gates``: what ``contexts`` say of the distinct contexts of each
-    lot, by ascending hash within a block."""
-    wanted = lots.select("lot", "text").groupBy("lot").applyInArrow(_asker(code), _WANTED)
-    asked = contexts.withColumn("lot", F.lit(None).cast("long")).unionByName(wanted, allowMissingColumns=True)
-    asked = asked.select("lot", "context", "block", "hashes", "logits", "gates").repartition("context", "block")
-    return asked.sortWithinPartitions("context", "block", F.asc_nulls_first("lot")).mapInArrow(_answer, _ANSWERS)
+    """``lot, context, block, logits, gates``: what ``contexts`` say of every bit along the distinct
+    pairs of each lot, ascending within a block."""
+    wanted = lots.select("lot", "text").groupBy("lot").applyInArrow(_asker(code), _ASKED)
+    asked = wanted.unionByName(contexts.withColumn("lot", F.lit(None).cast("long"))).repartition("context", "block")
+    return asked.sortWithinPartitions("context", "block", F.asc_nulls_first("lot")).mapInArrow(_answerer(code), _ANSWERS)
 
 
 def _odds(rows: pa.Table) -> Odds:
@@ -325,14 +335,13 @@ def _laid_out(texts: pa.Array, odds: Odds, code: PrefixCode) -> tuple[np.ndarray
     runs = list(zip(since.tolist(), np.diff(before[pieces]).tolist(), rank[owner].tolist(), strict=True))
     cuts = [*np.searchsorted(pieces, edges).tolist(), len(runs)]
     for k, steps in enumerate(_steps(data, code)):
-        place = np.searchsorted(np.unique(steps.hashes), steps.hashes)
-        rows = [(k, odds.logits[k][place] * (steps.bit.astype(np.int8) * 2 - 1))]
-        if k == CONTEXTS - 1:
-            rows.append((CONTEXTS, odds.gates[place]))
+        along = code.length[code.byte[steps.pairs & 255]]
+        begins = np.cumsum(along, dtype=np.int64) - along
+        rows = [(k, odds.logits[k])] + [(CONTEXTS, odds.gates)] * (k == CONTEXTS - 1)
         for a, b in pairwise(cuts):
             part = slice(pieces[a], pieces[b])
             bits = np.arange(before[part.start], before[part.stop])
-            bits += np.repeat(steps.first[steps.of_byte[part]] - before[part], length[part])
+            bits += np.repeat(begins[steps.of_byte[part]] - before[part], length[part])
             said, first = [(laid[row], values[bits]) for row, values in rows], 0
             for skipped, size, column in runs[a:b]:
                 to = starts[skipped : skipped + size] + column
@@ -343,7 +352,7 @@ def _laid_out(texts: pa.Array, odds: Odds, code: PrefixCode) -> tuple[np.ndarray
 
 
 def log10_probability(texts: pa.Array, odds: Odds, code: PrefixCode) -> np.ndarray:
-    """log10 probability of each text with its end, by the ``odds`` of their distinct contexts. Each
+    """log10 probability of each text with its end, by the ``odds`` along their distinct pairs. Each
     text has weights of its own, which learn from its first bit to its last; all texts take a step
     together."""
     laid, live, order = _laid_out(texts, odds, code)
