@@ -41,6 +41,7 @@ START_WEIGHTS = [(0.4, 0.4, 0.4)] * _GATES
 _RATE = 0.02
 _SLICE_BYTES = 1 << 18
 _COUNTED_BYTES = 1 << 20
+_STEPPED_BITS = 1 << 18
 #: Text scored together: the more texts take a step at once, the fewer steps in all.
 LOT_BYTES = 1 << 23
 #: A pair is a context's 32-bit hash and 8 bits for the byte that follows.
@@ -315,8 +316,8 @@ def _odds(rows: pa.Table) -> Odds:
 
 
 def _laid_out(texts: pa.Array, odds: Odds, code: PrefixCode) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What the contexts say of every bit, first bits of all texts first, longest text first: each
-    context's log odds of the bit that came, in sixteenths, and the gate. Then how many texts have
+    """What the contexts say of every bit, first bits of all texts first, longest text first: a row
+    of each context's log odds of the bit that came, in sixteenths, and the gate. Then how many texts have
     a bit at each step, and the texts from longest to shortest."""
     data, offsets = _closed(texts)
     length = code.length[data]
@@ -325,7 +326,7 @@ def _laid_out(texts: pa.Array, odds: Odds, code: PrefixCode) -> tuple[np.ndarray
     rank = np.argsort(order)
     live = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
     starts = np.cumsum(live) - live
-    laid = np.empty((CONTEXTS + 1, int(sizes.sum())), np.int8)
+    laid = np.empty(int(sizes.sum()), np.uint32)
     before = np.concatenate([[0], np.cumsum(length, dtype=np.int64)])
     # Texts in pieces that no slice boundary cuts: each piece's text and the text's bits before it.
     edges = np.arange(0, len(data), _SLICE_BYTES)
@@ -334,21 +335,23 @@ def _laid_out(texts: pa.Array, odds: Odds, code: PrefixCode) -> tuple[np.ndarray
     since = before[pieces[:-1]] - before[offsets[owner]]
     runs = list(zip(since.tolist(), np.diff(before[pieces]).tolist(), rank[owner].tolist(), strict=True))
     cuts = [*np.searchsorted(pieces, edges).tolist(), len(runs)]
-    for k, steps in enumerate(_steps(data, code)):
+    begins = []
+    for steps in _steps(data, code):
         along = code.length[code.byte[steps.pairs & 255]]
-        begins = np.cumsum(along, dtype=np.int64) - along
-        rows = [(k, odds.logits[k])] + [(CONTEXTS, odds.gates)] * (k == CONTEXTS - 1)
-        for a, b in pairwise(cuts):
-            part = slice(pieces[a], pieces[b])
-            bits = np.arange(before[part.start], before[part.stop])
-            bits += np.repeat(begins[steps.of_byte[part]] - before[part], length[part])
-            said, first = [(laid[row], values[bits]) for row, values in rows], 0
-            for skipped, size, column in runs[a:b]:
-                to = starts[skipped : skipped + size] + column
-                for row, values in said:
-                    row[to] = values[first : first + size]
-                first += size
-    return laid, live, order
+        begins.append((np.cumsum(along, dtype=np.int32) - along)[steps.of_byte])
+    for a, b in pairwise(cuts):
+        part = slice(pieces[a], pieces[b])
+        along = np.arange(before[part.start], before[part.stop]) - np.repeat(before[part], length[part])
+        said = np.empty((len(along), CONTEXTS + 1), np.int8)
+        for k, begin in enumerate(begins):
+            bits = np.repeat(begin[part], length[part]) + along
+            said[:, k] = odds.logits[k][bits]
+        said[:, CONTEXTS] = odds.gates[bits]
+        rows, first = said.view(np.uint32).ravel(), 0
+        for skipped, size, column in runs[a:b]:
+            laid[starts[skipped : skipped + size] + column] = rows[first : first + size]
+            first += size
+    return laid.view(np.int8).reshape(-1, CONTEXTS + 1), live, order
 
 
 def log10_probability(texts: pa.Array, odds: Odds, code: PrefixCode) -> np.ndarray:
@@ -356,18 +359,34 @@ def log10_probability(texts: pa.Array, odds: Odds, code: PrefixCode) -> np.ndarr
     text has weights of its own, which learn from its first bit to its last; all texts take a step
     together."""
     laid, live, order = _laid_out(texts, odds, code)
-    own = np.arange(len(order)) * _GATES
-    weights = np.tile(np.array(START_WEIGHTS, np.float32).T / 16, len(order))
-    logs = np.zeros(len(order))
-    rate, one, start = np.float32(_RATE / 256), np.float32(1), 0
-    for n in live.tolist():
-        x = laid[:CONTEXTS, start : start + n].astype(np.float32)
-        at = own[:n] + laid[CONTEXTS, start : start + n]
-        w = weights.take(at, axis=1)
-        right = one / (one + np.exp(-np.clip((x * w).sum(axis=0), np.float32(-12), np.float32(12))))
-        logs[:n] += np.log(right)
-        weights[:, at] = w + (one - right) * rate * x
-        start += n
+    ends = np.cumsum(live)
+    weights = np.zeros((len(order) * _GATES, CONTEXTS + 1), np.float32)
+    weights[:, :CONTEXTS] = np.tile(np.array(START_WEIGHTS) / 16, (len(order), 1))
+    logs, product = np.zeros(len(order)), np.ones(len(order))
+    one, most, least, done = np.float32(1), np.float32(12), np.float32(-12), 0
+    while done < len(live):
+        begin = ends[done] - live[done]
+        until = max(done + 1, int(np.searchsorted(ends, begin + _STEPPED_BITS)))
+        rows, counts = laid[begin : ends[until - 1]], live[done:until]
+        against = -rows.astype(np.float32)
+        against[:, CONTEXTS] = 0
+        learned = against * np.float32(_RATE / 256)
+        text = np.arange(len(rows)) - np.repeat(ends[done:until] - counts - begin, counts)
+        gates, start = text * _GATES + rows[:, CONTEXTS], 0
+        for step, n in enumerate(counts.tolist(), 1):
+            at, stop = gates[start : start + n], start + n
+            w = weights.take(at, axis=0)
+            wrong = np.exp(np.minimum(np.maximum(np.einsum("ij,ij->i", against[start:stop], w), least), most))
+            right = one / (one + wrong)
+            product[:n] *= right
+            wrong *= right
+            w -= wrong[:, None] * learned[start:stop]
+            weights[at] = w
+            start = stop
+            if step % 32 == 0 or step == len(counts):  # 32 factors of at least exp(-13) stay above the smallest double
+                logs += np.log(product)
+                product[:] = 1
+        done = until
     scores = np.empty(len(order))
     scores[order] = logs / np.log(10)
     return scores
