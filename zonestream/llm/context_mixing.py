@@ -43,7 +43,7 @@ _SLICE_BYTES = 1 << 18
 _COUNTED_BYTES = 1 << 20
 _STEPPED_BITS = 1 << 18
 #: Text scored together: the more texts take a step at once, the fewer steps in all.
-LOT_BYTES = 1 << 23
+LOT_BYTES = 6 << 20
 #: A pair is a context's 32-bit hash and 8 bits for the byte that follows.
 _BLOCK_SHIFT = 40 - _BLOCK_BITS
 _COUNTS = "context int, block int, pairs binary"
@@ -102,7 +102,7 @@ def prefix_code(counts: np.ndarray) -> PrefixCode:
     ordered = sorted(words)
     split = [bisect_left(ordered, (*word[:i], 1)) for word in words for i in range(len(word))]
     length = np.array([len(word) for word in words], np.int32)
-    rank = np.array([bisect_left(ordered, word) for word in words])
+    rank = np.array([bisect_left(ordered, word) for word in words], np.uint8)
     bit = np.array([bit for word in words for bit in word], bool)
     return PrefixCode(np.cumsum(length, dtype=np.int32) - length, length, bit, np.array(split), rank, np.argsort(rank))
 
@@ -141,16 +141,26 @@ def _steps(data: np.ndarray, code: PrefixCode) -> Iterator[Steps]:
     yield _distinct(two | before[2] << np.uint32(16) | before[3] << np.uint32(24), data, 1, code)
     del padded, before, two
     gap = WHITESPACE[data] | (data == 0)
-    starts = np.zeros(n, np.int64)
-    starts[1:] = np.maximum.accumulate(np.where(gap, np.arange(1, n + 1), 0))[:-1]
-    yield _distinct(span_hash(prefix_hash(data), starts, np.arange(n)).astype(np.uint32), data, 2, code)
+    starts = np.zeros(n, np.int32)
+    starts[1:] = np.maximum.accumulate(np.where(gap, np.arange(1, n + 1, dtype=np.int32), np.int32(0)))[:-1]
+    word, a = np.empty(n, np.uint32), 0
+    while a < n:  # in slices that end where a word does
+        b = int(np.searchsorted(starts, np.int32(a + _SLICE_BYTES)))
+        word[a:b] = span_hash(prefix_hash(data[a:b]), starts[a:b] - a, np.arange(b - a)).astype(np.uint32)
+        a = b
+    del gap, starts
+    yield _distinct(word, data, 2, code)
 
 
 def _distinct(contexts: np.ndarray, data: np.ndarray, k: int, code: PrefixCode) -> Steps:
     hashed = (contexts + np.uint32(k + 1)) * np.uint32(0x85EBCA6B)
     hashed ^= hashed >> np.uint32(15)
     hashed *= np.uint32(0xC2B2AE35)
-    of_byte, pairs = pd.factorize(hashed.astype(np.int64) << 8 | code.rank[data])
+    keys = hashed.astype(np.int64)
+    keys <<= 8
+    keys |= code.rank[data]
+    of_byte, pairs = pd.factorize(keys)
+    del keys
     order = np.argsort(pairs)
     place = np.empty(len(order), np.int32)
     place[order] = np.arange(len(order), dtype=np.int32)
