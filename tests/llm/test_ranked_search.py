@@ -3,8 +3,10 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -61,6 +63,15 @@ def test_empty_tables(spark, scratch):
         assert ranked_search.search(spark, f"{scratch}/{name}/index", asked, f"{scratch}/{name}").count() == 0
 
 
+def test_shards_are_written_and_read_one_at_a_time(spark, scratch):
+    texts = [f"{word} " * 400_000 for word in ("ba", "ke", "lo")]
+    ranked_search.build_index(documents(spark, texts).coalesce(1), f"{scratch}/index", 1000)
+    (file,) = (pq.ParquetFile(path).metadata for path in Path(scratch, "index").glob("*.parquet"))
+    groups = [file.row_group(i) for i in range(file.num_row_groups)]
+    assert [group.num_rows for group in groups] == [1, 1, 1]
+    assert not any(group.column(i).is_stats_set for group in groups for i in range(group.num_columns))
+
+
 def test_treap_survives_storage():
     rng = np.random.default_rng(3)
     cells = np.unique(rng.integers(0, 200, (500, 2)), axis=0)
