@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
-from zonestream.llm import context_mixing, packing, token_counts
+from zonestream.llm import chunked_tokens, context_mixing, packing, token_counts
 
 TEXTS = [prose(i, 5 + 40 * i) for i in range(30)] + [prose(3, 9000), prose(3, 125), "a  b \n c\t d\n\n\ne  "] + ODD_TEXTS
 
@@ -33,6 +34,30 @@ def test_counts_equal_the_library_and_a_second_run_encodes_nothing(spark, scratc
         assert spark.read.parquet(cache).count() == len({t or "" for t in TEXTS})
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_many_new_words_go_to_the_library_in_one_piece(name):
+    class Counting:
+        """The library's tokenizer, counting the strings it is given."""
+
+        def __init__(self, inner):
+            self.inner, self.given = inner, 0
+
+        def __getattr__(self, method):
+            def call(texts, **options):
+                self.given += len(texts)
+                return getattr(self.inner, method)(texts, **options)
+
+            return call
+
+    tokenizer = chunked_tokens.ChunkedTokenizer(chunked_tokens.read_tokenizer(path(name)))
+    tokenizer.tokenizer = counting = Counting(tokenizer.tokenizer)
+    texts = [*TEXTS, "so \u4e2d, \u0130, caf\u00e9. it's <|endoftext|>, we'll...", *[" ".join(f"w{i}x{j}." for j in range(100)) for i in range(40)]]
+    ids, bounds = tokenizer.encode(pa.array(texts))
+    expected = [counting.inner.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == expected
+    assert counting.given < 4000 / 10
+
+
 @pytest.mark.parametrize("capacity", [64, 4096])
 def test_every_token_is_packed_once_without_gaps(spark, capacity):
     pieces = packing.cut_documents(documents(spark, TEXTS), path("word_bpe_49k.json"), 1, capacity)
