@@ -58,6 +58,15 @@ def test_stored_documents_group_as_all_pairs_do(spark, data_root, monkeypatch, t
     assert [(r.n_shingles, r.component_id) for r in found] == grouped_by_hand(texts, 4, 85)
 
 
+def test_only_ngrams_shared_by_sets_of_like_size_are_stored(spark):
+    far = [("a", 1, 100, 0), ("a", 2, 50, 0), ("a", 2, 50, 0), ("a", 3, 20, 0)]
+    near = [("b", 1, 100, 0), ("b", 1, 100, 0), ("b", 4, 85, 0), ("b", 3, 20, 0), ("c", 5, 30, 0), ("c", 6, 30, 0)]
+    spread = [("d", 7, 10, 1)]
+    posted = spark.createDataFrame(far + near + spread, "gram string, set_id long, n int, spread int")
+    kept = {tuple(r) for r in jaccard_join._in_several(posted, 85).collect()}
+    assert kept == {("b", 1, 100), ("b", 4, 85), ("c", 5, 30), ("c", 6, 30), ("d", 7, 10)}
+
+
 def test_one_of_each_group_stays_with_all_columns(spark):
     docs = documents(spark, [prose(1, 50), prose(2, 50), prose(1, 50), None, None, ""])
     kept = jaccard_join.one_of_each(docs)
