@@ -3,11 +3,13 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from zonestream.llm import decontamination, repeated_passages
+from zonestream.llm import texts as text_arrays
 
 
 def removed_by_hand(texts, length):
@@ -46,6 +48,22 @@ def test_nothing_is_removed_from_an_empty_table_or_single_texts(spark):
     check_removed(documents(spark, [prose(1, 50), None]), [prose(1, 50), None], 60)
 
 
+def test_a_large_batch_is_cut_in_pieces_and_unused_memory_given_back(monkeypatch):
+    class Pool:
+        released = 0
+
+        def release_unused(self):
+            self.released += 1
+
+    pool, text = Pool(), "a" * (text_arrays.SLICE_BYTES // 2)
+    monkeypatch.setattr(text_arrays.pa, "default_memory_pool", lambda: pool)
+    spans = pa.array([[{"start": 0, "end": len(text) - 1}], None, [], None], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+    batch = pa.record_batch([pa.array(range(4)), pa.array([text, text, text, None]), spans], ["doc_id", "text", "spans"])
+    pieces = list(repeated_passages._remover(as_text=True)(iter([batch])))
+    assert [p.num_rows for p in pieces] == [2, 2] and pool.released == 2
+    assert [t for p in pieces for t in p.column("kept").to_pylist()] == ["a", text, text, ""]
+
+
 @pytest.mark.parametrize("letters", [2, 5])
 def test_the_corpus_loses_a_repeated_passage_of_51_words(spark, letters):
     passage = " ".join(prose(5, 400).replace(" ", "").replace("é", "e")[i * letters : (i + 1) * letters] for i in range(51))
