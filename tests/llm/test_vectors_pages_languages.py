@@ -34,6 +34,25 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert permutation_index.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_a_shard_compares_the_best_agreeing_vectors():
+    rng = np.random.default_rng(3)
+    vectors = np.round(rng.normal(size=(300, 6)), 1)
+    vectors[100:140] = vectors[7]
+    vectors[200] *= 1e200
+    pivots = vectors[:20] / np.linalg.norm(vectors[:20], axis=1, keepdims=True)
+    shard = permutation_index.Shard(np.arange(300) * 2, vectors, pivots, 8)
+    ranks = [{pivot: rank for rank, pivot in enumerate(order)} for order in permutation_index.nearness_order(vectors, pivots, 8)]
+    for query in (7, 50, 200):
+        agreement = [sum(8 - max(rank, mine[pivot]) for pivot, rank in ranks[query].items() if pivot in mine) for mine in ranks]
+        order = np.array(list(ranks[query]))
+        assert shard.agreement(order).tolist() == agreement
+        chosen = np.argpartition(-np.array(agreement, dtype=np.int32), 90)[:91]
+        scores = {2 * row: (vectors[row] * vectors[query]).sum() for row in chosen if row != query}
+        ids, found = shard.search(2 * query, vectors[query], order, 10, 90)
+        assert ids.tolist() == sorted(scores, key=lambda i: (-scores[i], i))[:10]
+        assert found.tolist() == [scores[i] for i in ids]
+
+
 def test_pages_come_back_from_the_archive(spark, scratch):
     big = "<p>é</p>" * 300
     html = [big, "small", None, big, "small", big + "!", ""]

op1_permutation_index: add up whole pivot files and sort only near vectors

Symptom: searching the index took most of the query's CPU, 1,167 Python seconds per input GB.
Evidence: a profile of one shard showed the time in scattered additions over the pivot files, in exact scores and a full sort of every compared vector, and in one small data frame per query.
Fix: pivot files hold an entry for every vector and are added up as whole arrays; a matrix product rules out compared vectors that cannot be among the nearest before the exact scores are sorted; results of a shard form one data frame.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 252 -> 175 s, shuffle 0.19 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.08 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 104 -> 103 MB; at 6 GB of input CPU 9331 -> 3441 s, shuffle 7.78 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.77 GB, longest task 106 -> 155 s, peak JVM execution memory of a task 189 -> 241 MB; with hot keys, at 0.6 GB of input CPU 237 -> 159 s, shuffle 0.16 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 104 -> 103 MB.

@@ -49,26 +49,29 @@ def nearness_order(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.n
 
 
 class Shard:
-    """Pivot inverted files over some vectors."""
+    """Pivot inverted files over some vectors.
+
+    A file has an entry for every vector: ``prefix`` less the pivot's rank, or 0 if the pivot
+    is not among the vector's nearest. With a quarter of all vectors in each file, adding up
+    whole files costs less than picking their members.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, prefix: int):
-        self.ids, self.vectors, self.pivots = ids, vectors, pivots
+        self.ids, self.vectors = ids, vectors
         self.prefix = min(prefix, len(pivots))
         order = nearness_order(vectors, pivots, self.prefix)
-        weight = np.tile(np.arange(self.prefix, 0, -1, dtype=np.int16), len(ids))
-        by_pivot = np.argsort(order.ravel(), kind="stable")
-        bounds = np.searchsorted(order.ravel()[by_pivot], np.arange(len(pivots) + 1))
-        rows, weight = by_pivot // self.prefix, weight[by_pivot]
-        self.files = [(rows[a:b], weight[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        falling = np.arange(self.prefix, 0, -1, dtype=np.uint8)
+        self.files = np.zeros((len(pivots), len(ids)), dtype=np.uint8)
+        self.files[order, np.arange(len(ids))[:, None]] = falling
+        self.most = np.repeat(falling[:, None], len(ids), axis=1)
+        self.longest = np.linalg.norm(vectors, axis=1).max()
 
     def agreement(self, order: np.ndarray) -> np.ndarray:
         """Per vector, the sum over shared pivots of ``prefix`` less the worse of both ranks:
         the footrule distance of the two orders, turned round and halved."""
-        total = np.zeros(len(self.ids), dtype=np.int32)
-        for rank, pivot in enumerate(order):
-            rows, weight = self.files[pivot]
-            total[rows] += np.minimum(weight, self.prefix - rank)
-        return total
+        shared = self.files[order]
+        np.minimum(shared, self.most, out=shared)
+        return shared.sum(axis=0, dtype=np.uint16).astype(np.int32)
 
     def search(self, query_id: int, query: np.ndarray, order: np.ndarray, k: int, compared: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the ``k`` nearest among the ``compared`` best-agreeing vectors."""
@@ -76,23 +79,31 @@ class Shard:
         if compared + 1 < len(rows):
             rows = np.argpartition(-self.agreement(order), compared)[: compared + 1]
         rows = rows[self.ids[rows] != query_id]
-        scores = (self.vectors[rows] * query).sum(axis=1)
+        near = self.vectors[rows]
+        if len(rows) > k:
+            # A matrix product may round equal vectors differently, so it only rules out
+            # those that rounding cannot bring among the nearest.
+            rough = near @ query
+            rounding = 4 * len(query) * np.finfo(np.float64).eps * (np.linalg.norm(query) * self.longest)
+            close = ~(rough < np.partition(rough, -k)[-k] - rounding)
+            rows, near = rows[close], near[close]
+        scores = (near * query).sum(axis=1)
         best = np.lexsort((self.ids[rows], -scores))[:k]
         return self.ids[rows][best], scores[best]
 
 
 def _searcher(pivots: np.ndarray, prefix: int, k: int, share: float):
     def search(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(vectors) and len(queries):
-            shard = Shard(vectors["vec_id"].to_numpy(), np.stack(vectors["embedding"]), pivots, prefix)
-            compared = max(10 * k, math.ceil(share * len(vectors)))
-            points = np.stack(queries["embedding"])
-            orders = nearness_order(points, pivots, shard.prefix)
-            for query_id, point, order in zip(queries["query_id"], points, orders, strict=True):
-                ids, scores = shard.search(query_id, point, order, k, compared)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        if not len(vectors) or not len(queries):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        shard = Shard(vectors["vec_id"].to_numpy(), np.stack(vectors["embedding"]), pivots, prefix)
+        compared = max(10 * k, math.ceil(share * len(vectors)))
+        query_ids, points = queries["query_id"].to_numpy(), np.stack(queries["embedding"])
+        orders = nearness_order(points, pivots, shard.prefix)
+        found = [shard.search(*query, k, compared) for query in zip(query_ids, points, orders, strict=True)]
+        ids, scores = zip(*found, strict=True)
+        asked = np.repeat(query_ids, [len(x) for x in ids])
+        return pd.DataFrame({"query_id": asked, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
 
     return search
 
