@@ -34,6 +34,20 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert permutation_index.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_vectors_are_told_apart_once_and_keep_their_type(spark, kind):
+    nan, inf = float("nan"), float("inf")
+    odd = [[None, 0.0], [None], [0.0, -0.0], [nan, None], [-inf, 1.0], [0.0, nan]]
+    rows = [[1.0, 0.0], [-1.0, 0.0], [-0.5, -1.0], [0.0, 2.0], [-0.0, 2.0]] + odd
+    vectors = spark.createDataFrame(list(enumerate(rows)), f"vec_id long, embedding array<{kind}>")
+    usable = permutation_index.usable(vectors)
+    assert [r.vec_id for r in usable.collect()] == [0, 1, 2, 3, 4] and usable.schema["embedding"] == vectors.schema["embedding"]
+    nearest = permutation_index.nearest(vectors, vectors, k=1)
+    assert {(r.query_id, r.vec_id, r.score) for r in nearest.collect()} == {(0, 3, 0.0), (1, 2, 0.5), (2, 1, 0.5), (3, 4, 4.0), (4, 3, 4.0)}
+    plan = nearest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1, "the copies of each vector are numbered before the search"
+
+
 def test_a_shard_compares_the_best_agreeing_vectors():
     rng = np.random.default_rng(3)
     vectors = np.round(rng.normal(size=(300, 6)), 1)

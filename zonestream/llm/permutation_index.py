op1_permutation_index: check vectors and number their copies once

Symptom: the query shuffled 129 MB for 0.02 GB of vectors, and the JVM took more CPU than the search itself.
Evidence: three jobs each read all vectors, checked every component by lambda functions and shuffled them by value to number copies: for the pivots, the count and the index.
Fix: the numbered vectors are checkpointed once; null, NaN, infinite and zero components are found with array_min, array_max and array_contains; vectors stored as floats stay floats until a shard is searched; pivots come from first copies, without another grouping.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 252 -> 175 s, shuffle 0.19 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.08 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 104 -> 103 MB; at 6 GB of input CPU 9331 -> 3441 s, shuffle 7.78 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.77 GB, longest task 106 -> 155 s, peak JVM execution memory of a task 189 -> 241 MB; with hot keys, at 0.6 GB of input CPU 237 -> 159 s, shuffle 0.16 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 104 -> 103 MB.

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonestream.sources.tables import shared_folder
+
 PIVOTS = 256
 PREFIX = 64
 COMPARED = 0.3
@@ -28,17 +30,20 @@ FOUND = "query_id long, vec_id long, score double"
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id, embedding`` as doubles, without vectors that are null, empty, all zero or
-    hold a null, NaN or infinite component."""
-    values = F.col("embedding").cast("array<double>")
-    bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    rows = vectors.select("vec_id", values.alias("embedding")).filter(F.col("embedding").isNotNull())
-    return rows.filter(~F.exists("embedding", bad) & F.exists("embedding", lambda x: x != 0.0))
+    """``vec_id, embedding`` as floats if they are stored so and else as doubles, without vectors
+    that are null, empty, all zero or hold a null, NaN or infinite component."""
+    stored = vectors.schema["embedding"].dataType.simpleString()
+    values = F.col("embedding").cast("array<float>" if stored == "array<float>" else "array<double>")
+    least, most = F.array_min("embedding"), F.array_max("embedding")
+    # NaN is greater than infinity. Where a component is null, array_contains is null, not false.
+    finite = (least > float("-inf")) & (most < float("inf")) & ~F.array_contains("embedding", float("inf"))
+    return vectors.select("vec_id", values.alias("embedding")).filter(finite & ((least != 0.0) | (most != 0.0)))
 
 
 def choose_pivots(vectors: DataFrame, n: int = PIVOTS) -> np.ndarray:
-    """``n`` distinct vectors at most, those with the smallest hashes, scaled to length one."""
-    rows = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding").limit(n).collect()
+    """``n`` at most of the vectors, all different, those with the smallest hashes, scaled to length one."""
+    vectors = vectors.select(F.col("embedding").cast("array<double>").alias("embedding"))
+    rows = vectors.orderBy(F.xxhash64("embedding"), "embedding").limit(n).collect()
     pivots = np.array([row.embedding for row in rows], dtype=np.float64)
     return pivots / np.linalg.norm(pivots, axis=1, keepdims=True) if len(pivots) else pivots
 
@@ -92,13 +97,17 @@ class Shard:
         return self.ids[rows][best], scores[best]
 
 
+def _matrix(rows: pd.DataFrame) -> np.ndarray:
+    return np.stack(rows["embedding"]).astype(np.float64, copy=False)
+
+
 def _searcher(pivots: np.ndarray, prefix: int, k: int, share: float):
     def search(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(vectors) or not len(queries):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        shard = Shard(vectors["vec_id"].to_numpy(), np.stack(vectors["embedding"]), pivots, prefix)
+        shard = Shard(vectors["vec_id"].to_numpy(), _matrix(vectors), pivots, prefix)
         compared = max(10 * k, math.ceil(share * len(vectors)))
-        query_ids, points = queries["query_id"].to_numpy(), np.stack(queries["embedding"])
+        query_ids, points = queries["query_id"].to_numpy(), _matrix(queries)
         orders = nearness_order(points, pivots, shard.prefix)
         found = [shard.search(*query, k, compared) for query in zip(query_ids, points, orders, strict=True)]
         ids, scores = zip(*found, strict=True)
@@ -116,11 +125,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     vectors, the ``k + 1`` smallest ids can be in any answer and only those are indexed.
     ``share`` is the part of each shard compared exactly; more finds more.
     """
-    base = usable(vectors)
+    shared_folder(vectors.sparkSession)
     same = Window.partitionBy("embedding").orderBy("vec_id")
-    base = base.withColumn("copy", F.row_number().over(same)).filter(F.col("copy") <= k + 1).drop("copy")
+    base = usable(vectors).withColumn("copy", F.row_number().over(same)).filter(F.col("copy") <= k + 1).checkpoint()
     asked = usable(queries).withColumnRenamed("vec_id", "query_id")
-    pivots = choose_pivots(base)
+    pivots = choose_pivots(base.filter("copy = 1"))
+    base = base.drop("copy")
     shards = max(1, math.ceil(base.count() / SHARD_VECTORS))
     blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
