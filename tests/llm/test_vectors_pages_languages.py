@@ -67,6 +67,15 @@ def test_a_shard_compares_the_best_agreeing_vectors():
         assert found.tolist() == [scores[i] for i in ids]
 
 
+def test_block_sizes_do_not_change_the_answer(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(90, 5)))], "vec_id long, embedding array<double>")
+    whole = {tuple(r) for r in permutation_index.nearest(vectors, vectors, k=3).collect()}
+    monkeypatch.setattr(permutation_index, "QUERY_BLOCK", 40)
+    monkeypatch.setattr(permutation_index, "ORDERED_AT_ONCE", 7)
+    assert {tuple(r) for r in permutation_index.nearest(vectors, vectors, k=3).collect()} == whole and len(whole) == 270
+
+
 def test_pages_come_back_from_the_archive(spark, scratch):
     big = "<p>é</p>" * 300
     html = [big, "small", None, big, "small", big + "!", ""]

op1_permutation_index: search each shard with four times as many queries at once

Symptom: every block of 2,048 queries got its own copy of all vectors and had every shard indexed anew, so shuffle and indexing grew with queries times vectors.
Evidence: over 51,282 vectors and 2,564 queries the search stage read every vector twice, 30 MB, and built eight indexes for four shards.
Fix: blocks of 8,192 queries; pivots are ordered for 1,024 vectors at a time, which frees more memory than the larger blocks take.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 252 -> 175 s, shuffle 0.19 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.08 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 104 -> 103 MB; at 6 GB of input CPU 9331 -> 3441 s, shuffle 7.78 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.77 GB, longest task 106 -> 155 s, peak JVM execution memory of a task 189 -> 241 MB; with hot keys, at 0.6 GB of input CPU 237 -> 159 s, shuffle 0.16 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 104 -> 103 MB.

@@ -25,7 +25,8 @@ PIVOTS = 256
 PREFIX = 64
 COMPARED = 0.3
 SHARD_VECTORS = 16_384
-QUERY_BLOCK = 2048
+QUERY_BLOCK = 8192
+ORDERED_AT_ONCE = 1024
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -49,8 +50,12 @@ def choose_pivots(vectors: DataFrame, n: int = PIVOTS) -> np.ndarray:
 
 
 def nearness_order(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
-    """The ``prefix`` nearest pivots of each vector, nearest first."""
-    return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :prefix]
+    """The ``prefix`` nearest pivots of each vector, nearest first. Only some vectors have all pivots ordered at a time."""
+    order = np.empty((len(vectors), min(prefix, len(pivots))), dtype=np.int32)
+    for start in range(0, len(vectors), ORDERED_AT_ONCE):
+        some = slice(start, start + ORDERED_AT_ONCE)
+        order[some] = np.argsort(-(vectors[some] @ pivots.T), axis=1, kind="stable")[:, :prefix]
+    return order
 
 
 class Shard:
