@@ -62,6 +62,29 @@ def test_long_lists_are_left_early():
     assert len(seen) == hard_negatives.STEP
 
 
+def test_a_list_is_walked_until_all_places_are_taken(monkeypatch):
+    monkeypatch.setattr(hard_negatives, "STEP", 1)
+    candidates = np.array([[90.0, 0], [80, 0], [70, 0], [60, 0], [50, 0]])
+    odd_rows = lambda rows, places, scores: np.broadcast_to(places % 2 == 1, (len(rows), 1, len(places)))
+    keys = hard_negatives.walk(np.array([[1.0, 0]]), candidates, 3, odd_rows, np.full((1, 1), -np.inf))
+    assert keys[0, 0].tolist() == [80 * 5 + 3, 60 * 5 + 1, hard_negatives.NONE]
+
+
+def test_only_candidates_that_can_improve_an_answer_are_judged():
+    rng = np.random.default_rng(2)
+    members, candidates = np.round(rng.normal(size=(10, 40)) * 50), np.round(rng.normal(size=(6000, 40)) * 50)
+    judged = []
+
+    def wanted(rows, places, scores):
+        judged.extend(places)
+        return np.ones((len(rows), 2, len(places)), dtype=bool)
+
+    keys = hard_negatives.walk(members, candidates, 3, wanted, np.full((10, 2), -np.inf))
+    every = (members @ candidates.T).astype(np.int64) * 6000 + np.arange(5999, -1, -1)
+    assert (keys == -np.sort(-every, axis=1)[:, None, :3]).all()
+    assert len(judged) < 1500
+
+
 def test_no_rows(spark):
     table = hard_negatives.integer_vectors(spark.createDataFrame([], ROWS))
     assert hard_negatives.mine(table, F.lit(True)).count() == 0

op13_hard_negatives: judge only candidates that can still improve an answer

Symptom: the search took 459 Python CPU seconds per input GB. An anchor whose places were not all taken could also stop too early and miss a negative.
Evidence: a profile of one shard showed half of the time in picking the best of 512 new keys for every anchor and positive, although few could enter. Free places were sorted before taken ones, so the best answer so far counted as the worst.
Fix: candidates that score below what every anchor of a cluster still needs are dropped before they are judged, and only positives with a better candidate are sorted again; free places come last; lengths are computed once per list.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 175 -> 125 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6231 -> 1528 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 422 -> 68 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 0.6 GB of input CPU 146 -> 126 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -67,18 +67,19 @@ class SharedList:
 
     def __init__(self, members: np.ndarray, candidates: np.ndarray):
         centre = _units(_units(members).sum(axis=0, keepdims=True))[0]
-        angle = lambda vectors: np.arccos(np.clip(_units(vectors) @ centre, -1, 1))
-        widest = angle(members).max()
-        bound = np.linalg.norm(candidates, axis=1) * np.cos(np.maximum(0, angle(candidates) - widest))
+        angle = lambda vectors, lengths: np.arccos(np.clip(vectors @ centre / np.where(lengths > 0, lengths, 1), -1, 1))
+        widest = angle(members, np.linalg.norm(members, axis=1)).max()
+        lengths = np.linalg.norm(candidates, axis=1)
+        bound = lengths * np.cos(np.maximum(0, angle(candidates, lengths) - widest))
         self.order = np.argsort(-bound, kind="stable")
         # Rounding may lower a bound slightly; a little is added so that it stays one.
         self.bound = bound[self.order] + 1e-6 * (1 + np.abs(bound[self.order]))
 
 
 def _best(kept: np.ndarray, found: np.ndarray, k: int) -> np.ndarray:
-    """The ``k`` largest keys of both arrays in every row, largest first."""
+    """The ``k`` largest keys of both arrays in every row, largest first; ``NONE`` is the least."""
     both = np.concatenate([kept, found], axis=-1)
-    return -np.sort(-np.partition(both, both.shape[-1] - k, axis=-1)[..., -k:], axis=-1)
+    return np.sort(np.partition(both, both.shape[-1] - k, axis=-1)[..., -k:], axis=-1)[..., ::-1]
 
 
 def walk(
@@ -100,16 +101,23 @@ def walk(
     keys = np.full((len(members), floor.shape[1], k), NONE, dtype=np.int64)
     walking = np.arange(len(members))
     for start in range(0, n, STEP):
-        reach = (length[walking] * shared.bound[start])[:, None] + 1e-6
         worst = keys[walking, :, -1]
-        settled = ((worst != NONE) & (worst // n > reach)) | (reach < floor[walking])
-        walking = walking[~settled.all(axis=1)]
+        least = np.maximum(np.where(worst == NONE, -np.inf, worst // n), floor[walking])
+        open_slots = (length[walking] * shared.bound[start])[:, None] + 1e-6 >= least
+        going = open_slots.any(axis=1)
+        walking, least = walking[going], np.where(open_slots, least, np.inf)[going].min(axis=1)
         if not len(walking):
             break
         places = shared.order[start : start + STEP]
-        scores = np.rint(members[walking] @ candidates[places].T).astype(np.int64)
-        found = np.where(wanted(walking, places, scores), (scores * n + (n - 1 - places))[:, None, :], NONE)
-        keys[walking] = _best(keys[walking], found, k)
+        scores = np.rint(members[walking] @ candidates[places].T)
+        # Most candidates score too low for every member; only the others are looked at per slot.
+        near = (scores >= least[:, None]).any(axis=0)
+        places, scores = places[near], scores[:, near].astype(np.int64)
+        found = scores * n + (n - 1 - places)
+        better = wanted(walking, places, scores) & (found[:, None, :] > keys[walking, :, -1:])
+        row, slot = np.nonzero(better.any(axis=-1))
+        member = walking[row]
+        keys[member, slot] = _best(keys[member, slot], np.where(better[row, slot], found[row], NONE), k)
     return keys
 
 
