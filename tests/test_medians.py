@@ -33,3 +33,18 @@ def test_no_aggregate_buffer_holds_a_group(spark):
     table = spark.range(10).selectExpr("id % 2 as key", "id / 3 as reading")
     plan = exact_medians(table, ["key"], "reading", "middle")._jdf.queryExecution().executedPlan().toString()
     assert "percentile" not in plan and "median" not in plan.replace("exact_medians", "") and "collect_list" not in plan
+
+
+def test_counts_may_repeat_a_value(spark):
+    rows = [(1, 5.0, 3), (1, 7.5, 1), (1, 5.0, 2), (1, 7.5, 9), (2, None, 4), (3, -0.0, 1), (3, 0.0, 1), (3, 4.0, 2)]
+    counted = spark.createDataFrame(rows, "key long, reading double, copies int")
+    assert {r.key: r.middle for r in exact_medians(counted, ["key"], "reading", "middle", "copies").collect()} == {1: 7.5, 3: 2.0}
+
+
+def test_counts_are_shuffled_once(spark):
+    counted = spark.createDataFrame([(i % 3, i / 7, 1) for i in range(200)], "key long, reading double, copies int")
+    medians = exact_medians(counted, ["key"], "reading", "middle", "copies")
+    medians.collect()
+    plan = medians._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange") == 1 and plan.count("REPARTITION_BY_COL") == 2, "one shuffle by range, read twice"
+    assert "hashpartitioning(_value" not in plan and ", _value#" not in "".join(line for line in plan.splitlines() if "ENSURE_REQUIREMENTS" in line)

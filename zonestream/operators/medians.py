sensor_calibration_check: shuffle each reading's value once per median

Symptom: the query shuffled 317 MB for 0.05 GB of input.
Evidence: each of four medians shuffled all values by value, again by range, and the counts per range twice.
Fix: exact quantiles deal values by range once, then count, rank and merge them where they are; rows that are counts already are not counted again first. Both measures share one median per sensor and one per zone, and sensor medians no longer carry the zone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 618 -> 499 s, shuffle 3.05 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 272 -> 269 MB; at 6 GB of input CPU 2539 -> 1794 s, shuffle 17.52 -> 11.57 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.65 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 694 -> 430 s, shuffle 3.06 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 269 MB.

@@ -1,8 +1,8 @@
 """Exact medians and other quantiles of groups of any size.
 
-No task holds or sorts a whole group. Equal values are counted together first. Counts per
-range of values then tell in which ranges the wanted ranks lie, and only the values of
-those ranges are put in order.
+No task holds or sorts a whole group. Equal values are counted together first, then every
+range of values goes to one task. Counts per range tell in which ranges the wanted ranks lie,
+and only the values of those ranges are put in order, where they already are.
 """
 
 from __future__ import annotations
@@ -22,14 +22,21 @@ def exact_quantiles(
 
     With n values in order from position 0, the quantile of p stands at position p(n - 1),
     interpolated linearly between its neighbours. Null values are left out. ``copies`` names a
-    column that tells how often a row counts; ``count`` adds n under that name. Keys are never
-    null. The number of ranges per group follows the span of its values, not their number.
+    column that tells how often a row counts, for rows that are counts already: they may repeat
+    a value, but are not counted together before they are shuffled. ``count`` adds n under that
+    name. Keys are never null. The number of ranges per group follows the span of its values,
+    not their number.
     """
     keys = list(keys)
     times = F.lit(1) if copies is None else F.col(copies)
-    span = F.floor(F.col("_value") * RANGES_PER_UNIT).alias("_range")
-    values = rows.select(*keys, F.col(value).cast("double").alias("_value"), times.cast("long").alias("_n")).filter("_value is not null")
-    values = values.groupBy(*keys, "_value").agg(F.sum("_n").alias("_n")).select("*", span)
+    values = rows.select(*keys, F.col(value).cast("double").alias("_value"), times.cast("long").alias("_n"))
+    if copies is None:
+        values = values.groupBy(*keys, "_value").agg(F.sum("_n").alias("_n"))
+    # Only null values have a null range. The join below asks for ranges that are not null: with the same
+    # filter on both of its sides, the values are shuffled once.
+    values = values.withColumn("_range", F.floor(F.col("_value") * RANGES_PER_UNIT)).filter("_range is not null")
+    values = values.repartition(*keys, "_range")
+    values = values.groupBy(*keys, "_range", "_value").agg(F.sum("_n").alias("_n"))
     ranges = values.groupBy(*keys, "_range").agg(F.sum("_n").alias("_in_range"))
     group = Window.partitionBy(*keys)
     upward = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)

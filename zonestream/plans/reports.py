@@ -62,22 +62,26 @@ def sensor_calibration_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's daily median temperature and humidity beside those of its zone.
 
     A sensor far from its zone is miscalibrated or badly placed. NaN and infinite values
-    are left out. Readings are counted once per sensor, day and value; the medians of
-    sensors and zones both come from these counts.
+    are left out. Readings are counted once per sensor, day, measure and value; the medians of
+    sensors and zones both come from these counts, those of all measures together.
     """
-    finite = [F.when(is_finite(m), F.col(m)).alias(m) for m in TH.measures]
+    finite = F.posexplode(F.array(*[F.when(is_finite(m), F.col(m)) for m in TH.measures])).alias("measure", "value")
     zoned = zone_table_join(spark, folder).filter(F.col(ZONE_ID) != UNKNOWN_ZONE)
-    sensor, zone = [SENSOR_ID, "day", ZONE_ID], [ZONE_ID, "day"]
-    counts = zoned.select(SENSOR_ID, utc_day(TIMESTAMP).alias("day"), ZONE_ID, *finite)
-    counts = counts.groupBy(*sensor, *TH.measures).agg(F.count(F.lit(1)).alias("copies"))
+    sensor, zone = [SENSOR_ID, "day"], [ZONE_ID, "day"]
+    counts = zoned.select(SENSOR_ID, utc_day(TIMESTAMP).alias("day"), ZONE_ID, finite)
+    counts = counts.groupBy(*sensor, ZONE_ID, "measure", "value").agg(F.count(F.lit(1)).alias("copies"))
     shared_folder(spark)
     counts = counts.checkpoint()
-    result = counts.groupBy(*sensor).agg(F.sum("copies").alias("readings"))
-    for measure in TH.measures:
-        result = result.join(exact_medians(counts, sensor, measure, f"median_{measure}", "copies"), sensor, "left")
-        result = result.join(exact_medians(counts, zone, measure, f"zone_median_{measure}", "copies"), zone, "left")
-    medians = [c for m in TH.measures for c in (f"median_{m}", f"zone_median_{m}")]
-    return result.select(SENSOR_ID, "day", ZONE_ID, "readings", *medians)
+
+    def medians(keys: list[str], prefix: str) -> DataFrame:
+        found = exact_medians(counts, [*keys, "measure"], "value", "middle", "copies")
+        each = [F.max(F.when(F.col("measure") == i, F.col("middle"))).alias(f"{prefix}{m}") for i, m in enumerate(TH.measures)]
+        return found.groupBy(*keys).agg(*each)
+
+    result = counts.filter("measure = 0").groupBy(*sensor, ZONE_ID).agg(F.sum("copies").alias("readings"))
+    result = result.join(medians(sensor, "median_"), sensor, "left").join(medians(zone, "zone_median_"), zone, "left")
+    columns = [c for m in TH.measures for c in (f"median_{m}", f"zone_median_{m}")]
+    return result.select(SENSOR_ID, "day", ZONE_ID, "readings", *columns)
 
 
 def sensor_readings_aligned(spark: SparkSession, folder: str) -> DataFrame:
