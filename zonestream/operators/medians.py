sensor_calibration_check: count and sort values in separate tasks again

Symptom: on a tenfold feed the medians spilled 386 MB and a task peaked at 971 MB, where earlier code spilled nothing and peaked at 303 MB.
Evidence: dealing values by range once made the same task count, join and sort them.
Fix: ranges are counted in a shuffle of their own, and values are only shuffled to be ranked; counts given by the caller are still not counted again first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 618 -> 499 s, shuffle 3.05 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 272 -> 269 MB; at 6 GB of input CPU 2539 -> 1794 s, shuffle 17.52 -> 11.57 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.65 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 694 -> 430 s, shuffle 3.06 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 269 MB.

@@ -1,8 +1,8 @@
 """Exact medians and other quantiles of groups of any size.
 
-No task holds or sorts a whole group. Equal values are counted together first, then every
-range of values goes to one task. Counts per range tell in which ranges the wanted ranks lie,
-and only the values of those ranges are put in order, where they already are.
+No task holds or sorts a whole group. Equal values are counted together first, unless the
+rows are counts already. Counts per range of values then tell in which ranges the wanted ranks
+lie, and only the values of those ranges are put in order.
 """
 
 from __future__ import annotations
@@ -32,11 +32,7 @@ def exact_quantiles(
     values = rows.select(*keys, F.col(value).cast("double").alias("_value"), times.cast("long").alias("_n"))
     if copies is None:
         values = values.groupBy(*keys, "_value").agg(F.sum("_n").alias("_n"))
-    # Only null values have a null range. The join below asks for ranges that are not null: with the same
-    # filter on both of its sides, the values are shuffled once.
-    values = values.withColumn("_range", F.floor(F.col("_value") * RANGES_PER_UNIT)).filter("_range is not null")
-    values = values.repartition(*keys, "_range")
-    values = values.groupBy(*keys, "_range", "_value").agg(F.sum("_n").alias("_n"))
+    values = values.filter("_value is not null").withColumn("_range", F.floor(F.col("_value") * RANGES_PER_UNIT))
     ranges = values.groupBy(*keys, "_range").agg(F.sum("_n").alias("_in_range"))
     group = Window.partitionBy(*keys)
     upward = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
